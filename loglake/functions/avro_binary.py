@@ -1,0 +1,503 @@
+"""Avro binary encoding, decoding and schema resolution, written from the Avro 1.x specification.
+
+This is the per-record helper that executor tasks call inside ``mapInArrow`` when
+Spark's own Avro module is not on the classpath.  It covers every Avro type;
+logical types are read as their underlying type.  Resolution follows the
+specification: fields match by name (or alias), writer-only fields are skipped,
+reader-only fields take their defaults, numbers widen (int to long, float or
+double; long to float or double; float to double) and strings and bytes convert.
+"""
+
+from __future__ import annotations
+
+import json
+import struct
+from typing import Any
+
+from pyspark.sql import types as T
+
+PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
+_NO_DEFAULT = object()
+
+
+class AvroError(ValueError):
+    """A payload or schema that does not follow the Avro specification."""
+
+
+# ---------------------------------------------------------------- schemas
+
+def parse_schema(schema: str | dict | list) -> dict:
+    """Parse Avro schema JSON into a tree of dicts with named references resolved."""
+    if isinstance(schema, str):
+        stripped = schema.strip()
+        schema = json.loads(stripped) if stripped[:1] in "{[\"" else stripped
+    names: dict[str, dict] = {}
+
+    def fullname(name: str, namespace: str | None) -> str:
+        return name if "." in name or not namespace else f"{namespace}.{name}"
+
+    def norm(s: Any, ns: str | None) -> dict:
+        if isinstance(s, str):
+            if s in PRIMITIVES:
+                return {"type": s}
+            key = fullname(s, ns)
+            if key in names:
+                return names[key]
+            if s in names:
+                return names[s]
+            raise AvroError(f"unknown type {s!r}")
+        if isinstance(s, list):
+            return {"type": "union", "branches": [norm(b, ns) for b in s]}
+        if not isinstance(s, dict):
+            raise AvroError(f"bad schema {s!r}")
+        t = s.get("type")
+        if isinstance(t, (dict, list)):
+            return norm(t, ns)
+        if t in PRIMITIVES:
+            return {"type": t}
+        if t in ("record", "error", "enum", "fixed"):
+            full = fullname(s["name"], s.get("namespace", ns))
+            inner_ns = full.rsplit(".", 1)[0] if "." in full else None
+            node: dict = {"type": "record" if t == "error" else t, "name": full}
+            names[full] = node
+            names.setdefault(full.rsplit(".", 1)[-1], node)
+            if t in ("record", "error"):
+                node["fields"] = [
+                    {"name": f["name"], "type": norm(f["type"], inner_ns),
+                     "default": f.get("default", _NO_DEFAULT), "aliases": list(f.get("aliases", []))}
+                    for f in s["fields"]
+                ]
+            elif t == "enum":
+                node["symbols"] = list(s["symbols"])
+                node["default"] = s.get("default")
+            else:
+                node["size"] = int(s["size"])
+            return node
+        if t == "array":
+            return {"type": "array", "items": norm(s["items"], ns)}
+        if t == "map":
+            return {"type": "map", "values": norm(s["values"], ns)}
+        if isinstance(t, str):
+            return norm(t, ns)
+        raise AvroError(f"bad schema {s!r}")
+
+    return norm(schema, None)
+
+
+def _short(name: str | None) -> str | None:
+    return name.rsplit(".", 1)[-1] if name else name
+
+
+_PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
+
+
+def _same(w: dict, r: dict) -> bool:
+    if w["type"] != r["type"]:
+        return False
+    if w["type"] in ("record", "enum", "fixed"):
+        return _short(w["name"]) == _short(r["name"]) and (w["type"] != "fixed" or w["size"] == r["size"])
+    return True
+
+
+def _compatible(w: dict, r: dict) -> bool:
+    return _same(w, r) or r["type"] in _PROMOTIONS.get(w["type"], ())
+
+
+def _union_branch(w: dict, r_union: dict) -> dict | None:
+    for b in r_union["branches"]:
+        if _same(w, b):
+            return b
+    for b in r_union["branches"]:
+        if _compatible(w, b):
+            return b
+    return None
+
+
+def default_value(schema: dict, value: Any) -> Any:
+    """A schema default (JSON) as a decoded value."""
+    t = schema["type"]
+    if t == "union":
+        return default_value(schema["branches"][0], value)
+    if t == "record":
+        out = {}
+        for f in schema["fields"]:
+            v = value.get(f["name"], f["default"]) if isinstance(value, dict) else f["default"]
+            if v is _NO_DEFAULT:
+                raise AvroError(f"no default for {f['name']}")
+            out[f["name"]] = default_value(f["type"], v)
+        return out
+    if t in ("bytes", "fixed"):
+        return value.encode("latin-1") if isinstance(value, str) else value
+    if t == "array":
+        return [default_value(schema["items"], v) for v in value]
+    if t == "map":
+        return {k: default_value(schema["values"], v) for k, v in value.items()}
+    if t in ("float", "double") and value is not None:
+        return float(value)
+    return value
+
+
+# ---------------------------------------------------------------- decoding
+
+class _Reader:
+    __slots__ = ("buf", "pos")
+
+    def __init__(self, buf: bytes, pos: int = 0):
+        self.buf = buf
+        self.pos = pos
+
+    def long(self) -> int:
+        buf, pos = self.buf, self.pos
+        acc = shift = 0
+        while True:
+            if pos >= len(buf):
+                raise AvroError("truncated varint")
+            c = buf[pos]
+            pos += 1
+            acc |= (c & 0x7F) << shift
+            if c < 0x80:
+                break
+            shift += 7
+            if shift > 63:
+                raise AvroError("varint too long")
+        self.pos = pos
+        return (acc >> 1) ^ -(acc & 1)
+
+    def take(self, n: int) -> bytes:
+        if n < 0 or self.pos + n > len(self.buf):
+            raise AvroError("truncated value")
+        out = self.buf[self.pos:self.pos + n]
+        self.pos += n
+        return out
+
+
+def _read(rd: _Reader, w: dict, r: dict | None) -> Any:
+    wt = w["type"]
+    if wt == "union":
+        i = rd.long()
+        if not 0 <= i < len(w["branches"]):
+            raise AvroError("union index out of range")
+        return _read(rd, w["branches"][i], r)
+    if r is not None and r["type"] == "union":
+        branch = _union_branch(w, r)
+        if branch is None:
+            raise AvroError(f"writer type {wt} not in reader union")
+        return _read(rd, w, branch)
+    if r is not None and not _compatible(w, r):
+        raise AvroError(f"writer type {wt} does not resolve to {r['type']}")
+    if wt == "null":
+        return None
+    if wt == "boolean":
+        b = rd.take(1)[0]
+        if b > 1:
+            raise AvroError("bad boolean")
+        return b == 1
+    if wt in ("int", "long"):
+        v = rd.long()
+        if wt == "int" and not -2**31 <= v < 2**31:
+            raise AvroError("int out of range")
+        return float(v) if r is not None and r["type"] in ("float", "double") else v
+    if wt == "float":
+        return struct.unpack("<f", rd.take(4))[0]
+    if wt == "double":
+        return struct.unpack("<d", rd.take(8))[0]
+    if wt in ("bytes", "string"):
+        raw = rd.take(rd.long())
+        want = r["type"] if r is not None else wt
+        if want == "string":
+            try:
+                return raw.decode("utf-8")
+            except UnicodeDecodeError as exc:
+                raise AvroError("bad UTF-8") from exc
+        return raw
+    if wt == "fixed":
+        return rd.take(w["size"])
+    if wt == "enum":
+        i = rd.long()
+        if not 0 <= i < len(w["symbols"]):
+            raise AvroError("enum index out of range")
+        sym = w["symbols"][i]
+        if r is not None and sym not in r["symbols"]:
+            if r.get("default") is None:
+                raise AvroError(f"symbol {sym} not in reader enum")
+            return r["default"]
+        return sym
+    if wt in ("array", "map"):
+        out_list: list = []
+        out_map: dict = {}
+        sub_w = w["items"] if wt == "array" else w["values"]
+        sub_r = None if r is None else (r["items"] if wt == "array" else r["values"])
+        while True:
+            n = rd.long()
+            if n == 0:
+                break
+            if n < 0:
+                n = -n
+                rd.long()
+            for _ in range(n):
+                if wt == "array":
+                    out_list.append(_read(rd, sub_w, sub_r))
+                else:
+                    k = rd.take(rd.long()).decode("utf-8")
+                    out_map[k] = _read(rd, sub_w, sub_r)
+        return out_list if wt == "array" else out_map
+    if wt == "record":
+        if r is None:
+            for f in w["fields"]:
+                _read(rd, f["type"], None)
+            return None
+        by_name = {}
+        for f in r["fields"]:
+            by_name[f["name"]] = f
+            for a in f["aliases"]:
+                by_name.setdefault(a, f)
+        out = {}
+        for f in w["fields"]:
+            rf = by_name.get(f["name"])
+            v = _read(rd, f["type"], rf["type"] if rf else None)
+            if rf is not None:
+                out[rf["name"]] = v
+        for f in r["fields"]:
+            if f["name"] not in out:
+                if f["default"] is _NO_DEFAULT:
+                    raise AvroError(f"reader field {f['name']} has no default")
+                out[f["name"]] = default_value(f["type"], f["default"])
+        return out
+    raise AvroError(f"unsupported type {wt}")
+
+
+def decode(body: bytes, writer: dict, reader: dict | None = None, offset: int = 0) -> Any:
+    """Decode one datum written with ``writer``, resolved to ``reader`` (the writer by default).
+
+    Bytes after a whole datum are ignored.
+    """
+    return _read(_Reader(body, offset), writer, reader or writer)
+
+
+# ---------------------------------------------------------------- encoding
+
+def _zigzag(out: bytearray, n: int) -> None:
+    z = (n << 1) ^ (n >> 63)
+    while z & ~0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
+
+
+def _matches(schema: dict, v: Any) -> bool:
+    t = schema["type"]
+    if t == "null":
+        return v is None
+    if t == "boolean":
+        return isinstance(v, bool)
+    if t in ("int", "long"):
+        return isinstance(v, int) and not isinstance(v, bool)
+    if t in ("float", "double"):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+    if t == "string":
+        return isinstance(v, str)
+    if t in ("bytes", "fixed"):
+        return isinstance(v, (bytes, bytearray))
+    if t == "enum":
+        return isinstance(v, str) and v in schema["symbols"]
+    if t == "array":
+        return isinstance(v, list)
+    if t in ("map", "record"):
+        return isinstance(v, dict)
+    return False
+
+
+def _write(out: bytearray, s: dict, v: Any) -> None:
+    t = s["type"]
+    if t == "union":
+        for i, b in enumerate(s["branches"]):
+            if _matches(b, v):
+                _zigzag(out, i)
+                _write(out, b, v)
+                return
+        raise AvroError("value matches no union branch")
+    if t == "null":
+        if v is not None:
+            raise AvroError("null expected")
+    elif t == "boolean":
+        out.append(1 if v else 0)
+    elif t in ("int", "long"):
+        if v is None or isinstance(v, bool):
+            raise AvroError(f"{t} expected")
+        if t == "int" and not -2**31 <= v < 2**31:
+            raise AvroError("int out of range")
+        _zigzag(out, int(v))
+    elif t == "float":
+        out += struct.pack("<f", v)
+    elif t == "double":
+        out += struct.pack("<d", v)
+    elif t in ("bytes", "string"):
+        if v is None:
+            raise AvroError(f"{t} expected")
+        raw = v.encode("utf-8") if isinstance(v, str) else bytes(v)
+        _zigzag(out, len(raw))
+        out += raw
+    elif t == "fixed":
+        if len(v) != s["size"]:
+            raise AvroError("fixed size mismatch")
+        out += v
+    elif t == "enum":
+        _zigzag(out, s["symbols"].index(v))
+    elif t == "array":
+        if v:
+            _zigzag(out, len(v))
+            for item in v:
+                _write(out, s["items"], item)
+        out.append(0)
+    elif t == "map":
+        if v:
+            _zigzag(out, len(v))
+            for k, item in v.items():
+                _write(out, {"type": "string"}, k)
+                _write(out, s["values"], item)
+        out.append(0)
+    elif t == "record":
+        if not isinstance(v, dict):
+            raise AvroError("record expected")
+        for f in s["fields"]:
+            if f["name"] in v:
+                item = v[f["name"]]
+            elif f["default"] is not _NO_DEFAULT:
+                item = default_value(f["type"], f["default"])
+            else:
+                raise AvroError(f"missing field {f['name']}")
+            _write(out, f["type"], item)
+    else:
+        raise AvroError(f"unsupported type {t}")
+
+
+def encode(value: Any, schema: dict) -> bytes:
+    """Avro binary encoding of one datum; unions take the first branch the value fits."""
+    out = bytearray()
+    _write(out, schema, value)
+    return bytes(out)
+
+
+# ---------------------------------------------------------------- Spark types
+
+def spark_type(schema: dict, _seen: tuple = ()) -> T.DataType:
+    """The Spark type of an Avro schema.
+
+    ``[null, T]`` becomes nullable T; other unions become a struct of
+    ``member0``, ``member1``, ... as Spark's Avro module does.  Recursive schemas
+    have no Spark type and are rejected.
+    """
+    t = schema["type"]
+    simple = {"null": T.NullType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
+              "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
+              "bytes": T.BinaryType(), "string": T.StringType(), "enum": T.StringType(),
+              "fixed": T.BinaryType()}
+    if t in simple:
+        return simple[t]
+    if t == "record":
+        if id(schema) in _seen:
+            raise AvroError(f"recursive schema {schema['name']} has no Spark type")
+        seen = _seen + (id(schema),)
+        return T.StructType([T.StructField(f["name"], spark_type(f["type"], seen), True)
+                             for f in schema["fields"]])
+    if t == "array":
+        return T.ArrayType(spark_type(schema["items"], _seen), True)
+    if t == "map":
+        return T.MapType(T.StringType(), spark_type(schema["values"], _seen), True)
+    if t == "union":
+        branches = [b for b in schema["branches"] if b["type"] != "null"]
+        if not branches:
+            return T.NullType()
+        if len(branches) == 1:
+            return spark_type(branches[0], _seen)
+        return T.StructType([T.StructField(f"member{i}", spark_type(b, _seen), True)
+                             for i, b in enumerate(branches)])
+    raise AvroError(f"unsupported type {t}")
+
+
+def to_spark_value(schema: dict, v: Any) -> Any:
+    """Reshape a decoded datum to match ``spark_type(schema)`` (general unions become member structs)."""
+    if v is None:
+        return None
+    t = schema["type"]
+    if t == "record":
+        return {f["name"]: to_spark_value(f["type"], v.get(f["name"])) for f in schema["fields"]}
+    if t == "array":
+        return [to_spark_value(schema["items"], x) for x in v]
+    if t == "map":
+        return {k: to_spark_value(schema["values"], x) for k, x in v.items()}
+    if t == "union":
+        branches = [b for b in schema["branches"] if b["type"] != "null"]
+        if len(branches) == 1:
+            return to_spark_value(branches[0], v)
+        for i, b in enumerate(branches):
+            if _matches(b, v):
+                out = {f"member{j}": None for j in range(len(branches))}
+                out[f"member{i}"] = to_spark_value(b, v)
+                return out
+        return None
+    return v
+
+
+# ---------------------------------------------------------------- object container files
+
+CONTAINER_MAGIC = b"Obj\x01"
+
+
+def container_header(schema_json: str, codec: str, sync: bytes, extra: dict[str, bytes] | None = None) -> bytes:
+    """Header of an Avro object container file: magic, metadata map and sync marker."""
+    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": codec.encode("utf-8")}
+    meta.update(extra or {})
+    out = bytearray(CONTAINER_MAGIC)
+    _write(out, {"type": "map", "values": {"type": "bytes"}}, meta)
+    out += sync
+    return bytes(out)
+
+
+def container_block(count: int, data: bytes, sync: bytes) -> bytes:
+    out = bytearray()
+    _zigzag(out, count)
+    _zigzag(out, len(data))
+    out += data
+    out += sync
+    return bytes(out)
+
+
+def read_container(data: bytes):
+    """Read an Avro object container file: returns (metadata, list of raw decoded blocks).
+
+    Each block is (record count, uncompressed bytes).  Supports the null and
+    deflate codecs.
+    """
+    import zlib
+
+    if data[:4] != CONTAINER_MAGIC:
+        raise AvroError("not an Avro container file")
+    rd = _Reader(data, 4)
+    meta = _read(rd, {"type": "map", "values": {"type": "bytes"}}, None)
+    sync = rd.take(16)
+    codec = meta.get("avro.codec", b"null").decode()
+    blocks = []
+    while rd.pos < len(data):
+        count = rd.long()
+        size = rd.long()
+        raw = rd.take(size)
+        if rd.take(16) != sync:
+            raise AvroError("sync marker mismatch")
+        if codec == "deflate":
+            raw = zlib.decompress(raw, -15)
+        elif codec != "null":
+            raise AvroError(f"unsupported codec {codec}")
+        blocks.append((count, raw))
+    return meta, blocks
+
+
+def decode_block(raw: bytes, count: int, writer: dict, reader: dict | None = None) -> list:
+    rd = _Reader(raw)
+    return [_read(rd, writer, reader or writer) for _ in range(count)]
