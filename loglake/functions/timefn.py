@@ -108,3 +108,9 @@ def spark_datetime_pattern(pattern: str) -> str:
         else:
             out.append(ch)
     return "".join(out)
+
+
+def local_day_as_utc_ms(now_ms: int, tz: str) -> int:
+    """UTC midnight of the local calendar date of ``now_ms`` (the day of records with no usable time)."""
+    d = local_date_of(now_ms, tz)
+    return int(_dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc).timestamp() * 1000)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from loglake.functions import avro_binary as avro
 from loglake.functions.framing import frame_magic_ok, frame_schema_id
+from loglake.session import ship_package
 from loglake.sources.registry import SchemaRegistry
 
 STATUS_OK = "ok"
@@ -54,6 +55,7 @@ def decode_framed(df: DataFrame, registry: SchemaRegistry, reader_topic: str,
     bad_magic, unknown_schema, bad_body or ok) and ``record`` (a struct in the
     reader schema, null unless ok).  Ids are looked up for the row's own topic.
     """
+    ship_package(df.sparkSession)
     latest = registry.latest_for(reader_topic)
     if latest is None:
         raise ValueError(f"topic {reader_topic} has no registered schema")
@@ -117,6 +119,7 @@ def encode_framed(df: DataFrame, schema_id: int, schema_json: str, fields: dict[
     ``fields`` maps each Avro field name to the column holding it (struct columns
     become records).  A row that does not fit the schema gets a null frame.
     """
+    ship_package(df.sparkSession)
     schema = avro.parse_schema(schema_json)
     names = list(fields)
     cols = [fields[n] for n in names]
