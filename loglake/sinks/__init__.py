@@ -1,0 +1 @@
+"""Writers: partitioned Parquet tables and files written into lake folders by executors."""
