@@ -18,7 +18,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
