@@ -40,11 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their working tables and stream checkpoints below it, because
     every executor can reach it and it survives the loss of any executor.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no shared folder; a fresh local one serves.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loglake-run-"))
+        path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a folder every executor can reach")
     return path.rstrip("/")
 
 
