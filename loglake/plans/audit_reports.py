@@ -57,3 +57,37 @@ def audit_window_anomalies(spark: SparkSession, root: str, threshold: float = 3.
     counts = _partials(spark, root).groupBy("topic", "window_start_ms").agg(F.sum("event_count").alias("event_count"))
     return audit.window_anomalies(counts, threshold).select(
         "topic", "window_start_ms", "event_count", "z_score", "flagged")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+AUDIT_COLLAPSE_SOURCE_SQL = """
+SELECT a.topic, CASE WHEN coalesce(s.collapse_audit, false) THEN 'server' ELSE a.server END AS server,
+       CASE WHEN coalesce(s.collapse_audit, false) THEN 'service' ELSE a.service END AS service,
+       a.window_start_ms, CAST(sum(a.event_count) AS BIGINT) AS event_count
+FROM audit_partials a LEFT JOIN topic_settings s USING (topic)
+GROUP BY 1, 2, 3, 4
+"""
+
+AUDIT_MERGE_SQL = """
+SELECT topic, CAST(sum(event_count) AS BIGINT) AS event_count,
+       CAST(sum(coalesce(error_count, 0)) AS BIGINT) AS error_count,
+       min(first_ms) FILTER (WHERE first_ms <> 0) AS first_ms, max(last_ms) AS last_ms,
+       count(DISTINCT window_start_ms) AS windows
+FROM audit_partials GROUP BY topic
+"""
+
+AUDIT_REPORT_SQL = """
+SELECT topic, server, service, window_start_ms, window_start_ms + 600000 AS window_end_ms,
+       CAST(sum(event_count) AS BIGINT) AS event_count, CAST(sum(coalesce(error_count, 0)) AS BIGINT) AS error_count,
+       min(first_ms) FILTER (WHERE first_ms <> 0) AS first_ms, max(last_ms) AS last_ms
+FROM audit_partials GROUP BY topic, server, service, window_start_ms
+"""
+
+AUDIT_WINDOW_ANOMALIES_SQL = """
+WITH c AS (SELECT topic, window_start_ms, CAST(sum(event_count) AS BIGINT) AS event_count
+           FROM audit_partials GROUP BY ALL),
+s AS (SELECT topic, avg(event_count) AS m, stddev_pop(event_count) AS sd FROM c GROUP BY topic),
+z AS (SELECT c.*, CASE WHEN s.sd <> 0 THEN (c.event_count - s.m) / s.sd END AS z_score FROM c JOIN s USING (topic))
+SELECT topic, window_start_ms, event_count, z_score, coalesce(abs(z_score) > 3, false) AS flagged FROM z
+"""

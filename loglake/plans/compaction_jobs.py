@@ -155,3 +155,66 @@ def daily_compaction(spark: SparkSession, root: str, out: str | None = None, tz:
     rows_out = (written.withColumn("_file", F.col("_metadata.file_path")).groupBy("table_name", "day")
                 .agg(F.count("*").alias("rows_out"), F.count_distinct("_file").alias("files")))
     return rows_in.join(rows_out, ["table_name", "day"], "left")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_ROWS_WITH_DAY = """
+h AS (SELECT *, make_date(CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 1) AS INT),
+                          CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 2) AS INT),
+                          CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 3) AS INT))
+             AS day
+      FROM hourly_rows)"""
+
+_FLAT = ("table_name, day, file_path, partition_id, log_offset, event_ms, member_id, header.guid AS header_guid, "
+         "action, channel, detail")
+
+SMALL_FILE_SCAN_SQL = """
+SELECT file_path, partition_id, log_offset, event_ms, member_id, action, channel, detail, header.guid AS header_guid
+FROM hourly_rows
+WHERE starts_with(file_path, '/lake/member_updates/hourly/')
+  AND NOT regexp_matches(substr(file_path, length('/lake/member_updates/hourly/')), '/[._]')
+"""
+
+DEDUP_BY_KEY_SQL = f"""
+WITH {_ROWS_WITH_DAY},
+t AS (SELECT * FROM h WHERE table_name = 'page_views'),
+k AS (SELECT *, row_number() OVER (PARTITION BY table_name, day, member_id, event_ms
+                                   ORDER BY log_offset DESC NULLS LAST, file_path DESC) AS rn
+      FROM t WHERE member_id IS NOT NULL AND event_ms IS NOT NULL)
+SELECT {_FLAT} FROM k WHERE rn = 1
+UNION ALL
+SELECT {_FLAT} FROM t WHERE member_id IS NULL OR event_ms IS NULL
+"""
+
+DEDUP_NESTED_KEY_SQL = f"""
+WITH {_ROWS_WITH_DAY},
+t AS (SELECT * FROM h WHERE table_name = 'member_updates'),
+k AS (SELECT *, row_number() OVER (PARTITION BY table_name, day, header.guid
+                                   ORDER BY log_offset DESC NULLS LAST, file_path DESC) AS rn
+      FROM t WHERE header.guid IS NOT NULL)
+SELECT {_FLAT} FROM k WHERE rn = 1
+UNION ALL
+SELECT {_FLAT} FROM t WHERE header.guid IS NULL
+"""
+
+DEDUP_STATS_SQL = f"""
+WITH {_ROWS_WITH_DAY},
+k AS (SELECT table_name, day, count(*) AS n FROM h
+      WHERE table_name = 'page_views' AND member_id IS NOT NULL AND event_ms IS NOT NULL
+      GROUP BY table_name, day, member_id, event_ms
+      UNION ALL
+      SELECT table_name, day, count(*) AS n FROM h
+      WHERE table_name = 'member_updates' AND header.guid IS NOT NULL
+      GROUP BY table_name, day, header.guid)
+SELECT table_name, day, sum(n) AS keyed_rows, count(*) FILTER (WHERE n > 1) AS duplicated_keys,
+       sum(n - 1) AS removed_rows
+FROM k GROUP BY table_name, day
+"""
+
+COMPACT_DAILY_SQL = f"""
+WITH {_ROWS_WITH_DAY}
+SELECT table_name, day, partition_id, log_offset, event_ms, member_id, header.guid AS header_guid, action, channel,
+       detail
+FROM h
+"""

@@ -175,3 +175,126 @@ def compact_schema_evolution(spark: SparkSession, root: str, tz: str = DEFAULT_T
             .join(others, "table_name", "left")
             .select("table_name", "newest_path", "reader_schema_id", F.col("reader_version").cast("int"),
                     "other_schema_files"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# The listing parsed into data files, restated for each report as an independent check.
+
+_FILES = r"""
+files AS (
+  SELECT path, length, mtime_ms, writer_schema_id, x['t'] AS table_name, x['tier'] AS tier,
+         make_date(CAST(x['y'] AS INT), CAST(x['m'] AS INT), CAST(x['d'] AS INT)) AS day,
+         CASE WHEN x['h'] <> '' THEN CAST(x['h'] AS INT) END AS hour,
+         CASE WHEN x['h'] <> '' THEN epoch_ms(timezone('America/Los_Angeles',
+              make_timestamp(CAST(x['y'] AS BIGINT), CAST(x['m'] AS BIGINT), CAST(x['d'] AS BIGINT),
+                             CAST(x['h'] AS BIGINT), 0, 0))) END AS hour_start_ms
+  FROM (SELECT *, regexp_extract(path,
+          '^/lake/([^/]+)/(hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})(?:/([0-9]{2}))?/([^/]+)$',
+          ['t', 'tier', 'y', 'm', 'd', 'h', 'name']) AS x
+        FROM lake_files WHERE path LIKE '/lake/%' AND NOT regexp_matches(substr(path, 6), '/[._]'))
+  WHERE x['tier'] <> '' AND ((x['tier'] = 'hourly' AND x['h'] <> '') OR (x['tier'] = 'daily' AND x['h'] = '')))"""
+
+_DAYS = """
+hd AS (SELECT table_name, day, count(*) AS hourly_files, sum(length) AS hourly_bytes, max(mtime_ms) AS newest_hourly_ms
+       FROM files WHERE tier = 'hourly' GROUP BY ALL),
+dd AS (SELECT table_name, day, max(mtime_ms) AS daily_ms FROM files WHERE tier = 'daily' GROUP BY ALL)"""
+
+STALE_PARTITIONS_SQL = f"""
+WITH {_FILES}, {_DAYS},
+s AS (SELECT hd.*, dd.daily_ms, CASE WHEN dd.daily_ms IS NULL THEN 'missing'
+                                    WHEN dd.daily_ms < hd.newest_hourly_ms THEN 'outdated' END AS status
+      FROM hd LEFT JOIN dd USING (table_name, day)
+      WHERE date_diff('day', hd.day, DATE '2024-03-13') BETWEEN 0 AND 14)
+SELECT table_name, day, hourly_files, newest_hourly_ms, daily_ms, status FROM s WHERE status IS NOT NULL
+"""
+
+SIZE_OUTPUT_FILES_SQL = f"""
+WITH {_FILES}
+SELECT f.table_name, f.day, sum(f.length) AS input_bytes,
+       CAST(least(sum(f.length) // 1610612736 + 1, coalesce(any_value(p.max_files), 24)) AS INTEGER) AS files
+FROM files f LEFT JOIN table_policies p ON p.table_name = f.table_name
+WHERE f.tier = 'hourly' GROUP BY f.table_name, f.day
+"""
+
+EXPIRE_HOURLY_SQL = f"""
+WITH {_FILES}, {_DAYS}
+SELECT hd.table_name, hd.day, hd.hourly_files, hd.hourly_bytes,
+       CASE WHEN dd.daily_ms IS NULL THEN 'blocked_missing'
+            WHEN dd.daily_ms < hd.newest_hourly_ms THEN 'blocked_outdated' ELSE 'deletable' END AS status
+FROM hd LEFT JOIN dd USING (table_name, day)
+WHERE date_diff('day', hd.day, DATE '2024-03-13') > 14 AND date_diff('day', hd.day, DATE '2024-03-13') <= 30
+"""
+
+HOURLY_CLEANUP_SQL = f"""
+WITH {_FILES}, {_DAYS},
+c AS (SELECT hd.table_name, hd.day, dd.daily_ms IS NOT NULL AND dd.daily_ms >= hd.newest_hourly_ms AS ok
+      FROM hd LEFT JOIN dd USING (table_name, day)
+      WHERE date_diff('day', hd.day, DATE '2024-03-13') > 14 AND date_diff('day', hd.day, DATE '2024-03-13') <= 30)
+SELECT f.table_name, f.day, f.path, CASE WHEN c.ok THEN 'deleted' ELSE 'blocked' END AS status
+FROM files f JOIN c USING (table_name, day) WHERE f.tier = 'hourly'
+"""
+
+EXPIRE_DAILY_SQL = f"""
+WITH {_FILES},
+d AS (SELECT DISTINCT table_name, day FROM files WHERE tier = 'daily'),
+g AS (SELECT max(retention_days) AS r FROM table_policies WHERE table_name = '*'),
+r AS (SELECT d.table_name, d.day, CAST(coalesce(p.retention_days, (SELECT r FROM g)) AS INTEGER) AS retention_days
+      FROM d LEFT JOIN table_policies p ON p.table_name = d.table_name)
+SELECT table_name, day, retention_days,
+       coalesce(retention_days <> -1 AND epoch_ms(timezone('America/Los_Angeles', CAST(day AS TIMESTAMP)))
+                < 1710374400000 - CAST(retention_days AS BIGINT) * 86400000, false) AS expired
+FROM r
+"""
+
+DAILY_CLEANUP_SQL = f"""
+WITH {_FILES},
+g AS (SELECT max(retention_days) AS r FROM table_policies WHERE table_name = '*'),
+r AS (SELECT f.table_name, f.day, f.path, coalesce(p.retention_days, (SELECT r FROM g)) AS days
+      FROM files f LEFT JOIN table_policies p ON p.table_name = f.table_name WHERE f.tier = 'daily')
+SELECT table_name, day, path FROM r
+WHERE days <> -1 AND epoch_ms(timezone('America/Los_Angeles', CAST(day AS TIMESTAMP)))
+      < 1710374400000 - CAST(days AS BIGINT) * 86400000
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {_FILES}
+SELECT table_name, day, count(*) AS hourly_files,
+       count(*) FILTER (WHERE mtime_ms > hour_start_ms + 3600000 + 86400000) AS late_files,
+       CAST(coalesce(sum(length) FILTER (WHERE mtime_ms > hour_start_ms + 3600000 + 86400000), 0) AS BIGINT) AS late_bytes
+FROM files WHERE tier = 'hourly' GROUP BY ALL
+"""
+
+STORAGE_BY_TABLE_TIER_SQL = f"""
+WITH {_FILES}
+SELECT table_name, tier, count(*) AS files, sum(length) AS bytes, count(DISTINCT day) AS days,
+       min(day) AS oldest_day, max(day) AS newest_day
+FROM files GROUP BY ALL
+"""
+
+SMALL_FILE_REPORT_SQL = f"""
+WITH {_FILES},
+g AS (SELECT table_name, tier, regexp_extract(path, '^(.*)/[^/]+$', 1) AS folder, count(*) AS files,
+             count(*) FILTER (WHERE length < 134217728) AS small_files, sum(length) AS bytes
+      FROM files GROUP BY ALL)
+SELECT * FROM g WHERE small_files > 0
+"""
+
+DATA_FRESHNESS_SQL = f"""
+WITH {_FILES}
+SELECT table_name, max(hour_start_ms) AS newest_hour_ms,
+       CAST(floor((1710374400000 - max(hour_start_ms) - 3600000) / 60000) AS BIGINT) AS lag_minutes
+FROM files WHERE tier = 'hourly' GROUP BY table_name
+"""
+
+COMPACT_SCHEMA_EVOLUTION_SQL = f"""
+WITH {_FILES},
+h AS (SELECT * FROM files WHERE tier = 'hourly' AND writer_schema_id IS NOT NULL),
+n AS (SELECT table_name, arg_max(path, (mtime_ms, path)) AS newest_path,
+             arg_max(writer_schema_id, (mtime_ms, path)) AS reader_schema_id FROM h GROUP BY table_name)
+SELECT n.table_name, n.newest_path, n.reader_schema_id,
+       CAST((SELECT max(version) FROM schema_versions s WHERE s.schema_id = n.reader_schema_id) AS INTEGER)
+         AS reader_version,
+       (SELECT count(*) FROM h WHERE h.table_name = n.table_name AND h.writer_schema_id <> n.reader_schema_id)
+         AS other_schema_files
+FROM n
+"""

@@ -239,3 +239,155 @@ def decodable_topics(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("error_code") != 0, F.lit("partition_error"))
               .otherwise(F.lit("ok")))
     return df.select("topic", "partition_id", (reason == "ok").alias("readable"), reason.alias("reason"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement restates one report over the raw tables, as an independent check.
+
+_MSGS = "msgs AS (SELECT DISTINCT topic, partition_id, log_offset FROM log_messages)"
+_BOUNDS = ("bounds AS (SELECT topic, partition_id, min(log_offset) AS e, max(log_offset) + 1 AS l, "
+           "count(*) AS n FROM msgs GROUP BY topic, partition_id)")
+_STORED = ("stored AS (SELECT topic, partition_id, max(next_offset) AS s FROM offset_checkpoints "
+           "WHERE run_id = (SELECT max(run_id) FROM offset_checkpoints) GROUP BY topic, partition_id)")
+
+PARTITION_BOUNDS_SQL = f"""
+WITH {_MSGS}, {_BOUNDS}, {_STORED},
+meta AS (SELECT DISTINCT topic, partition_id FROM partition_meta),
+j AS (SELECT m.topic, m.partition_id, b.e, b.l, b.n, st.s,
+             CASE WHEN st.s BETWEEN b.e AND b.l THEN st.s ELSE b.e END AS start
+      FROM meta m LEFT JOIN bounds b USING (topic, partition_id) LEFT JOIN stored st USING (topic, partition_id))
+SELECT topic, partition_id, e AS earliest_offset, l AS latest_offset, coalesce(n, 0) AS message_count,
+       s AS stored_offset, start AS start_offset, l - start AS backlog
+FROM j
+"""
+
+RESET_OUT_OF_RANGE_SQL = f"""
+WITH {_MSGS}, {_BOUNDS}, {_STORED}
+SELECT b.topic, b.partition_id, st.s AS stored_offset,
+       CASE WHEN st.s IS NULL OR st.s < b.e OR st.s > b.l THEN b.e ELSE st.s END AS start_offset,
+       CASE WHEN st.s IS NULL THEN 'missing' WHEN st.s < b.e THEN 'below' WHEN st.s > b.l THEN 'above'
+            ELSE 'kept' END AS reason
+FROM bounds b LEFT JOIN stored st USING (topic, partition_id)
+"""
+
+SKIP_TO_LATEST_SQL = f"""
+WITH {_MSGS}, {_BOUNDS}, {_STORED},
+p AS (SELECT b.topic, b.partition_id, b.l,
+             CASE WHEN st.s BETWEEN b.e AND b.l THEN st.s ELSE b.e END AS prev
+      FROM bounds b LEFT JOIN stored st USING (topic, partition_id)
+      WHERE b.topic IN (SELECT topic FROM topic_settings WHERE move_to_latest))
+SELECT p.topic, p.partition_id, p.prev AS previous_start, p.l AS start_offset,
+       (SELECT count(*) FROM msgs m WHERE m.topic = p.topic AND m.partition_id = p.partition_id
+          AND m.log_offset >= p.prev) AS skipped_messages
+FROM p
+"""
+
+CAP_ROWS_PER_PARTITION_SQL = f"""
+WITH {_MSGS}, {_BOUNDS}, {_STORED},
+p AS (SELECT b.topic, b.partition_id, b.l, ts.max_rows_per_partition AS cap,
+             CASE WHEN st.s BETWEEN b.e AND b.l THEN st.s ELSE b.e END AS start
+      FROM bounds b JOIN topic_settings ts USING (topic) LEFT JOIN stored st USING (topic, partition_id)
+      WHERE ts.max_rows_per_partition > 0)
+SELECT p.topic, p.partition_id, p.start AS start_offset, least(p.l, p.start + p.cap) AS end_offset,
+       (SELECT count(*) FROM msgs m WHERE m.topic = p.topic AND m.partition_id = p.partition_id
+          AND m.log_offset >= p.start AND m.log_offset < least(p.l, p.start + p.cap)) AS rows_in_range
+FROM p
+"""
+
+CAPPED_CATCH_UP_SQL = f"""
+WITH {_MSGS}, {_BOUNDS}, {_STORED},
+p AS (SELECT b.topic, b.partition_id, b.l, ts.max_rows_per_partition AS cap,
+             CASE WHEN st.s BETWEEN b.e AND b.l THEN st.s ELSE b.e END AS start
+      FROM bounds b JOIN topic_settings ts USING (topic) LEFT JOIN stored st USING (topic, partition_id)
+      WHERE ts.max_rows_per_partition > 0)
+SELECT p.topic, p.partition_id, CAST(ceil((p.l - p.start) / p.cap) AS BIGINT) AS runs, p.l AS final_offset,
+       (SELECT count(*) FROM msgs m WHERE m.topic = p.topic AND m.partition_id = p.partition_id
+          AND m.log_offset >= p.start) AS messages_read
+FROM p
+"""
+
+ADVANCE_CHECKPOINT_SQL = f"""
+WITH {_MSGS}, {_BOUNDS}, {_STORED},
+rd AS (SELECT b.topic, b.partition_id, b.l FROM bounds b
+       JOIN (SELECT DISTINCT topic, partition_id, error_code FROM partition_meta) pm USING (topic, partition_id)
+       WHERE pm.error_code = 0)
+SELECT coalesce(rd.topic, st.topic) AS topic, coalesce(rd.partition_id, st.partition_id) AS partition_id,
+       coalesce(rd.l, st.s) AS next_offset, rd.l IS NOT NULL AS advanced
+FROM rd FULL OUTER JOIN stored st ON rd.topic = st.topic AND rd.partition_id = st.partition_id
+"""
+
+CONSUMER_LAG_BY_RUN_SQL = f"""
+WITH {_MSGS}, {_BOUNDS},
+s AS (SELECT run_id, topic, partition_id, max(next_offset) AS s FROM offset_checkpoints GROUP BY ALL)
+SELECT s.run_id, s.topic, count(*) AS partitions,
+       CAST(coalesce(sum(CASE WHEN b.l IS NOT NULL THEN greatest(0, b.l - s.s) END), 0) AS BIGINT) AS lag
+FROM s LEFT JOIN bounds b USING (topic, partition_id)
+GROUP BY s.run_id, s.topic
+"""
+
+CHECKPOINT_REGRESSIONS_SQL = """
+WITH s AS (SELECT run_id, topic, partition_id, max(next_offset) AS s FROM offset_checkpoints GROUP BY ALL),
+w AS (SELECT *, lag(run_id) OVER (PARTITION BY topic, partition_id ORDER BY run_id) AS pr,
+             lag(s) OVER (PARTITION BY topic, partition_id ORDER BY run_id) AS ps FROM s)
+SELECT topic, partition_id, run_id, pr AS previous_run_id, ps AS previous_offset, s AS next_offset
+FROM w WHERE s < ps
+"""
+
+RESUME_FROM_CHECKPOINT_SQL = f"""
+WITH {_MSGS}, {_STORED}
+SELECT m.topic, m.partition_id, m.log_offset
+FROM msgs m LEFT JOIN stored st USING (topic, partition_id)
+WHERE st.s IS NULL OR m.log_offset >= st.s
+"""
+
+LOG_RANGE_SCAN_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition_id, log_offset, key, value, checksum FROM log_messages),
+s AS (SELECT run_id, topic, partition_id, max(next_offset) AS s FROM offset_checkpoints GROUP BY ALL),
+r AS (SELECT a.topic, a.partition_id, a.s AS b, z.s AS e FROM s a JOIN s z USING (topic, partition_id)
+      WHERE a.run_id = 5 AND z.run_id = 6)
+SELECT m.topic, m.partition_id, m.log_offset, m.key, m.value, m.checksum
+FROM msgs m JOIN r USING (topic, partition_id) WHERE m.log_offset >= r.b AND m.log_offset < r.e
+"""
+
+PARTITION_SKEW_REPORT_SQL = f"""
+WITH {_MSGS}, p AS (SELECT topic, partition_id, count(*) AS n FROM msgs GROUP BY ALL)
+SELECT topic, count(*) AS partitions, sum(n) AS messages, max(n) AS max_partition_messages,
+       sum(n) / count(*) AS mean_partition_messages, max(n) / (sum(n) / count(*)) AS skew
+FROM p GROUP BY topic
+"""
+
+TOP_MESSAGE_KEYS_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition_id, log_offset, key FROM log_messages),
+c AS (SELECT topic, key, count(*) AS messages FROM msgs WHERE key IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key ASC) AS key_rank FROM c)
+SELECT topic, key, messages, CAST(key_rank AS INTEGER) AS key_rank FROM r WHERE key_rank <= 10
+"""
+
+DUPLICATE_RATE_BY_TOPIC_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition_id, log_offset, key, value FROM log_messages),
+raw AS (SELECT topic, count(*) AS n FROM log_messages GROUP BY topic),
+g AS (SELECT topic, count(*) AS n FROM msgs GROUP BY topic, partition_id, key, value)
+SELECT g.topic, sum(g.n) AS messages, raw.n - sum(g.n) AS repeated_rows, CAST(sum(g.n - 1) AS BIGINT) AS retried,
+       sum(g.n - 1) / sum(g.n) AS retried_share
+FROM g JOIN raw USING (topic) GROUP BY g.topic, raw.n
+"""
+
+TOPIC_FILTER_SQL = """
+WITH t AS (SELECT DISTINCT topic FROM log_messages),
+w AS (SELECT pattern FROM topic_patterns WHERE list_name = 'whitelist'),
+b AS (SELECT pattern FROM topic_patterns WHERE list_name = 'blacklist')
+SELECT t.topic,
+       ((SELECT count(*) FROM w) = 0 OR EXISTS (SELECT 1 FROM w WHERE regexp_full_match(t.topic, w.pattern)))
+       AND NOT EXISTS (SELECT 1 FROM b WHERE regexp_full_match(t.topic, b.pattern)) AS allowed
+FROM t
+"""
+
+DECODABLE_TOPICS_SQL = """
+SELECT pm.topic, pm.partition_id, r.reason = 'ok' AS readable, r.reason
+FROM partition_meta pm
+LEFT JOIN topic_settings ts USING (topic),
+LATERAL (SELECT CASE WHEN ts.decoder IS NULL THEN 'no_settings'
+                     WHEN ts.decoder IN ('avro', 'avro_json')
+                          AND NOT EXISTS (SELECT 1 FROM schema_versions sv WHERE sv.topic = pm.topic) THEN 'no_schema'
+                     WHEN pm.error_code <> 0 THEN 'partition_error' ELSE 'ok' END AS reason) r
+"""
