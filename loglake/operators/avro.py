@@ -52,7 +52,8 @@ def decode_framed(df: DataFrame, registry: SchemaRegistry, reader_topic: str,
     """Decode framed Avro messages of one topic and resolve them to that topic's latest schema.
 
     Adds ``schema_id`` (when at least 5 bytes exist), ``avro_status`` (null_value,
-    bad_magic, unknown_schema, bad_body or ok) and ``record`` (a struct in the
+    bad_magic, unknown_schema, bad_body, unresolvable when the body decodes but
+    cannot be read as the reader schema, or ok) and ``record`` (a struct in the
     reader schema, null unless ok).  Ids are looked up for the row's own topic.
     """
     ship_package(df.sparkSession)
@@ -93,12 +94,15 @@ def decode_framed(df: DataFrame, registry: SchemaRegistry, reader_topic: str,
                     if key not in writers:
                         writers[key] = avro.parse_schema(schemas[key])
                     try:
-                        avro.decode(v, writers[key], writers[key], offset=5)
                         rec = avro.to_spark_value(reader, avro.decode(v, writers[key], reader, offset=5))
                         status = STATUS_OK
                     except (avro.AvroError, IndexError, ValueError, KeyError):
-                        status = "bad_body"
                         rec = None
+                        try:
+                            avro.decode(v, writers[key], writers[key], offset=5)
+                            status = "unresolvable"
+                        except (avro.AvroError, IndexError, ValueError, KeyError):
+                            status = "bad_body"
                 statuses.append(status)
                 records.append(rec)
             arrays = list(batch.columns) + [

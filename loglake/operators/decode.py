@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.checksum import checksum_ok
-from loglake.functions.jsonfn import is_json_object, json_event_time
+from loglake.functions.jsonfn import is_json_object, is_object_with_keys, json_event_time_by_topic
 from loglake.functions.textfn import INTEGER_ANY, field, integer_or_null, split_tabs, utf8_text
 from loglake.settings import AD_LOG_FIELDS, SNAPSHOT_NOW_MS
 from loglake.sources.tables import TopicSetting
@@ -38,17 +38,20 @@ def _per_topic(settings: dict[str, TopicSetting], build) -> Column:
 
 def with_json_time(df: DataFrame, settings: dict[str, TopicSetting], now_ms: int = SNAPSHOT_NOW_MS,
                    text: str = "text") -> DataFrame:
-    """Add ``event_ms``, ``used_now`` and ``time_error`` from each topic's time field and format."""
-    t = F.col(text)
-
-    def parts(s: TopicSetting):
-        return json_event_time(t, s.timestamp_field, s.timestamp_format, now_ms)
+    """Add ``event_ms``, ``used_now`` and ``time_error`` from each topic's time field and format.
 
-    return df.withColumn("_time", _per_topic(settings, lambda s: F.struct(
-        parts(s).event_ms.alias("event_ms"), parts(s).used_now.alias("used_now"),
-        parts(s).time_error.alias("time_error")))).select(
-        "*", F.col("_time.event_ms").alias("event_ms"), F.col("_time.used_now").alias("used_now"),
-        F.col("_time.time_error").alias("time_error")).drop("_time")
+    The object's keys are parsed once into a column; the time expression has the
+    same size for any number of topics (see ``json_event_time_by_topic``).
+    """
+    t = F.col(text)
+    drop_keys = "_keys" not in df.columns
+    if drop_keys:
+        df = df.withColumn("_keys", F.json_object_keys(t))
+    configs = {name: (s.timestamp_field, s.timestamp_format) for name, s in settings.items()}
+    parts = json_event_time_by_topic(t, F.col("_keys"), F.col("topic"), configs, now_ms)
+    out = df.select("*", parts.event_ms.alias("event_ms"), parts.used_now.alias("used_now"),
+                    parts.time_error.alias("time_error"))
+    return out.drop("_keys") if drop_keys else out
 
 
 def json_failure_reason(df: DataFrame, settings: dict[str, TopicSetting],
@@ -58,8 +61,9 @@ def json_failure_reason(df: DataFrame, settings: dict[str, TopicSetting],
 
     Adds ``text``, ``is_object``, ``event_ms``, ``used_now``, ``time_error`` and ``reason``.
     """
-    df = with_text(df).withColumn("is_object", is_json_object(F.col("text")))
-    df = with_json_time(df, settings, now_ms)
+    df = with_text(df).withColumn("_keys", F.json_object_keys(F.col("text")))
+    df = df.withColumn("is_object", is_object_with_keys(F.col("text"), F.col("_keys")))
+    df = with_json_time(df, settings, now_ms).drop("_keys")
     reason = (F.when(~checksum_ok(F.col("key"), F.col("value"), F.col("checksum")), F.lit("checksum"))
               .when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("is_object"), F.lit("not_object"))

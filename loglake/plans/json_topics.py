@@ -11,7 +11,7 @@ from loglake.functions.textfn import utf8_text
 from loglake.functions.timefn import local_floor_ms, local_path
 from loglake.operators import decode, filters
 from loglake.settings import DEFAULT_TZ, MS_PER_HOUR, SNAPSHOT_NOW_MS
-from loglake.sources.tables import (PARTITION_KEY, read_messages, topic_settings,
+from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, read_log, topic_settings,
                                     topics_with_decoder)
 
 PAGE_VIEWS = "page_views"
@@ -28,19 +28,32 @@ def hourly_dir(table, event_ms, tz: str = DEFAULT_TZ):
 
 
 def json_messages(spark: SparkSession, root: str, topics: list[str] | None = None,
-                  now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
+                  now_ms: int = SNAPSHOT_NOW_MS, columns: list[str] | None = None,
+                  landed_only: bool | None = None) -> DataFrame:
     """Distinct messages of JSON topics with their failure reason (null when they land)
-    and their event time from the topic settings."""
+    and their event time from the topic settings.
+
+    Rows are decoded as exported and deduplicated afterwards on the message key
+    and the requested ``columns`` only (default: reason, event_ms, text), so the
+    deduplicating shuffle never carries more than the query needs.
+    ``landed_only`` keeps only landed (True) or only failed (False) messages.
+    """
     settings = topic_settings(spark, root)
     json_topics = topics if topics is not None else topics_with_decoder(settings, "json")
-    msgs = read_messages(spark, root, ["key", "value", "checksum"], json_topics)
-    return decode.json_failure_reason(msgs, {t: settings[t] for t in json_topics if t in settings}, now_ms)
+    rows = read_log(spark, root, ["key", "value", "checksum"], json_topics)
+    dec = decode.json_failure_reason(rows, {t: settings[t] for t in json_topics if t in settings}, now_ms)
+    if landed_only is True:
+        dec = dec.where(F.col("reason").isNull())
+    elif landed_only is False:
+        dec = dec.where(F.col("reason").isNotNull())
+    cols = columns if columns is not None else ["reason", "event_ms", "text"]
+    return distinct_messages(dec.select(*MESSAGE_KEY, *cols))
 
 
 def landed(spark: SparkSession, root: str, topics: list[str] | None = None,
-           now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
+           now_ms: int = SNAPSHOT_NOW_MS, columns: list[str] | None = None) -> DataFrame:
     """JSON messages that land: valid checksum, one JSON object and a usable time."""
-    return json_messages(spark, root, topics, now_ms).where(F.col("reason").isNull())
+    return json_messages(spark, root, topics, now_ms, columns or ["event_ms", "text"], landed_only=True)
 
 
 def page_view_events(spark: SparkSession, root: str, topics=(PAGE_VIEWS,), scales=None) -> DataFrame:
@@ -50,14 +63,14 @@ def page_view_events(spark: SparkSession, root: str, topics=(PAGE_VIEWS,), scale
     milliseconds (1000 for topics that count seconds).
     """
     scales = scales or {}
-    msgs = read_messages(spark, root, ["value"], list(topics))
+    rows = read_log(spark, root, ["value"], list(topics))
     text = utf8_text(F.col("value"))
     ms = None
     for t in topics:
         branch = positive_integer_time(text, "timestamp", scales.get(t, 1))
         ms = F.when(F.col("topic") == t, branch) if ms is None else ms.when(F.col("topic") == t, branch)
-    return (msgs.select(*msgs.columns, F.when(is_json_object(text), ms).alias("event_ms"))
-            .where(F.col("event_ms").isNotNull()).drop("value"))
+    events = rows.select(*MESSAGE_KEY, F.when(is_json_object(text), ms).alias("event_ms"))
+    return distinct_messages(events.where(F.col("event_ms").isNotNull()))
 
 
 # ---------------------------------------------------------------- jobs
@@ -68,7 +81,7 @@ def hourly_event_counts(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
 
     Reads from an empty checkpoint, so every message of the topic counts.
     """
-    rows = landed(spark, root, [PAGE_VIEWS], now_ms)
+    rows = landed(spark, root, [PAGE_VIEWS], now_ms, ["event_ms"])
     bucketed = rows.withColumn("bucket_ms", local_floor_ms(F.col("event_ms"), tz))
     counts = bucketed.groupBy("partition_id", "bucket_ms").agg(
         F.count("*").alias("events"), F.max("log_offset").alias("max_offset"))
@@ -81,7 +94,7 @@ def hourly_event_counts(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
 def output_manifest(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                     now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Rows and next offset of each output unit (topic, partition, local hour) of landed page views."""
-    rows = landed(spark, root, [PAGE_VIEWS], now_ms).withColumn(
+    rows = landed(spark, root, [PAGE_VIEWS], now_ms, ["event_ms"]).withColumn(
         "bucket_ms", local_floor_ms(F.col("event_ms"), tz))
     return rows.groupBy("topic", "partition_id", "bucket_ms").agg(
         F.count("*").alias("row_count"), (F.max("log_offset") + 1).alias("next_offset"))
@@ -90,43 +103,42 @@ def output_manifest(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
 def decode_json(spark: SparkSession, root: str) -> DataFrame:
     """Per JSON-topic message: whether the payload is one JSON object, and its text if so."""
     settings = topic_settings(spark, root)
-    msgs = read_messages(spark, root, ["value"], topics_with_decoder(settings, "json"))
-    return decode.decode_json(msgs).select("topic", "partition_id", "log_offset", "ok", "record")
+    rows = read_log(spark, root, ["value"], topics_with_decoder(settings, "json"))
+    return distinct_messages(decode.decode_json(rows).select("topic", "partition_id", "log_offset", "ok", "record"))
 
 
 def json_event_time(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Event time of each JSON-object message from its topic's field and format."""
     settings = topic_settings(spark, root)
     topics = topics_with_decoder(settings, "json")
-    msgs = decode.with_text(read_messages(spark, root, ["value"], topics))
-    objects = msgs.where(is_json_object(F.col("text")))
+    rows = decode.with_text(read_log(spark, root, ["value"], topics))
+    objects = rows.where(is_json_object(F.col("text")))
     timed = decode.with_json_time(objects, {t: settings[t] for t in topics}, now_ms)
-    return timed.select("topic", "partition_id", "log_offset", "event_ms", "used_now", "time_error")
+    return distinct_messages(timed.select("topic", "partition_id", "log_offset", "event_ms", "used_now", "time_error"))
 
 
 def dead_letter(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """JSON-topic messages that fail their checksum or decoding, with envelope, payload and reason."""
-    failed = json_messages(spark, root, None, now_ms).where(F.col("reason").isNotNull())
-    return failed.select("topic", "partition_id", "log_offset", "reason", "value", "checksum")
+    return json_messages(spark, root, None, now_ms, ["reason", "value", "checksum"], landed_only=False)
 
 
 def error_sample(spark: SparkSession, root: str, n: int = 10, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """The first ``n`` decode failures of each partition in offset order."""
-    failed = json_messages(spark, root, None, now_ms).where(F.col("reason").isNotNull()).select(
-        "topic", "partition_id", "log_offset", "reason")
+    failed = json_messages(spark, root, None, now_ms, ["reason"], landed_only=False)
     return filters.first_per_partition(failed, n, "error_rank").withColumn(
         "error_rank", F.col("error_rank").cast("int"))
 
 
 def error_rate_by_reason(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Per JSON topic and failure reason: failures and their share of the topic's messages."""
-    msgs = json_messages(spark, root, None, now_ms).select("topic", "reason")
-    per_topic = msgs.groupBy("topic").agg(F.count("*").alias("_all"),
-                                          )
-    failures = msgs.where(F.col("reason").isNotNull()).groupBy("topic", "reason").agg(
-        F.count("*").alias("failures"))
-    return failures.join(per_topic, "topic").select(
-        "topic", "reason", "failures", (F.col("failures") / F.col("_all")).alias("share"))
+    from pyspark.sql import Window
+
+    msgs = json_messages(spark, root, None, now_ms, ["reason"])
+    # One scan: count per (topic, reason), then the topic total over that small result.
+    counts = msgs.groupBy("topic", "reason").agg(F.count("*").alias("failures"))
+    total = F.sum("failures").over(Window.partitionBy("topic"))
+    return (counts.withColumn("share", F.col("failures") / total).where(F.col("reason").isNotNull())
+            .select("topic", "reason", "failures", "share"))
 
 
 def drop_stale_events(spark: SparkSession, root: str, max_days: int = 3,
@@ -143,7 +155,7 @@ def drop_stale_events(spark: SparkSession, root: str, max_days: int = 3,
 
 def pull_horizon(spark: SparkSession, root: str, horizon_ms: int = MS_PER_HOUR) -> DataFrame:
     """Per page-view partition: where a run with a one-hour horizon stops, rows read and deferred."""
-    msgs = read_messages(spark, root, [], [PAGE_VIEWS])
+    msgs = distinct_messages(read_log(spark, root, [], [PAGE_VIEWS]))
     events = page_view_events(spark, root)
     cut = filters.horizon_cut(events, horizon_ms)
     joined = msgs.join(cut, PARTITION_KEY, "inner")
@@ -169,7 +181,7 @@ def partition_path(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> Data
 def ingest_json_topics(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                        now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Every landed message of the JSON topics with its event time and hourly folder."""
-    rows = landed(spark, root, None, now_ms)
+    rows = landed(spark, root, None, now_ms, ["event_ms", "text"])
     return rows.select("topic", "partition_id", "log_offset", "event_ms",
                        hourly_dir(lake_table_name(F.col("topic")), F.col("event_ms"), tz).alias("dir"),
                        F.col("text").alias("record"))
@@ -177,6 +189,6 @@ def ingest_json_topics(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
 
 def verify_checksum(spark: SparkSession, root: str) -> DataFrame:
     """Whether each message's stored CRC-32 matches its key and payload."""
-    msgs = read_messages(spark, root, ["key", "value", "checksum"])
-    return msgs.select("topic", "partition_id", "log_offset",
-                       checksum_ok(F.col("key"), F.col("value"), F.col("checksum")).alias("checksum_ok"))
+    rows = read_log(spark, root, ["key", "value", "checksum"])
+    return distinct_messages(rows.select("topic", "partition_id", "log_offset",
+                                         checksum_ok(F.col("key"), F.col("value"), F.col("checksum")).alias("checksum_ok")))

@@ -30,19 +30,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per (topic, partition_id, log_offset).
 
-    The export can repeat a row; the copies are identical, so any survivor is
-    right.  Project the needed columns first so the deduplicating shuffle moves
-    only those.
+    The export can repeat a row, and a repeat is an exact copy, so a plain
+    ``distinct`` over the projected columns is the same as deduplicating on the
+    message key.  It plans as a hash aggregate with every column as a grouping
+    key (partial aggregation map-side), where ``dropDuplicates(key)`` would keep
+    ``first()`` of the payload in a sort-based aggregate.  Project, or better
+    decode, first so the shuffle moves only what the query needs.
     """
-    return log.dropDuplicates(MESSAGE_KEY)
+    return log.distinct()
 
 
-def read_messages(spark: SparkSession, root: str, columns: list[str] | None = None,
-                  topics: list[str] | None = None) -> DataFrame:
-    """Distinct messages of the log, optionally only some columns and topics.
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than the cluster has cores.
 
-    The topic filter and the column list reach the Parquet scan (pushed filter and
-    pruned read schema) before the deduplicating shuffle.
+    A log exported as a few large row groups scans in a few tasks, which would
+    leave per-row decoding on a few cores.  Partitioning on the message key
+    spreads it, and a later deduplication on a superset of the key reuses the
+    partitioning instead of shuffling again.  Inputs with enough splits are left
+    alone, so large logs are never shuffled raw.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
+def read_log(spark: SparkSession, root: str, columns: list[str] | None = None,
+             topics: list[str] | None = None, spread: bool = True) -> DataFrame:
+    """Log rows as exported (repeats included), optionally only some columns and topics.
+
+    Per-row decoding can run on these rows before ``distinct_messages``: repeats
+    are exact copies, so they decode to equal results.
     """
     log = read_table(spark, root, "log_messages")
     if topics is not None:
@@ -50,7 +69,17 @@ def read_messages(spark: SparkSession, root: str, columns: list[str] | None = No
     if columns is not None:
         wanted = MESSAGE_KEY + [c for c in columns if c not in MESSAGE_KEY]
         log = log.select(*wanted)
-    return distinct_messages(log)
+    return spread_small_input(log, MESSAGE_KEY) if spread else log
+
+
+def read_messages(spark: SparkSession, root: str, columns: list[str] | None = None,
+                  topics: list[str] | None = None) -> DataFrame:
+    """Distinct messages of the log, optionally only some columns and topics.
+
+    The topic filter and the column list reach the Parquet scan (pushed filter and
+    pruned read schema) before the deduplicating shuffle.
+    """
+    return distinct_messages(read_log(spark, root, columns, topics))
 
 
 def collect_control(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list:
