@@ -192,3 +192,21 @@ def verify_checksum(spark: SparkSession, root: str) -> DataFrame:
     rows = read_log(spark, root, ["key", "value", "checksum"])
     return distinct_messages(rows.select("topic", "partition_id", "log_offset",
                                          checksum_ok(F.col("key"), F.col("value"), F.col("checksum")).alias("checksum_ok")))
+
+
+def horizon_catch_up(spark: SparkSession, root: str, horizon_ms: int = MS_PER_HOUR,
+                     chunk_offsets: int = 4_000_000) -> DataFrame:
+    """Runs each page-view partition needs under a one-hour horizon until every message is read.
+
+    A run with no cut reads to the end and is the last, as is a run that starts
+    where no event remains; ``last_cut_offset`` is the final cut (null if none).
+    """
+    from loglake.operators.horizon import horizon_runs
+
+    msgs = distinct_messages(read_log(spark, root, [], [PAGE_VIEWS]))
+    last = msgs.groupBy(*PARTITION_KEY).agg(F.max("log_offset").alias("_last_offset"))
+    state = horizon_runs(page_view_events(spark, root), last.select(*PARTITION_KEY), horizon_ms, chunk_offsets)
+    tail = F.col("in_run") | F.col("last_cut_offset").isNull() | (F.col("_last_offset") > F.col("last_cut_offset"))
+    return state.join(last, PARTITION_KEY).select(
+        "topic", "partition_id", (F.col("cuts") + F.when(tail, 1).otherwise(0)).cast("long").alias("runs"),
+        "last_cut_offset")

@@ -142,3 +142,28 @@ def test_pull_horizon(spark, root):
     got = {r.partition_id: (r.t0_offset, r.cut_offset, r.rows_read, r.rows_deferred)
            for r in json_topics.pull_horizon(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [4_000_000, 50])
+def test_horizon_catch_up(spark, root, chunk):
+    events = _events(root)
+    msgs = messages(root, {"page_views"})
+    want = {}
+    for p in sorted({q for (_, q, _) in msgs}):
+        offs = sorted(o for (_, q, o) in msgs if q == p)
+        evs = sorted((o, ms) for (q, o), ms in events.items() if q == p)
+        runs, last_cut, s = 0, None, offs[0]
+        while any(o >= s for o in offs):
+            runs += 1
+            rest = [(o, ms) for o, ms in evs if o >= s]
+            if not rest:
+                break
+            t0 = rest[0][1]
+            cut = next((o for o, ms in rest[1:] if ms > t0 + 3_600_000), None)
+            if cut is None:
+                break
+            last_cut, s = cut, cut + 1
+        want[p] = (runs, last_cut)
+    got = {r.partition_id: (r.runs, r.last_cut_offset)
+           for r in json_topics.horizon_catch_up(spark, root, chunk_offsets=chunk).collect()}
+    assert got == want
