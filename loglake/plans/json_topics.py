@@ -11,8 +11,8 @@ from loglake.functions.textfn import utf8_text
 from loglake.functions.timefn import local_floor_ms, local_path
 from loglake.operators import decode, filters
 from loglake.settings import DEFAULT_TZ, MS_PER_HOUR, SNAPSHOT_NOW_MS
-from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, read_log, topic_settings,
-                                    topics_with_decoder)
+from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, per_partition_broadcast,
+                                    read_log, topic_settings, topics_with_decoder)
 
 PAGE_VIEWS = "page_views"
 
@@ -157,7 +157,7 @@ def pull_horizon(spark: SparkSession, root: str, horizon_ms: int = MS_PER_HOUR)
     """Per page-view partition: where a run with a one-hour horizon stops, rows read and deferred."""
     msgs = distinct_messages(read_log(spark, root, [], [PAGE_VIEWS]))
     events = page_view_events(spark, root)
-    cut = filters.horizon_cut(events, horizon_ms)
+    cut = per_partition_broadcast(filters.horizon_cut(events, horizon_ms), "horizon cuts")
     joined = msgs.join(cut, PARTITION_KEY, "inner")
     read = F.col("cut_offset").isNull() | (F.col("log_offset") <= F.col("cut_offset"))
     return joined.groupBy(*PARTITION_KEY, "t0_offset", "cut_offset").agg(

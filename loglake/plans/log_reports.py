@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loglake.operators import filters, offsets
 from loglake.sources.registry import schema_versions_frame
-from loglake.sources.tables import (PARTITION_KEY, read_messages, read_table, topic_patterns,
-                                    topic_settings)
+from loglake.sources.tables import (PARTITION_KEY, per_partition_broadcast, read_messages, read_table,
+                                    topic_patterns, topic_settings)
 
 
 def _bounds(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
@@ -70,7 +70,8 @@ def skip_to_latest(spark: SparkSession, root: str) -> DataFrame:
     bounds = offsets.partition_bounds(msgs).join(_stored(spark, root), PARTITION_KEY, "left")
     bounds = bounds.withColumn("previous_start", offsets.in_bounds_start(
         F.col("stored_offset"), F.col("earliest_offset"), F.col("latest_offset")))
-    skipped = (msgs.join(bounds.select(*PARTITION_KEY, "previous_start"), PARTITION_KEY)
+    starts = per_partition_broadcast(bounds.select(*PARTITION_KEY, "previous_start"), "previous starts")
+    skipped = (msgs.join(starts, PARTITION_KEY)
                .where(F.col("log_offset") >= F.col("previous_start"))
                .groupBy(*PARTITION_KEY).agg(F.count("*").alias("skipped_messages")))
     return bounds.join(skipped, PARTITION_KEY, "left").select(
@@ -87,7 +88,7 @@ def _capped_ranges(spark: SparkSession, root: str):
         cap = F.when(F.col("topic") == t, F.lit(c)) if cap is None else cap.when(F.col("topic") == t, F.lit(c))
     bounds = offsets.partition_bounds(msgs).withColumn("row_cap", cap.cast("long"))
     ranges = offsets.plan_ranges(bounds, _stored(spark, root), row_cap=F.col("row_cap"))
-    return msgs, ranges
+    return msgs, per_partition_broadcast(ranges, "capped read ranges")
 
 
 def cap_rows_per_partition(spark: SparkSession, root: str) -> DataFrame:

@@ -90,6 +90,22 @@ def collect_control(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) ->
     return rows
 
 
+# Upper bound on rows of a per-partition table (one row per topic partition) broadcast to the log.
+MAX_PARTITION_ROWS = 1_000_000
+
+
+def per_partition_broadcast(df: DataFrame, what: str, limit: int = MAX_PARTITION_ROWS) -> DataFrame:
+    """A per-partition table (offset bounds, stored offsets, read ranges) as a broadcast side.
+
+    Such tables have one row per topic partition, so they are control data: the
+    rows are collected after a size check and broadcast, and the log joins them
+    without being shuffled (a hot partition never lands in one reducer).
+    """
+    rows = collect_control(df, what, limit)
+    spark = df.sparkSession
+    return F.broadcast(spark.createDataFrame(rows, df.schema))
+
+
 @dataclass(frozen=True)
 class TopicSetting:
     topic: str
