@@ -106,3 +106,22 @@ def decode_ad_log(df: DataFrame) -> DataFrame:
         F.size(fields).cast("int").alias("field_count"),
         *[field(fields, i).alias(name) for i, name in enumerate(AD_LOG_FIELDS)],
     )
+
+
+# Failure reasons of JSON topics, in the order they are checked.
+JSON_REASONS = ["checksum", "null_value", "not_object", "time_error"]
+
+
+def reason_code(reason: Column, reasons: list[str] = JSON_REASONS) -> Column:
+    """0 for a landed message, else 1 + the reason's position (a fixed-width aggregation value)."""
+    code = F.when(reason.isNull(), F.lit(0))
+    for i, r in enumerate(reasons):
+        code = code.when(reason == r, F.lit(i + 1))
+    return code
+
+
+def reason_of(code: Column, reasons: list[str] = JSON_REASONS) -> Column:
+    out = F.lit(None).cast("string")
+    for i, r in enumerate(reasons):
+        out = F.when(code == i + 1, F.lit(r)).otherwise(out)
+    return out

@@ -11,8 +11,8 @@ from loglake.functions.textfn import utf8_text
 from loglake.functions.timefn import local_floor_ms, local_path
 from loglake.operators import decode, filters
 from loglake.settings import DEFAULT_TZ, MS_PER_HOUR, SNAPSHOT_NOW_MS
-from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, per_partition_broadcast,
-                                    read_log, topic_settings, topics_with_decoder)
+from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, distinct_with_values,
+                                    per_partition_broadcast, read_log, topic_settings, topics_with_decoder)
 
 PAGE_VIEWS = "page_views"
 
@@ -35,19 +35,25 @@ def json_messages(spark: SparkSession, root: str, topics: list[str] | None = Non
 
     Rows are decoded as exported and deduplicated afterwards on the message key
     and the requested ``columns`` only (default: reason, event_ms, text), so the
-    deduplicating shuffle never carries more than the query needs.
+    deduplicating shuffle never carries more than the query needs.  The reason
+    travels as an integer code through the aggregate and the landed/failed filter
+    is applied after it, so each row is decoded exactly once.
     ``landed_only`` keeps only landed (True) or only failed (False) messages.
     """
     settings = topic_settings(spark, root)
     json_topics = topics if topics is not None else topics_with_decoder(settings, "json")
     rows = read_log(spark, root, ["key", "value", "checksum"], json_topics)
     dec = decode.json_failure_reason(rows, {t: settings[t] for t in json_topics if t in settings}, now_ms)
+    cols = columns if columns is not None else ["reason", "event_ms", "text"]
+    payload = [c for c in cols if c not in ("reason", "event_ms")]
+    coded = dec.select(*MESSAGE_KEY, *payload, decode.reason_code(F.col("reason")).alias("_code"), "event_ms")
+    merged = distinct_with_values(coded, payload, ["_code", "event_ms"])
     if landed_only is True:
-        dec = dec.where(F.col("reason").isNull())
+        merged = merged.where(F.col("_code") == 0)
     elif landed_only is False:
-        dec = dec.where(F.col("reason").isNotNull())
-    cols = columns if columns is not None else ["reason", "event_ms", "text"]
-    return distinct_messages(dec.select(*MESSAGE_KEY, *cols))
+        merged = merged.where(F.col("_code") > 0)
+    out = merged.withColumn("reason", decode.reason_of(F.col("_code")))
+    return out.select(*MESSAGE_KEY, *cols)
 
 
 def landed(spark: SparkSession, root: str, topics: list[str] | None = None,
@@ -70,7 +76,7 @@ def page_view_events(spark: SparkSession, root: str, topics=(PAGE_VIEWS,), scale
         branch = positive_integer_time(text, "timestamp", scales.get(t, 1))
         ms = F.when(F.col("topic") == t, branch) if ms is None else ms.when(F.col("topic") == t, branch)
     events = rows.select(*MESSAGE_KEY, F.when(is_json_object(text), ms).alias("event_ms"))
-    return distinct_messages(events.where(F.col("event_ms").isNotNull()))
+    return distinct_with_values(events, [], ["event_ms"]).where(F.col("event_ms").isNotNull())
 
 
 # ---------------------------------------------------------------- jobs
@@ -112,9 +118,12 @@ def json_event_time(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_M
     settings = topic_settings(spark, root)
     topics = topics_with_decoder(settings, "json")
     rows = decode.with_text(read_log(spark, root, ["value"], topics))
-    objects = rows.where(is_json_object(F.col("text")))
-    timed = decode.with_json_time(objects, {t: settings[t] for t in topics}, now_ms)
-    return distinct_messages(timed.select("topic", "partition_id", "log_offset", "event_ms", "used_now", "time_error"))
+    timed = decode.with_json_time(rows, {t: settings[t] for t in topics}, now_ms).withColumn(
+        "_object", is_json_object(F.col("text")))
+    merged = distinct_with_values(timed.select(*MESSAGE_KEY, "_object", "event_ms", "used_now", "time_error"), [],
+                                  ["_object", "event_ms", "used_now", "time_error"])
+    return merged.where(F.col("_object")).select("topic", "partition_id", "log_offset", "event_ms", "used_now",
+                                                 "time_error")
 
 
 def dead_letter(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:

@@ -40,6 +40,18 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def distinct_with_values(df: DataFrame, keep: list[str], values: list[str]) -> DataFrame:
+    """One row per message: ``keep`` columns are grouping keys, ``values`` (fixed-width
+    columns such as codes, times and flags) are taken with ``max``.
+
+    Repeats are exact copies, so ``max`` returns their common value.  Filtering on a
+    value after this aggregate cannot be pushed below it, so a per-row decode feeding
+    the values runs once per row instead of once in a filter and again in a projection.
+    """
+    groups = MESSAGE_KEY + [c for c in keep if c not in MESSAGE_KEY]
+    return df.groupBy(*groups).agg(*[F.max(v).alias(v) for v in values])
+
+
 def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than the cluster has cores.
 
