@@ -133,10 +133,19 @@ def write_folders(df: DataFrame, root: str, kind: str, folder_col: str = "dir",
     base = claim_new_root(root)
     writer_cls = _KINDS[kind]
     cols = df.columns
-    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_folder))
-            if files_per_folder > 1 else F.lit(0))
-    parts = (df.withColumn("_salt", salt).repartition(F.col(folder_col), F.col("_salt"))
-             .sortWithinPartitions(folder_col).drop("_salt"))
+    # Files per folder follow the folder's size, so a hot folder is written by
+    # several tasks instead of one.  The per-folder counts are one row per folder.
+    from loglake.sources.tables import collect_control
+
+    counts = df.groupBy(folder_col).agg(F.count("*").alias("_rows"))
+    sizes = collect_control(counts, "output folders", 10_000_000)
+    files = spark.createDataFrame(
+        [(r[folder_col], max(files_per_folder, -(-r["_rows"] // max_rows_per_file))) for r in sizes],
+        T.StructType([T.StructField(folder_col, T.StringType()), T.StructField("_files", T.LongType())]))
+    salted = df.join(F.broadcast(files), folder_col).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_files")))
+    parts = (salted.repartition(F.col(folder_col), F.col("_salt"))
+             .sortWithinPartitions(folder_col).drop("_salt", "_files").select(*cols))
     root_uri = root
 
     def run(batches):

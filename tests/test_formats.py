@@ -84,3 +84,14 @@ def test_delete_only_owned(spark, tmp_root):
     done = {r.path: r.deleted for r in files.delete_owned(spark, paths, dry_run=False).collect()}
     assert done == {target: True, foreign: False}
     assert not os.path.exists(os.path.join(root, "x/1")) and os.path.exists(foreign)
+
+
+def test_hot_folder_is_split(spark, tmp_root):
+    rows = [("hot/1", f"line {i}") for i in range(5000)] + [("cold/1", "only")]
+    df = spark.createDataFrame(rows, "dir string, line string")
+    root = os.path.join(tmp_root, "hot")
+    manifest = files.write_folders(df, root, "text", max_rows_per_file=1000)
+    per_dir = {r.dir: r.n for r in manifest.groupBy("dir").count().withColumnRenamed("count", "n").collect()}
+    assert per_dir["hot/1"] >= 5 and per_dir["cold/1"] == 1
+    back = files.read_text_folders(spark, root)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
