@@ -21,6 +21,7 @@ from loglake.session import ship_package
 from loglake.sources.registry import SchemaRegistry
 
 STATUS_OK = "ok"
+_EMPTY_RECORD = '{"type": "record", "name": "NoSchema", "fields": []}'
 
 
 def arrow_type(dt: T.DataType) -> pa.DataType:
@@ -58,9 +59,8 @@ def decode_framed(df: DataFrame, registry: SchemaRegistry, reader_topic: str,
     """
     ship_package(df.sparkSession)
     latest = registry.latest_for(reader_topic)
-    if latest is None:
-        raise ValueError(f"topic {reader_topic} has no registered schema")
-    reader_json = latest[1]
+    # A topic without a schema of its own still gets its frames checked; nothing decodes.
+    reader_json = latest[1] if latest is not None else _EMPTY_RECORD
     rtype = reader_struct(reader_json)
     schemas = {k: v for k, v in registry.by_id.items()}
     out_schema = T.StructType(df.schema.fields + [
@@ -87,7 +87,7 @@ def decode_framed(df: DataFrame, registry: SchemaRegistry, reader_topic: str,
                     status = "null_value"
                 elif len(v) < 5 or v[0] != 0:
                     status = "bad_magic"
-                elif (topic, sid) not in schemas:
+                elif (topic, sid) not in schemas or latest is None:
                     status = "unknown_schema"
                 else:
                     key = (topic, sid)

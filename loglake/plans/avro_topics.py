@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.checksum import checksum_ok
-from loglake.functions.framing import frame_magic_ok
 from loglake.operators import audit
 from loglake.operators import avro as avro_ops
 from loglake.settings import SNAPSHOT_NOW_MS, UNKNOWN_SERVER, UNKNOWN_SERVICE
@@ -59,15 +58,8 @@ def decode_avro_framed(spark: SparkSession, root: str) -> DataFrame:
     """Status of every framed-Avro message (magic byte, schema id, body) and its member and action."""
     settings = topic_settings(spark, root)
     registry = load_registry(spark, root)
-    frames = []
-    for topic in topics_with_decoder(settings, "avro"):
-        msgs = read_messages(spark, root, ["value"], [topic])
-        reader_topic = topic if registry.latest_for(topic) is not None else None
-        if reader_topic is None:
-            # No schema of its own: frames are still checked, nothing decodes.
-            frames.append(avro_ops.decode_framed(msgs, _with_empty_reader(registry, topic), topic))
-        else:
-            frames.append(avro_ops.decode_framed(msgs, registry, topic))
+    frames = [avro_ops.decode_framed(read_messages(spark, root, ["value"], [topic]), registry, topic)
+              for topic in topics_with_decoder(settings, "avro")]
     out = []
     for df in frames:
         rtype = df.schema["record"].dataType
@@ -78,15 +70,6 @@ def decode_avro_framed(spark: SparkSession, root: str) -> DataFrame:
     return avro_ops.union_all(out)
 
 
-def _with_empty_reader(registry, topic: str):
-    """A registry view giving ``topic`` a placeholder reader; its messages cannot resolve to it."""
-    from loglake.sources.registry import SchemaRegistry
-
-    latest = dict(registry.latest)
-    latest[topic] = (-1, '{"type": "record", "name": "Unregistered", "fields": []}')
-    return SchemaRegistry(registry.by_id, registry.versions, latest)
-
-
 def evolve_to_latest_schema(spark: SparkSession, root: str) -> DataFrame:
     """Member updates of every writer version read as the topic's latest schema."""
     decoded = decoded_topic(spark, root, MEMBER_UPDATES).where(F.col("avro_status") == avro_ops.STATUS_OK)
@@ -186,7 +169,3 @@ def audit_reconciliation(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_
     return both.select("window_start_ms", a.alias("audit_count"), o.alias("observed_count"),
                        (a - o).alias("difference"))
 
-
-def frame_ok_messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    msgs = read_messages(spark, root, ["value"], [topic])
-    return msgs.where(frame_magic_ok(F.col("value")))
