@@ -169,3 +169,30 @@ def audit_reconciliation(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_
     return both.select("window_start_ms", a.alias("audit_count"), o.alias("observed_count"),
                        (a - o).alias("difference"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_FRAMES = """
+m AS (SELECT DISTINCT topic, partition_id, log_offset, value FROM log_messages
+      WHERE topic IN (SELECT topic FROM topic_settings WHERE decoder = 'avro')),
+f AS (SELECT *, CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) AS u FROM m WHERE octet_length(value) >= 5),
+g AS (SELECT *, CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS schema_id FROM f)"""
+
+SCHEMA_VERSION_LOOKUP_SQL = f"""
+WITH {_FRAMES},
+lt AS (SELECT topic, arg_max(schema_id, version) AS latest_schema_id FROM schema_versions GROUP BY topic)
+SELECT g.topic, g.partition_id, g.log_offset, g.schema_id, sv.version IS NOT NULL AS known,
+       sv.version AS writer_version, lt.latest_schema_id
+FROM g LEFT JOIN schema_versions sv ON sv.topic = g.topic AND sv.schema_id = g.schema_id
+LEFT JOIN lt ON lt.topic = g.topic
+"""
+
+SCHEMA_VERSION_MIX_SQL = f"""
+WITH {_FRAMES}
+SELECT g.topic, g.schema_id, count(*) AS messages, any_value(sv.version) AS version,
+       any_value(sv.version) IS NOT NULL AS known
+FROM g LEFT JOIN schema_versions sv ON sv.topic = g.topic AND sv.schema_id = g.schema_id
+WHERE substr(hex(g.value), 1, 2) = '00'
+GROUP BY g.topic, g.schema_id
+"""

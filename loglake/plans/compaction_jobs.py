@@ -218,3 +218,39 @@ SELECT table_name, day, partition_id, log_offset, event_ms, member_id, header.gu
        detail
 FROM h
 """
+
+RECOMPACT_LATE_DATA_SQL = r"""
+WITH files AS (
+  SELECT path, mtime_ms, regexp_extract(path, '^/lake/([^/]+)/(hourly|daily)/', 1) AS table_name,
+         regexp_extract(path, '^/lake/([^/]+)/(hourly|daily)/', 2) AS tier,
+         make_date(CAST(regexp_extract(path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 1) AS INT),
+                   CAST(regexp_extract(path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 2) AS INT),
+                   CAST(regexp_extract(path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 3) AS INT)) AS day
+  FROM lake_files
+  WHERE path LIKE '/lake/%' AND NOT regexp_matches(substr(path, 6), '/[._]')
+    AND regexp_matches(path, '^/lake/[^/]+/(hourly/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}|daily/[0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+$')),
+nd AS (SELECT table_name, day, max(mtime_ms) AS daily_ms FROM files WHERE tier = 'daily' GROUP BY ALL),
+late AS (SELECT DISTINCT f.table_name, f.day, nd.daily_ms FROM files f JOIN nd USING (table_name, day)
+         WHERE f.tier = 'hourly' AND f.mtime_ms > nd.daily_ms),
+withday AS (
+  SELECT 'daily' AS src, r.*, make_date(
+      CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 1) AS INT),
+      CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 2) AS INT),
+      CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 3) AS INT)) AS day
+  FROM daily_rows r
+  UNION ALL
+  SELECT 'hourly', r.*, make_date(
+      CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 1) AS INT),
+      CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 2) AS INT),
+      CAST(regexp_extract(file_path, '/(?:hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})', 3) AS INT))
+  FROM hourly_rows r),
+inlate AS (SELECT w.*, l.daily_ms, fm.mtime_ms AS file_ms FROM withday w JOIN late l USING (table_name, day)
+           LEFT JOIN (SELECT path, mtime_ms FROM lake_files) fm ON fm.path = w.file_path),
+keyed AS (SELECT *, row_number() OVER (PARTITION BY table_name, partition_id, log_offset ORDER BY file_path DESC) AS rn
+          FROM inlate WHERE partition_id IS NOT NULL AND log_offset IS NOT NULL)
+SELECT table_name, day, partition_id, log_offset, event_ms, member_id, header.guid AS header_guid, action, channel, detail
+FROM keyed WHERE rn = 1
+UNION ALL
+SELECT table_name, day, partition_id, log_offset, event_ms, member_id, header.guid, action, channel, detail
+FROM inlate WHERE (partition_id IS NULL OR log_offset IS NULL) AND (src = 'daily' OR file_ms > daily_ms)
+"""
