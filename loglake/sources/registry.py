@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.sources.tables import collect_control, read_table
+from loglake.sources.tables import control_table, read_table
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def schema_versions_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def load_registry(spark: SparkSession, root: str) -> SchemaRegistry:
     """Collect the registry; it is small control data (one row per registered schema)."""
-    return registry_from_rows(collect_control(schema_versions_frame(spark, root), "schema_versions"))
+    return registry_from_rows(control_table(spark, root, "schema_versions"))
 
 
 def latest_schemas(versions: DataFrame) -> DataFrame:

@@ -94,6 +94,27 @@ def read_messages(spark: SparkSession, root: str, columns: list[str] | None = No
     return distinct_messages(read_log(spark, root, columns, topics))
 
 
+_CONTROL_CACHE: dict = {}
+
+
+def control_table(spark: SparkSession, root: str, name: str, what: str | None = None,
+                  limit: int = MAX_CONTROL_ROWS) -> list:
+    """Rows of a small settings table, collected once per application and file version.
+
+    The cache key includes the file's size and modification time, so a changed
+    table is read again.
+    """
+    from loglake.sinks.files import _fs
+
+    path = table_path(root, name)
+    fs, local = _fs(path)
+    info = fs.get_file_info(local)
+    key = (spark.sparkContext.applicationId, path, info.size, info.mtime_ns)
+    if key not in _CONTROL_CACHE:
+        _CONTROL_CACHE[key] = collect_control(read_table(spark, root, name), what or name, limit)
+    return _CONTROL_CACHE[key]
+
+
 def collect_control(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list:
     """Collect a small control table to the driver, refusing one that has grown too large."""
     rows = df.limit(limit + 1).collect()
@@ -136,7 +157,7 @@ class TopicSetting:
 
 
 def topic_settings(spark: SparkSession, root: str) -> dict[str, TopicSetting]:
-    rows = collect_control(read_table(spark, root, "topic_settings"), "topic_settings")
+    rows = control_table(spark, root, "topic_settings")
     return {
         r["topic"]: TopicSetting(
             r["topic"], r["decoder"], r["timestamp_field"], r["timestamp_format"],
@@ -152,7 +173,7 @@ def topics_with_decoder(settings: dict[str, TopicSetting], decoder: str) -> list
 
 def topic_patterns(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
     """(whitelist, blacklist) regular expressions."""
-    rows = collect_control(read_table(spark, root, "topic_patterns"), "topic_patterns")
+    rows = control_table(spark, root, "topic_patterns")
     allow = [r["pattern"] for r in rows if r["list_name"] == "whitelist"]
     deny = [r["pattern"] for r in rows if r["list_name"] == "blacklist"]
     return allow, deny
@@ -167,7 +188,7 @@ class TablePolicy:
 
 
 def table_policies(spark: SparkSession, root: str) -> dict[str, TablePolicy]:
-    rows = collect_control(read_table(spark, root, "table_policies"), "table_policies")
+    rows = control_table(spark, root, "table_policies")
     return {
         r["table_name"]: TablePolicy(
             r["table_name"], r["retention_days"],
