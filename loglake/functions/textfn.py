@@ -11,10 +11,6 @@ INTEGER_18 = r"^-?[0-9]{1,18}$"
 INTEGER_ANY = r"^-?[0-9]+$"
 
 
-def is_integer_text(col: Column, pattern: str = INTEGER_18) -> Column:
-    """True when the text is an integer per ``pattern`` (false for null)."""
-    return F.coalesce(col.rlike(pattern), F.lit(False))
-
 
 def integer_or_null(col: Column, pattern: str = INTEGER_18) -> Column:
     """The integer value of a text field, or null when it is not an integer."""
@@ -39,8 +35,3 @@ def split_tabs(text: Column) -> Column:
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (from 0) of a split line; null past the end."""
     return F.get(fields, index)
-
-
-def truncated_mod(x: Column, n: int) -> Column:
-    """Remainder with the sign of the dividend (Java's ``%``)."""
-    return x % F.lit(n)

@@ -27,14 +27,6 @@ def decode_json(df: DataFrame) -> DataFrame:
     return df.withColumn("ok", ok).withColumn("record", F.when(ok, text))
 
 
-def _per_topic(settings: dict[str, TopicSetting], build) -> Column:
-    """One expression per topic, chosen by the row's topic (the settings are control data)."""
-    expr = None
-    for topic, s in sorted(settings.items()):
-        branch = build(s)
-        expr = F.when(F.col("topic") == topic, branch) if expr is None else expr.when(F.col("topic") == topic, branch)
-    return expr if expr is not None else F.lit(None)
-
 
 def with_json_time(df: DataFrame, settings: dict[str, TopicSetting], now_ms: int = SNAPSHOT_NOW_MS,
                    text: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.timefn import local_hour_start_ms
+from loglake.operators.filters import hidden_path
 
 _DATA_PATH = r"^(.*?)/([^/]+)/(hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})(?:/([0-9]{2}))?/([^/]+)$"
 
@@ -26,7 +27,7 @@ def data_files(listing: DataFrame, tz: str, root: str = "/lake") -> DataFrame:
     prefix = root.rstrip("/")
     p = F.col("path")
     below = F.substring(p, len(prefix) + 1, 1 << 30)
-    parsed = listing.where(p.startswith(prefix + "/") & ~below.rlike(r"/[._]"))
+    parsed = listing.where(p.startswith(prefix + "/") & ~hidden_path(below))
 
     def ex(i: int):
         return F.regexp_extract(below, _DATA_PATH, i)

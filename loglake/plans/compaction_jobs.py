@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.operators import compaction
+from loglake.operators.filters import hidden_path
 from loglake.operators.lake import day_of_path
 from loglake.plans.lake_reports import lake_data_files, stale_partitions
 from loglake.session import new_work_dir
@@ -30,7 +31,7 @@ def small_file_scan(spark: SparkSession, root: str, table: str = "member_updates
     prefix = f"/lake/{table}/hourly/"
     rows = read_table(spark, root, "hourly_rows")
     rows = rows.where(F.col("file_path").startswith(prefix)
-                      & ~F.substring(F.col("file_path"), len(prefix), 1 << 30).rlike(r"/[._]"))
+                      & ~hidden_path(F.substring(F.col("file_path"), len(prefix), 1 << 30)))
     return rows.select("file_path", "partition_id", "log_offset", "event_ms", "member_id", "action", "channel",
                        "detail", F.col("header").getField("guid").alias("header_guid"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglake.sources.tables import control_table, read_table
 
@@ -66,9 +65,3 @@ def schema_versions_frame(spark: SparkSession, root: str) -> DataFrame:
 def load_registry(spark: SparkSession, root: str) -> SchemaRegistry:
     """Collect the registry; it is small control data (one row per registered schema)."""
     return registry_from_rows(control_table(spark, root, "schema_versions"))
-
-
-def latest_schemas(versions: DataFrame) -> DataFrame:
-    """One row per topic with its highest-version schema id."""
-    return versions.groupBy("topic").agg(
-        F.max_by("schema_id", "version").alias("latest_schema_id"))

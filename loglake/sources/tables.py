@@ -196,7 +196,3 @@ def table_policies(spark: SparkSession, root: str) -> dict[str, TablePolicy]:
         )
         for r in rows
     }
-
-
-def policies_frame(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "table_policies")
