@@ -167,3 +167,48 @@ def test_horizon_catch_up(spark, root, chunk):
     got = {r.partition_id: (r.runs, r.last_cut_offset)
            for r in json_topics.horizon_catch_up(spark, root, chunk_offsets=chunk).collect()}
     assert got == want
+
+
+def test_approx_distinct_members_within_five_percent(spark, root):
+    exact = {}
+    for (t, p, o), r in messages(root).items():
+        exact.setdefault((t, p), set())
+        if r["key"] is not None:
+            exact[(t, p)].add(r["key"])
+    got = {(r.topic, r.partition_id): r.distinct_keys_estimate
+           for r in json_topics_log_reports().approx_distinct_members(spark, root).collect()}
+    assert set(got) == set(exact)
+    for k, keys in exact.items():
+        n = len(keys)
+        assert (got[k] == 0) if n == 0 else abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def json_topics_log_reports():
+    from loglake.plans import log_reports
+
+    return log_reports
+
+
+def test_approx_delay_quantiles_within_five_percent(spark, root):
+    import math
+    import re
+
+    rx = re.compile(r"^/lake/([^/]+)/hourly/(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]+$")
+    delays = {}
+    for r in pq.read_table(os.path.join(root, "lake_files.parquet")).to_pylist():
+        m = rx.match(r["path"])
+        if not m or re.search(r"/[._]", r["path"][len("/lake"):]):
+            continue
+        t, y, mo, d, h = m.groups()
+        start = int(dt.datetime(int(y), int(mo), int(d), int(h), tzinfo=LA).timestamp() * 1000)
+        delays.setdefault(t, []).append(r["mtime_ms"] - (start + 3_600_000))
+    from loglake.plans import lake_reports
+
+    got = {r.table_name: r for r in lake_reports.approx_delay_quantiles(spark, root).collect()}
+    assert set(got) == set(delays)
+    for t, ds in delays.items():
+        ds.sort()
+        assert got[t].files == len(ds)
+        for q, col in [(0.5, "p50_ms"), (0.9, "p90_ms"), (0.99, "p99_ms")]:
+            exact = ds[max(0, math.ceil(q * len(ds)) - 1)]
+            assert abs(getattr(got[t], col) - exact) <= 0.05 * abs(exact) + 1e-9, (t, q)
