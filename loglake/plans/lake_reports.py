@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loglake.functions.timefn import local_date_of, local_midnight_ms
 from loglake.operators.compaction import output_file_count
 from loglake.operators.lake import data_files, tier_days
+from loglake.sinks.files import delete_owned
 from loglake.settings import (COMPACTION_WINDOW_DAYS, DEFAULT_TZ, HOURLY_LOOKBACK_DAYS,
                               HOURLY_RETENTION_DAYS, MS_PER_DAY, MS_PER_HOUR, SMALL_FILE_BYTES,
                               SNAPSHOT_NOW_MS)
@@ -79,17 +80,22 @@ def expire_hourly(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms:
 
 def hourly_cleanup(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS,
                    retention_days: int = HOURLY_RETENTION_DAYS,
-                   lookback_days: int = HOURLY_LOOKBACK_DAYS) -> DataFrame:
+                   lookback_days: int = HOURLY_LOOKBACK_DAYS, dry_run: bool = True) -> DataFrame:
     """Per hourly file of a candidate day: 'deleted' when the day is deletable, else 'blocked'.
 
-    This is the dry-run plan; ``delete_owned`` applies it to files the library owns.
+    Blocked days are kept.  With ``dry_run`` false the 'deleted' files are removed
+    through ``delete_owned`` (files this library wrote in the same run only); the
+    returned rows are the same either way.
     """
     classes = expire_hourly(spark, root, tz, now_ms, retention_days, lookback_days).select(
         "table_name", "day", "status")
     files = lake_data_files(spark, root, tz).where(F.col("tier") == "hourly").select("table_name", "day", "path")
-    return files.join(classes, ["table_name", "day"]).select(
+    plan = files.join(classes, ["table_name", "day"]).select(
         "table_name", "day", "path",
         F.when(F.col("status") == "deletable", F.lit("deleted")).otherwise(F.lit("blocked")).alias("status"))
+    if not dry_run:
+        delete_owned(spark, plan.where(F.col("status") == "deleted").select("path"), dry_run=False).count()
+    return plan
 
 
 def expire_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
@@ -105,11 +111,20 @@ def expire_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: i
     return df.select("table_name", "day", "retention_days", expired.alias("expired"))
 
 
-def daily_cleanup(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
-    """Daily files of expired days (the deletion plan; emptied folders are pruned when applied)."""
+def daily_cleanup(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS,
+                  dry_run: bool = True) -> DataFrame:
+    """Daily files of expired days.
+
+    With ``dry_run`` false they are removed through ``delete_owned`` (files this
+    library wrote in the same run only), which also prunes the folders it empties;
+    the returned rows are the same either way.
+    """
     expired = expire_daily(spark, root, tz, now_ms).where(F.col("expired")).select("table_name", "day")
     files = lake_data_files(spark, root, tz).where(F.col("tier") == "daily").select("table_name", "day", "path")
-    return files.join(expired, ["table_name", "day"]).select("table_name", "day", "path")
+    plan = files.join(expired, ["table_name", "day"]).select("table_name", "day", "path")
+    if not dry_run:
+        delete_owned(spark, plan.select("path"), dry_run=False).count()
+    return plan
 
 
 def late_arrival_report(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -95,3 +95,11 @@ def test_hot_folder_is_split(spark, tmp_root):
     assert per_dir["hot/1"] >= 5 and per_dir["cold/1"] == 1
     back = files.read_text_folders(spark, root)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_cleanup_applies_only_to_owned_files(spark, sf01):
+    from loglake.plans import lake_reports
+
+    dry = lake_reports.daily_cleanup(spark, sf01).collect()
+    applied = lake_reports.daily_cleanup(spark, sf01, dry_run=False).collect()
+    assert sorted(dry) == sorted(applied) and dry
