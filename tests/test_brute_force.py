@@ -212,3 +212,124 @@ def test_approx_delay_quantiles_within_five_percent(spark, root):
         for q, col in [(0.5, "p50_ms"), (0.9, "p90_ms"), (0.99, "p99_ms")]:
             exact = ds[max(0, math.ceil(q * len(ds)) - 1)]
             assert abs(getattr(got[t], col) - exact) <= 0.05 * abs(exact) + 1e-9, (t, q)
+
+
+def _settings(root):
+    return {r["topic"]: r for r in pq.read_table(os.path.join(root, "topic_settings.parquet")).to_pylist()}
+
+
+def _time_of(obj, field, fmt):
+    """(event_ms, used_now, time_error) by the topic's field and format."""
+    field = field or "timestamp"
+    scale = {"unix": 1, "unix_milliseconds": 1, "unix_seconds": 1000}
+    if fmt in scale:
+        ms, err = unix_time(obj, field, scale[fmt])
+        return (None, False, True) if err else (ms, ms == NOW and (field not in obj or obj[field] in (0, "0")), False)
+    if field not in obj:
+        return NOW, True, False
+    v = obj[field]
+    if v is None:
+        return None, False, True
+    try:
+        text = v if isinstance(v, str) else None
+        when = dt.datetime.strptime(text.strip("[]"), "%d/%b/%Y:%H:%M:%S %z") if text and text[:1] == "[" \
+            and text[-1:] == "]" else None
+    except ValueError:
+        when = None
+    if when is None:
+        return NOW, True, False
+    return int(when.timestamp() * 1000), False, False
+
+
+def test_json_event_time(spark, root):
+    settings = _settings(root)
+    topics = {t for t, s in settings.items() if s["decoder"] == "json"}
+    want = {}
+    for (t, p, o), r in messages(root, topics).items():
+        obj = as_object(r["value"])
+        if obj is None:
+            continue
+        want[(t, p, o)] = _time_of(obj, settings[t]["timestamp_field"], settings[t]["timestamp_format"])
+    got = {(r.topic, r.partition_id, r.log_offset): (r.event_ms, r.used_now, r.time_error)
+           for r in json_topics.json_event_time(spark, root).collect()}
+    assert got == want
+
+
+def test_dead_letter_reasons(spark, root):
+    settings = _settings(root)
+    topics = {t for t, s in settings.items() if s["decoder"] == "json"}
+    want = {}
+    for (t, p, o), r in messages(root, topics).items():
+        obj = as_object(r["value"])
+        if not crc_ok(r):
+            reason = "checksum"
+        elif r["value"] is None:
+            reason = "null_value"
+        elif obj is None:
+            reason = "not_object"
+        elif _time_of(obj, settings[t]["timestamp_field"], settings[t]["timestamp_format"])[2]:
+            reason = "time_error"
+        else:
+            continue
+        want[(t, p, o)] = reason
+    got = {(r.topic, r.partition_id, r.log_offset): r.reason for r in json_topics.dead_letter(spark, root).collect()}
+    assert got == want
+
+
+def test_decode_avro_json(spark, root):
+    from loglake.plans import avro_topics
+
+    def valid(v):
+        obj = as_object(v)
+        if obj is None:
+            return None
+        ints = all(isinstance(obj.get(k), int) and not isinstance(obj.get(k), bool) for k in ("memberId", "changedAt"))
+        if not ints or not isinstance(obj.get("field"), str):
+            return None
+        out = {}
+        for k in ("newValue", "source"):
+            x = obj.get(k)
+            if x is None:
+                out[k] = None
+            elif isinstance(x, dict) and list(x) == ["string"] and isinstance(x["string"], str):
+                out[k] = x["string"]
+            else:
+                return None
+        return (obj["memberId"], obj["field"], out["newValue"], obj["changedAt"], out["source"])
+
+    want = {(p, o): valid(r["value"]) for (t, p, o), r in messages(root, {"profile_changes"}).items()}
+    got = {(r.partition_id, r.log_offset): ((r.member_id, r.field, r.new_value, r.changed_at, r.source) if r.ok else None)
+           for r in avro_topics.decode_avro_json(spark, root).collect()}
+    assert got == want
+
+
+def test_encoded_frames_decode_with_java(spark, root):
+    import json as _json
+
+    from loglake.plans import avro_topics
+
+    versions = pq.read_table(os.path.join(root, "schema_versions.parquet")).to_pylist()
+    latest = max((v for v in versions if v["topic"] == "member_updates"), key=lambda v: v["version"])
+    jvm = spark.sparkContext._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(latest["schema_json"])
+    reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
+    rows = [r for r in pq.read_table(os.path.join(root, "hourly_rows.parquet")).to_pylist()
+            if r["table_name"] == "member_updates"]
+    frames = avro_topics.encode_avro_framed(spark, root).collect()
+    assert len(frames) == len(rows)
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r["file_path"], r["partition_id"], r["log_offset"]), []).append(r)
+    for f in frames:
+        src = by_key[(f.file_path, f.partition_id, f.log_offset)]
+        h = [r["header"] for r in src]
+        encodable = [r for r in src if r["member_id"] is not None and r["channel"] is not None
+                     and (r["header"] is None or all(v is not None for v in r["header"].values()))]
+        if f.frame is None:
+            assert len(encodable) < len(src) or not encodable
+            continue
+        assert f.frame[:5] == b"\x00" + latest["schema_id"].to_bytes(4, "big")
+        dec = jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(f.frame[5:]), None)
+        rec = _json.loads(reader.read(None, dec).toString())
+        assert any(rec["memberId"] == r["member_id"] and rec["timestamp"] == r["event_ms"] and rec["action"] == r["action"]
+                   and rec["channel"] == r["channel"] and rec["detail"] == r["detail"] for r in encodable), (f, h)
