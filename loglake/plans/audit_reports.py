@@ -30,11 +30,24 @@ def audit_merge(spark: SparkSession, root: str) -> DataFrame:
                                          F.count_distinct("window_start_ms").alias("windows"))
 
 
-def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """One merged count per topic, source and ten-minute window, ready to publish."""
+def audit_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One merged count per topic, source and ten-minute window.
+
+    The merged counts are kept as files (``<out_dir>/counts``) and one monitoring
+    record per count is appended to the monitoring log (``<out_dir>/monitoring_log``);
+    the result is the kept counts read back.
+    """
+    out_dir = out_dir or new_work_dir(spark, "audit-report")
     merged = audit.merge_partials(_partials(spark, root), audit.AUDIT_KEY)
-    return merged.select(*audit.AUDIT_KEY, (F.col("window_start_ms") + F.lit(audit.window_ms())).alias("window_end_ms"),
-                         "event_count", "error_count", "first_ms", "last_ms")
+    report = merged.select(*audit.AUDIT_KEY,
+                           (F.col("window_start_ms") + F.lit(audit.window_ms())).alias("window_end_ms"),
+                           "event_count", "error_count", "first_ms", "last_ms")
+    report.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    kept = read_back(spark, f"{out_dir}/counts")
+    append_table(audit.monitoring_messages(kept.drop("window_end_ms")).select(
+        "topic", "server", "service", "window_start_ms", "window_end_ms", "granularity_minutes", "event_count",
+        "payload"), f"{out_dir}/monitoring_log")
+    return kept
 
 
 def audit_publish(spark: SparkSession, root: str, monitoring_log: str | None = None) -> DataFrame:
