@@ -10,7 +10,9 @@ from loglake.functions.jsonfn import is_json_object, positive_integer_time
 from loglake.functions.textfn import utf8_text
 from loglake.functions.timefn import local_floor_ms, local_path
 from loglake.operators import decode, filters
+from loglake.session import new_work_dir
 from loglake.settings import DEFAULT_TZ, MS_PER_HOUR, SNAPSHOT_NOW_MS
+from loglake.sinks.landing import land_hourly, read_hourly, write_errors
 from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, distinct_with_values,
                                     per_partition_broadcast, read_log, topic_settings, topics_with_decoder)
 
@@ -126,9 +128,18 @@ def json_event_time(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_M
                                                  "time_error")
 
 
-def dead_letter(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
-    """JSON-topic messages that fail their checksum or decoding, with envelope, payload and reason."""
-    return json_messages(spark, root, None, now_ms, ["reason", "value", "checksum"], landed_only=False)
+def dead_letter(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS,
+                error_table: str | None = None) -> DataFrame:
+    """JSON-topic messages that fail their checksum or decoding, with envelope, payload and reason.
+
+    They are written to a separate error table (``error_table``, by default a new
+    folder below the shared folder) and read back; landed messages continue to
+    the lake through ``landed``.
+    """
+    path = error_table or new_work_dir(spark, "dead-letter")
+    failed = json_messages(spark, root, None, now_ms, ["reason", "value", "checksum"], landed_only=False)
+    write_errors(failed, path)
+    return spark.read.parquet(path)
 
 
 def error_sample(spark: SparkSession, root: str, n: int = 10, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
@@ -188,12 +199,30 @@ def partition_path(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> Data
 
 
 def ingest_json_topics(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
-                       now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
-    """Every landed message of the JSON topics with its event time and hourly folder."""
-    rows = landed(spark, root, None, now_ms, ["event_ms", "text"])
-    return rows.select("topic", "partition_id", "log_offset", "event_ms",
-                       hourly_dir(lake_table_name(F.col("topic")), F.col("event_ms"), tz).alias("dir"),
-                       F.col("text").alias("record"))
+                       now_ms: int = SNAPSHOT_NOW_MS, out_dir: str | None = None) -> DataFrame:
+    """Load every message of the JSON topics from the start of the log.
+
+    Landed records go to hourly lake tables (``<out_dir>/lake``), failures with
+    their reason to an error table (``<out_dir>/errors``).  Returns the landed
+    records read back, with their event time and hourly folder.
+    """
+    from pyspark import StorageLevel
+
+    out_dir = out_dir or new_work_dir(spark, "json-topics")
+    msgs = json_messages(spark, root, None, now_ms, ["reason", "event_ms", "text", "value", "checksum"])
+    msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = msgs.where(F.col("reason").isNull()).select(
+            lake_table_name(F.col("topic")).alias("table_name"), "topic", "partition_id", "log_offset", "event_ms",
+            F.col("text").alias("record"))
+        land_hourly(good, f"{out_dir}/lake", tz)
+        write_errors(msgs.where(F.col("reason").isNotNull()).select(
+            "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
+    finally:
+        msgs.unpersist()
+    back = read_hourly(spark, f"{out_dir}/lake")
+    return back.select("topic", "partition_id", "log_offset", "event_ms",
+                       hourly_dir(F.col("table_name"), F.col("event_ms"), tz).alias("dir"), "record")
 
 
 def verify_checksum(spark: SparkSession, root: str) -> DataFrame:

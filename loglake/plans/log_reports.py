@@ -7,6 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loglake.operators import filters, offsets
+from loglake.session import new_work_dir
+from loglake.settings import SNAPSHOT_NOW_MS
 from loglake.sources.registry import schema_versions_frame
 from loglake.sources.tables import (PARTITION_KEY, per_partition_broadcast, read_messages, read_table,
                                     topic_patterns, topic_settings)
@@ -119,16 +121,28 @@ def capped_catch_up(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("messages_read"), F.lit(0)).alias("messages_read"))
 
 
-def advance_checkpoint(spark: SparkSession, root: str) -> DataFrame:
+def advance_checkpoint(spark: SparkSession, root: str, offsets_table: str | None = None,
+                       now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Offsets to store after a run that read every healthy partition to its end.
 
     Partitions not read carry their stored offset forward.  Stale and failed
-    messages count as consumed.
+    messages count as consumed.  The offsets are appended as the next run
+    (highest stored run_id + 1) to ``offsets_table`` (by default a new folder below
+    the shared folder); call this only after the run's data is written.  Returns
+    the stored run read back.
     """
     meta = read_table(spark, root, "partition_meta").select(*PARTITION_KEY, "error_code").dropDuplicates(PARTITION_KEY)
     healthy = _bounds(spark, root).join(meta, PARTITION_KEY, "inner").where(F.col("error_code") == 0)
     read = healthy.select(*PARTITION_KEY, F.col("latest_offset").alias("end_offset"))
-    return offsets.advance(read, _stored(spark, root))
+    checkpoints = read_table(spark, root, "offset_checkpoints")
+    next_run = (checkpoints.agg(F.max("run_id")).first()[0] or 0) + 1
+    new = offsets.advance(read, _stored(spark, root)).select(
+        F.lit(next_run).cast("long").alias("run_id"), *PARTITION_KEY, "next_offset", "advanced",
+        F.lit(now_ms).cast("long").alias("written_ms"))
+    path = offsets_table or new_work_dir(spark, "offsets")
+    new.write.mode("append").parquet(path)
+    stored = spark.read.parquet(path).where(F.col("run_id") == next_run)
+    return stored.select("topic", "partition_id", "next_offset", "advanced")
 
 
 def consumer_lag_by_run(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,10 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    """Replace only the partitions present in ``df`` (dynamic overwrite), files sized per folder."""
+    from loglake.sinks.landing import write_sized_partitions
+
+    write_sized_partitions(df, path, partition_by)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
