@@ -31,10 +31,6 @@ def build_session(app_name: str = "loglake", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if master and master.startswith("local"):
-        # On a local disk, skip the .crc side file Hadoop's checksummed file system
-        # writes next to every output file; cluster file systems are unaffected.
-        builder = builder.config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     return builder.getOrCreate()
 
 
