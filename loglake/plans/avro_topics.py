@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from loglake.functions.checksum import checksum_ok
 from loglake.operators import audit
 from loglake.operators import avro as avro_ops
-from loglake.settings import SNAPSHOT_NOW_MS, UNKNOWN_SERVER, UNKNOWN_SERVICE
+from loglake.session import new_work_dir
+from loglake.settings import DEFAULT_TZ, SNAPSHOT_NOW_MS, UNKNOWN_SERVER, UNKNOWN_SERVICE
+from loglake.sinks.landing import land_hourly_folders, read_hourly_folders, write_errors
 from loglake.sources.registry import load_registry, schema_versions_frame
 from loglake.sources.tables import read_messages, read_table, topic_settings, topics_with_decoder
 
@@ -129,27 +131,48 @@ def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
         "known", F.col("version").isNotNull())
 
 
-def ingest_avro_topics(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
-    """Framed-Avro messages that land: valid checksum, registered writer schema, decodable body,
-    resolved to the topic's latest schema, with event time and source."""
+def ingest_avro_topics(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS,
+                       out_dir: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Load framed-Avro messages: valid checksum, writer schema registered for the topic, decodable
+    body, resolved to the topic's latest schema, with event time and source.
+
+    Landed records go to ``<out_dir>/lake/<table>/hourly/yyyy/MM/dd/HH``, messages that fail
+    to an error table (``<out_dir>/errors``) with their status as the reason.
+    Returns the landed records read back.
+    """
+    from pyspark import StorageLevel
+
     settings = topic_settings(spark, root)
     registry = load_registry(spark, root)
-    out = []
+    out_dir = out_dir or new_work_dir(spark, "avro-topics")
+    decoded = []
     for topic in topics_with_decoder(settings, "avro"):
         if registry.latest_for(topic) is None:
             continue
         msgs = read_messages(spark, root, ["key", "value", "checksum"], [topic])
-        msgs = msgs.where(checksum_ok(F.col("key"), F.col("value"), F.col("checksum")))
-        dec = avro_ops.decode_framed(msgs.select("topic", "partition_id", "log_offset", "value"), registry, topic)
-        dec = with_event_attributes(dec.where(F.col("avro_status") == avro_ops.STATUS_OK), now_ms)
+        dec = avro_ops.decode_framed(msgs, registry, topic)
+        dec = with_event_attributes(dec, now_ms)
+        reason = F.when(~checksum_ok(F.col("key"), F.col("value"), F.col("checksum")), F.lit("checksum")).when(
+            F.col("avro_status") != avro_ops.STATUS_OK, F.col("avro_status"))
         rtype = dec.schema["record"].dataType
-        out.append(dec.select(
+        decoded.append(dec.select(
             "topic", "partition_id", "log_offset", "schema_id", "event_ms", "server", "service",
             _field_or_null(rtype, "memberId", "long").alias("member_id"),
             _field_or_null(rtype, "action", "string").alias("action"),
             _field_or_null(rtype, "channel", "string").alias("channel"),
-            _field_or_null(rtype, "detail", "string").alias("detail")))
-    return avro_ops.union_all(out)
+            _field_or_null(rtype, "detail", "string").alias("detail"),
+            reason.alias("reason"), "value", "checksum"))
+    batch = avro_ops.union_all(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        land_hourly_folders(batch.where(F.col("reason").isNull()).drop("reason", "value", "checksum")
+                            .withColumn("table_name", F.col("topic")), f"{out_dir}/lake", tz)
+        write_errors(batch.where(F.col("reason").isNotNull()).select(
+            "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
+    finally:
+        batch.unpersist()
+    return read_hourly_folders(spark, f"{out_dir}/lake").select(
+        "topic", "partition_id", "log_offset", "schema_id", "event_ms", "server", "service", "member_id", "action",
+        "channel", "detail")
 
 
 def audit_counts(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:

@@ -12,7 +12,7 @@ from loglake.functions.timefn import local_floor_ms, local_path
 from loglake.operators import decode, filters
 from loglake.session import new_work_dir
 from loglake.settings import DEFAULT_TZ, MS_PER_HOUR, SNAPSHOT_NOW_MS
-from loglake.sinks.landing import land_hourly, read_hourly, write_errors
+from loglake.sinks.landing import land_hourly_folders, read_hourly_folders, write_errors
 from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, distinct_with_values,
                                     per_partition_broadcast, read_log, topic_settings, topics_with_decoder)
 
@@ -202,7 +202,7 @@ def ingest_json_topics(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                        now_ms: int = SNAPSHOT_NOW_MS, out_dir: str | None = None) -> DataFrame:
     """Load every message of the JSON topics from the start of the log.
 
-    Landed records go to hourly lake tables (``<out_dir>/lake``), failures with
+    Landed records go to ``<out_dir>/lake/<table>/hourly/yyyy/MM/dd/HH``, failures with
     their reason to an error table (``<out_dir>/errors``).  Returns the landed
     records read back, with their event time and hourly folder.
     """
@@ -215,14 +215,13 @@ def ingest_json_topics(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
         good = msgs.where(F.col("reason").isNull()).select(
             lake_table_name(F.col("topic")).alias("table_name"), "topic", "partition_id", "log_offset", "event_ms",
             F.col("text").alias("record"))
-        land_hourly(good, f"{out_dir}/lake", tz)
+        land_hourly_folders(good, f"{out_dir}/lake", tz)
         write_errors(msgs.where(F.col("reason").isNotNull()).select(
             "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
     finally:
         msgs.unpersist()
-    back = read_hourly(spark, f"{out_dir}/lake")
-    return back.select("topic", "partition_id", "log_offset", "event_ms",
-                       hourly_dir(F.col("table_name"), F.col("event_ms"), tz).alias("dir"), "record")
+    back = read_hourly_folders(spark, f"{out_dir}/lake")
+    return back.select("topic", "partition_id", "log_offset", "event_ms", "dir", "record")
 
 
 def verify_checksum(spark: SparkSession, root: str) -> DataFrame:

@@ -66,8 +66,13 @@ def _retention(spark: SparkSession, root: str) -> DataFrame:
 
 def expire_hourly(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS,
                   retention_days: int = HOURLY_RETENTION_DAYS,
-                  lookback_days: int = HOURLY_LOOKBACK_DAYS) -> DataFrame:
-    """Hourly days past retention: deletable only when a current daily copy exists, else blocked."""
+                  lookback_days: int = HOURLY_LOOKBACK_DAYS, dry_run: bool = True) -> DataFrame:
+    """Hourly days past retention: deletable only when a current daily copy exists, else blocked.
+
+    With ``dry_run`` false the files of deletable days are removed (see ``hourly_cleanup``).
+    """
+    if not dry_run:
+        hourly_cleanup(spark, root, tz, now_ms, retention_days, lookback_days, dry_run=False)
     today = local_date_of(now_ms, tz)
     days = tier_days(lake_data_files(spark, root, tz)).where(F.col("hourly_files").isNotNull())
     age = _age("day", today)
@@ -98,8 +103,15 @@ def hourly_cleanup(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms:
     return plan
 
 
-def expire_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
-    """Each daily partition: its retention (own or global) and whether it has expired."""
+def expire_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, now_ms: int = SNAPSHOT_NOW_MS,
+                 dry_run: bool = True) -> DataFrame:
+    """Each daily partition: its retention (own or global) and whether it has expired.
+
+    With ``dry_run`` false expired days are removed and emptied folders pruned
+    (see ``daily_cleanup``).
+    """
+    if not dry_run:
+        daily_cleanup(spark, root, tz, now_ms, dry_run=False)
     pol, global_days = _retention(spark, root)
     days = lake_data_files(spark, root, tz).where(F.col("tier") == "daily").select("table_name", "day").distinct()
     df = days.join(pol, "table_name", "left").withColumn(

@@ -10,6 +10,7 @@ to it.  File systems are reached through ``pyarrow.fs`` (local, HDFS, S3, GCS).
 
 from __future__ import annotations
 
+import json
 import os
 import posixpath
 import uuid
@@ -116,7 +117,35 @@ class _Avro:
         w.close()
 
 
-_KINDS = {"text": _Text, "sequence": _Seq, "avro": _Avro}
+class _Parquet:
+    """Parquet file of the row columns (all but the folder), written in row groups."""
+
+    ext = ".parquet"
+    ROW_GROUP = 65_536
+
+    def __init__(self, stream, opts):
+        import pyarrow.parquet as pq
+
+        self.schema = opts["arrow_schema"]
+        self.writer = pq.ParquetWriter(stream, self.schema, compression="snappy")
+        self.rows = []
+
+    def write(self, row):
+        self.rows.append(row)
+        if len(self.rows) >= self.ROW_GROUP:
+            self.flush()
+
+    def flush(self):
+        if self.rows:
+            self.writer.write_table(pa.Table.from_pylist(self.rows, schema=self.schema))
+            self.rows = []
+
+    def close(self):
+        self.flush()
+        self.writer.close()
+
+
+_KINDS = {"text": _Text, "sequence": _Seq, "avro": _Avro, "parquet": _Parquet}
 
 
 def write_folders(df: DataFrame, root: str, kind: str, folder_col: str = "dir",
@@ -124,12 +153,18 @@ def write_folders(df: DataFrame, root: str, kind: str, folder_col: str = "dir",
                   **opts) -> DataFrame:
     """Write rows into ``<root>/<folder>/part-*`` files and return the manifest (dir, file, rows).
 
-    ``kind`` is text (column ``line``), sequence (``key`` long, ``value`` text) or
+    ``kind`` is text (column ``line``), sequence (``key`` long, ``value`` text),
     avro (``record`` struct, optional ``partition_id`` and ``log_offset``; option
-    ``schema_json``).  ``root`` must be new; the run owns what it writes there.
+    ``schema_json``) or parquet (every column but the folder).  ``root`` must be
+    new; the run owns what it writes there.
     """
     spark = df.sparkSession
     ship_package(spark)
+    if kind == "parquet":
+        from loglake.operators.avro import arrow_type
+
+        fields = [f for f in df.schema.fields if f.name != folder_col]
+        opts["arrow_schema"] = pa.schema([pa.field(f.name, arrow_type(f.dataType), True) for f in fields])
     base = claim_new_root(root)
     writer_cls = _KINDS[kind]
     cols = df.columns
@@ -182,6 +217,8 @@ def write_folders(df: DataFrame, root: str, kind: str, folder_col: str = "dir",
                 if folder != state["dir"] or state["rows"] >= max_rows_per_file:
                     finish()
                     start(folder)
+                if kind == "parquet":
+                    row = {k: v for k, v in row.items() if k != folder_col}
                 state["writer"].write(row)
                 state["rows"] += 1
         finish()
@@ -192,112 +229,130 @@ def write_folders(df: DataFrame, root: str, kind: str, folder_col: str = "dir",
 
     manifest_path = root.rstrip("/") + "/_manifest"
     parts.mapInArrow(run, MANIFEST_SCHEMA).write.mode("overwrite").parquet(manifest_path)
+    if kind == "parquet":
+        schema = T.StructType([f for f in df.schema.fields if f.name != folder_col])
+        spark.createDataFrame([(schema.json(),)], "schema string").write.mode("overwrite").parquet(
+            root.rstrip("/") + "/_schema")
     return spark.read.parquet(manifest_path)
 
 
-def _binary_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).load(root).select("path", "content"))
-
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(root.rstrip("/") + "/_manifest").select("dir", "file")
 
-def _rel_dir(path: str, base: str) -> str:
-    p = path.split(":", 1)[1] if path.startswith("file:") else path
-    while p.startswith("//"):
-        p = p[1:]
-    idx = p.find(base)
-    rel = p[idx + len(base):] if idx >= 0 else p
-    return posixpath.dirname(rel.lstrip("/"))
 
+def read_files(spark: SparkSession, root: str, out: T.StructType, parse) -> DataFrame:
+    """Rows of every file ``write_folders`` wrote below ``root``, parsed inside tasks.
 
-def read_text_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the text files below ``root`` with their folder (relative to the root)."""
+    The manifest (one row per file) is spread over the cluster and each task
+    opens its files through ``pyarrow.fs``; ``parse(data: bytes, dir: str)``
+    yields row tuples in ``out``'s order, ``dir`` first.  Nothing is listed on the
+    driver, and no file is skipped for its name (Spark's own listing skips names
+    starting with '_' or '.', as in a ``_heartbeats`` table).
+    """
     ship_package(spark)
-    _, base = _fs(root)
-    files = _binary_files(spark, root, "*.txt")
-    out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("line", T.StringType())])
+    base_uri = root.rstrip("/")
+    files = _manifest(spark, root)
+    cores = spark.sparkContext.defaultParallelism
+    files = files.repartition(max(cores, 1), "dir", "file")
+    arrow_out = pa.schema([pa.field(f.name, _arrow(f.dataType), True) for f in out.fields])
 
     def run(batches):
+        fs, top = _fs(base_uri)
         for b in batches:
-            dirs, lines = [], []
-            for path, content in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                d = _rel_dir(path, base)
-                for line in content.decode("utf-8").split("\n")[:-1]:
-                    dirs.append(d)
-                    lines.append(line)
-            yield pa.RecordBatch.from_arrays([pa.array(dirs, pa.string()), pa.array(lines, pa.string())],
-                                             names=["dir", "line"])
+            rows = []
+            for d, f in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                with fs.open_input_file(posixpath.join(top, d, f)) as fh:
+                    data = fh.read()
+                rows.extend(parse(data, d))
+            cols = list(zip(*rows)) if rows else [[] for _ in out.fields]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), type=t.type) for c, t in zip(cols, arrow_out)],
+                                             schema=arrow_out)
 
     return files.mapInArrow(run, out)
 
 
+def _arrow(dt):
+    from loglake.operators.avro import arrow_type
+
+    return arrow_type(dt)
+
+
+def read_parquet_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the Parquet files below ``root`` with their folder ``dir`` (relative to the root)."""
+    schema_json = spark.read.parquet(root.rstrip("/") + "/_schema").first()[0]
+    rows_schema = T.StructType.fromJson(json.loads(schema_json))
+    out = T.StructType([T.StructField("dir", T.StringType())] + rows_schema.fields)
+    names = rows_schema.fieldNames()
+
+    def parse(data: bytes, d: str):
+        import io
+
+        import pyarrow.parquet as pq
+
+        table = pq.read_table(io.BytesIO(data))
+        cols = [table.column(n).to_pylist() for n in names]
+        for values in zip(*cols):
+            yield (d, *values)
+
+    return read_files(spark, root, out, parse)
+
+
+def read_text_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the text files below ``root`` with their folder (relative to the root)."""
+    out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("line", T.StringType())])
+
+    def parse(data: bytes, d: str):
+        for line in data.decode("utf-8").split("\n")[:-1]:
+            yield d, line
+
+    return read_files(spark, root, out, parse)
+
+
 def read_sequence_folders(spark: SparkSession, root: str) -> DataFrame:
     """(key, value) pairs of the SequenceFiles below ``root`` with their folder."""
-    ship_package(spark)
-    _, base = _fs(root)
-    files = _binary_files(spark, root, "*.seq")
     out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("key", T.LongType()),
                         T.StructField("value", T.StringType())])
 
-    def run(batches):
-        for b in batches:
-            dirs, keys, values = [], [], []
-            for path, content in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                d = _rel_dir(path, base)
-                for k, v in formats.read_sequence_file(content):
-                    dirs.append(d)
-                    keys.append(k)
-                    values.append(v)
-            yield pa.RecordBatch.from_arrays([pa.array(dirs, pa.string()), pa.array(keys, pa.int64()),
-                                              pa.array(values, pa.string())], names=["dir", "key", "value"])
+    def parse(data: bytes, d: str):
+        for k, v in formats.read_sequence_file(data):
+            yield d, k, v
 
-    return files.mapInArrow(run, out)
+    return read_files(spark, root, out, parse)
 
 
 def read_avro_folders(spark: SparkSession, root: str, reader_json: str | None = None) -> DataFrame:
     """Records of the Avro container files below ``root`` with their folder and envelope.
 
-    Records are resolved to ``reader_json`` (default: the schema of each file).
+    Records are resolved to ``reader_json`` (default: the schema of the first file).
     """
-    from loglake.operators.avro import arrow_type, reader_struct
+    from loglake.operators.avro import reader_struct
 
-    ship_package(spark)
-    _, base = _fs(root)
-    files = _binary_files(spark, root, "*.avro")
     if reader_json is None:
-        first = files.select("content").limit(1).collect()
-        if not first:
-            raise ValueError(f"no Avro files below {root}")
-        meta, _ = avro.read_container(first[0][0])
+        first = _manifest(spark, root).first()
+        fs, top = _fs(root)
+        with fs.open_input_file(posixpath.join(top, first["dir"], first["file"])) as fh:
+            meta, _ = avro.read_container(fh.read())
         reader_json = meta["avro.schema"].decode("utf-8")
     rtype = reader_struct(reader_json)
     out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("partition_id", T.IntegerType()),
                         T.StructField("log_offset", T.LongType()), T.StructField("record", rtype)])
     envelope_schema = _Avro.ENVELOPE
 
-    def run(batches):
+    def parse(data: bytes, d: str):
         reader = avro.parse_schema(reader_json)
-        env_s = avro.parse_schema(envelope_schema)
-        for b in batches:
-            dirs, pids, offs, recs = [], [], [], []
-            for path, content in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                meta, blocks = avro.read_container(content)
-                writer = avro.parse_schema(meta["avro.schema"].decode("utf-8"))
-                env = (avro.decode(meta["loglake.envelope"], env_s) if "loglake.envelope" in meta
-                       else {"partition_id": [], "log_offset": []})
-                i = 0
-                d = _rel_dir(path, base)
-                for count, raw in blocks:
-                    for rec in avro.decode_block(raw, count, writer, reader):
-                        dirs.append(d)
-                        pids.append(env["partition_id"][i] if i < len(env["partition_id"]) else None)
-                        offs.append(env["log_offset"][i] if i < len(env["log_offset"]) else None)
-                        recs.append(avro.to_spark_value(reader, rec))
-                        i += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(dirs, pa.string()), pa.array(pids, pa.int32()), pa.array(offs, pa.int64()),
-                 pa.array(recs, arrow_type(rtype))], names=["dir", "partition_id", "log_offset", "record"])
-
-    return files.mapInArrow(run, out)
+        meta, blocks = avro.read_container(data)
+        writer = avro.parse_schema(meta["avro.schema"].decode("utf-8"))
+        env = (avro.decode(meta["loglake.envelope"], avro.parse_schema(envelope_schema))
+               if "loglake.envelope" in meta else {"partition_id": [], "log_offset": []})
+        i = 0
+        for count, raw in blocks:
+            for rec in avro.decode_block(raw, count, writer, reader):
+                pid = env["partition_id"][i] if i < len(env["partition_id"]) else None
+                off = env["log_offset"][i] if i < len(env["log_offset"]) else None
+                yield d, pid, off, avro.to_spark_value(reader, rec)
+                i += 1
+
+    return read_files(spark, root, out, parse)
 
 
 def delete_owned(spark: SparkSession, paths: DataFrame, dry_run: bool = True) -> DataFrame:

@@ -69,3 +69,27 @@ def hourly_dir_of(table: Column, event_ms: Column, tz: str = DEFAULT_TZ) -> Colu
 def write_errors(failed: DataFrame, path: str) -> None:
     """Failed messages with their envelope, raw payload and reason."""
     failed.write.mode("overwrite").parquet(path)
+
+
+def land_hourly_folders(rows: DataFrame, root: str, tz: str = DEFAULT_TZ, table: str = "table_name",
+                        event_ms: str = "event_ms", subfolder: Column | None = None) -> DataFrame:
+    """Land rows as Parquet files in ``<root>/<table>/hourly/yyyy/MM/dd/HH[/<subfolder>]``.
+
+    This is the lake's own folder layout (local time, table names with dots as
+    underscores), which ``partitionBy``'s ``key=value`` folders cannot express;
+    executor tasks write the files (see ``sinks.files.write_folders``).  Returns
+    the manifest of written files.
+    """
+    from loglake.sinks.files import write_folders
+
+    folder = hourly_dir_of(F.translate(F.col(table), ".", "_"), F.col(event_ms), tz)
+    if subfolder is not None:
+        folder = F.concat(folder, F.lit("/"), subfolder)
+    return write_folders(rows.withColumn("dir", folder), root, "parquet")
+
+
+def read_hourly_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed by ``land_hourly_folders`` with their folder ``dir`` relative to ``root``."""
+    from loglake.sinks.files import read_parquet_folders
+
+    return read_parquet_folders(spark, root)
