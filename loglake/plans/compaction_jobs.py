@@ -10,6 +10,7 @@ from loglake.operators.filters import hidden_path
 from loglake.operators.lake import day_of_path
 from loglake.plans.lake_reports import lake_data_files, stale_partitions
 from loglake.session import new_work_dir
+from loglake.sinks.landing import swap_in, write_sized_partitions
 from loglake.settings import DEFAULT_TZ, SNAPSHOT_NOW_MS
 from loglake.sources.tables import read_table, table_policies
 
@@ -89,9 +90,15 @@ def compact_daily(spark: SparkSession, root: str, out: str | None = None, tz: st
     return _flat(back.withColumn("day", F.col("day").cast("date")), False)
 
 
-def recompact_late_data(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def recompact_late_data(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
     """Merge late hourly records into the existing daily copy of days whose hourly files are
-    newer than the copy, without doubling rows."""
+    newer than the copy, without doubling rows.
+
+    The merged days are written to ``<out>/staging`` and then swapped into
+    ``<out>/daily`` one day folder at a time (a rename), so a reader sees either
+    the old or the new copy of a day, never a partial one.  Returns the merged
+    copy read back.
+    """
     files = lake_data_files(spark, root, tz)
     newest_daily = (files.where(F.col("tier") == "daily").groupBy("table_name", "day")
                     .agg(F.max("mtime_ms").alias("daily_ms")))
@@ -110,8 +117,13 @@ def recompact_late_data(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) ->
     unkeyed_daily = daily.where(F.col("partition_id").isNull() | F.col("log_offset").isNull())
     unkeyed_hourly = (hourly.where((F.col("partition_id").isNull() | F.col("log_offset").isNull())
                                    & (F.col("_mt") > F.col("daily_ms"))).drop("daily_ms", "_mt"))
-    merged = once.unionByName(unkeyed_daily).unionByName(unkeyed_hourly)
-    return _flat(merged, False)
+    merged = _flat(once.unionByName(unkeyed_daily).unionByName(unkeyed_hourly), False)
+    out = out or new_work_dir(spark, "recompact")
+    write_sized_partitions(merged, f"{out}/staging", ["table_name", "day"])
+    swap_in(f"{out}/staging", f"{out}/daily")
+    back = spark.read.parquet(f"{out}/daily")
+    return back.select("table_name", F.col("day").cast("date").alias("day"), "partition_id", "log_offset", "event_ms",
+                       "member_id", "header_guid", "action", "channel", "detail")
 
 
 def daily_compaction(spark: SparkSession, root: str, out: str | None = None, tz: str = DEFAULT_TZ,

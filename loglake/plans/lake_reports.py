@@ -21,7 +21,8 @@ from loglake.settings import (COMPACTION_WINDOW_DAYS, DEFAULT_TZ, HOURLY_LOOKBAC
                               HOURLY_RETENTION_DAYS, MS_PER_DAY, MS_PER_HOUR, SMALL_FILE_BYTES,
                               SNAPSHOT_NOW_MS)
 from loglake.sources.registry import schema_versions_frame
-from loglake.sources.tables import read_table
+from loglake.session import new_work_dir
+from loglake.sources.tables import collect_control, read_table
 
 LAKE_ROOT = "/lake"
 
@@ -185,9 +186,56 @@ def approx_delay_quantiles(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                                                 for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms"])])
 
 
-def compact_schema_evolution(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def compact_schema_evolution(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
+                             out: str | None = None) -> DataFrame:
     """Reader schema for compacting each table: the writer schema of its newest hourly file,
-    and how many hourly files were written with another schema."""
+    and how many hourly files were written with another schema.
+
+    The table's hourly records are then read under that schema (Avro resolution:
+    missing fields take their defaults) and written as the daily copy with it,
+    partitioned by day below ``<out>/<table>/daily``.
+    """
+    report = _schema_report(spark, root, tz)
+    out = out or new_work_dir(spark, "schema-compaction")
+    from loglake.sources.registry import load_registry
+
+    registry = load_registry(spark, root)
+    by_id = {sid: js for (_, sid), js in registry.by_id.items()}
+    for r in collect_control(report, "tables with writer schemas"):
+        if r["reader_schema_id"] in by_id:
+            write_under_schema(spark, root, r["table_name"], by_id[r["reader_schema_id"]], f"{out}/{r['table_name']}/daily")
+    return report
+
+
+def write_under_schema(spark: SparkSession, root: str, table: str, schema_json: str, path: str) -> None:
+    """Write a table's hourly records as its daily copy, conformed to an Avro record schema.
+
+    Columns map to fields by the lake's naming (memberId -> member_id, timestamp
+    -> event_ms); a field with no column takes its default; the Spark schema is
+    derived from the Avro one.
+    """
+    from loglake.functions import avro_binary as avro
+    from loglake.operators.avro import reader_struct
+    from loglake.operators.lake import day_of_path
+
+    names = {"memberId": "member_id", "timestamp": "event_ms"}
+    schema = avro.parse_schema(schema_json)
+    st = reader_struct(schema_json)
+    rows = read_table(spark, root, "hourly_rows").where(F.col("table_name") == table).withColumn(
+        "day", day_of_path("file_path"))
+    cols = []
+    for f, fs in zip(schema["fields"], st.fields):
+        col = names.get(f["name"], f["name"])
+        if col in rows.columns:
+            cols.append(F.col(col).cast(fs.dataType).alias(f["name"]))
+        else:
+            default = f["default"] if f["default"] is not avro._NO_DEFAULT else None
+            cols.append(F.lit(default).cast(fs.dataType).alias(f["name"]))
+    rows.select(*cols, "day").to(st.add("day", "date")).write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def _schema_report(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The reader-schema report of ``compact_schema_evolution``."""
     hourly = (lake_data_files(spark, root, tz)
               .where((F.col("tier") == "hourly") & F.col("writer_schema_id").isNotNull()))
     newest = hourly.groupBy("table_name").agg(

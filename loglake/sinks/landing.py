@@ -93,3 +93,37 @@ def read_hourly_folders(spark: SparkSession, root: str) -> DataFrame:
     from loglake.sinks.files import read_parquet_folders
 
     return read_parquet_folders(spark, root)
+
+
+def swap_in(staging: str, target: str) -> list[str]:
+    """Move every partition folder of a staged table into ``target``, one rename per folder.
+
+    A folder already in ``target`` is first moved aside under ``<target>/.replaced``
+    and the staged one renamed into its place, so readers never see a partial
+    folder.  Returns the swapped folder paths (relative).
+    """
+    from pyarrow import fs as pafs
+
+    from loglake.sinks.files import _fs
+
+    fs, src = _fs(staging)
+    _, dst = _fs(target)
+    fs.create_dir(dst, recursive=True)
+    moved = []
+    top = fs.get_file_info(pafs.FileSelector(src))
+    for first in top:
+        if first.type != pafs.FileType.Directory or first.base_name.startswith(("_", ".")):
+            continue
+        for second in fs.get_file_info(pafs.FileSelector(first.path)):
+            if second.type != pafs.FileType.Directory:
+                continue
+            rel = f"{first.base_name}/{second.base_name}"
+            final = f"{dst}/{rel}"
+            fs.create_dir(f"{dst}/{first.base_name}", recursive=True)
+            if fs.get_file_info(final).type != pafs.FileType.NotFound:
+                aside = f"{dst}/.replaced/{rel}"
+                fs.create_dir(f"{dst}/.replaced/{first.base_name}", recursive=True)
+                fs.move(final, aside)
+            fs.move(second.path, final)
+            moved.append(rel)
+    return moved
