@@ -15,7 +15,7 @@ def _times(spark, rows, field, fmt):
         parts.time_error.alias("time_error")).collect()]
 
 
-def test_reference_vectors(spark):
+def test_millisecond_and_second_vectors(spark):
     assert _times(spark, ['{"timestamp": 1406947271534, "myData": "myValue"}'], "timestamp",
                   "unix_milliseconds") == [(1406947271534, False, False)]
     assert _times(spark, ['{"timestamp": 140694727, "myData": "myValue"}'], "timestamp",
