@@ -43,6 +43,21 @@ def _fs(root: str):
     return pafs.LocalFileSystem(), os.path.abspath(root)
 
 
+def has_committed_data(path: str) -> bool:
+    """True when ``path`` is a folder with a commit marker or a visible (non-hidden) entry.
+
+    A folder left behind by a crashed first write holds only hidden working
+    entries (``_temporary``) and counts as empty.
+    """
+    from pyarrow import fs as pafs
+
+    fs, local = _fs(path)
+    if fs.get_file_info(local).type != pafs.FileType.Directory:
+        return False
+    entries = fs.get_file_info(pafs.FileSelector(local))
+    return any(e.base_name == "_SUCCESS" or not e.base_name.startswith(("_", ".")) for e in entries)
+
+
 def claim_new_root(root: str) -> str:
     """Create a new output root; it must not exist yet.  Files below it are owned by this run."""
     from pyarrow import fs as pafs
