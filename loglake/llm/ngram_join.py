@@ -27,7 +27,6 @@ from loglake.llm.components import connected_components
 from loglake.llm.shingles import mix, shingle_sets, slices
 from loglake.llm.work import partitions, saved, table, with_python
 
-BITS = 48
 SLICE_BYTES = 4 << 20
 
 
@@ -36,7 +35,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int):
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         texts = batch.column(1).to_pylist()
         for i, j in slices((len(t or b"") for t in texts), SLICE_BYTES):
-            yield (ids[i:j], *shingle_sets(texts[i:j], words, BITS))
+            yield (ids[i:j], *shingle_sets(texts[i:j], words))
 
 
 def _fingerprints(words: int):

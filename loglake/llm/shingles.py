@@ -67,29 +67,30 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, ends_of_text), prepend=0)
 
 
-def shingle_sets(texts: list[bytes | None], words: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: (text index, hash), sorted by both.
+def shingle_sets(texts: list[bytes | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct 48-bit shingles of each text: (text index, hash), sorted by both.
 
     A text with fewer words is one shingle of all its words; a text without words has none.
+    Texts are taken a few at a time, so that the arrays stay in the processor's cache.
     """
+    found = [(i, *_some_sets(texts[i:j], words)) for i, j in slices((len(t or b"") for t in texts), 1 << 18)]
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return np.concatenate([i + owner for i, owner, _ in found]), np.concatenate([x for _, _, x in found])
+
+
+def _some_sets(texts: list[bytes | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = word_hashes(texts)
     first = np.concatenate(([0], np.cumsum(counts)))[:-1]
     owner = np.repeat(np.arange(len(texts)), counts)
+    left = (first + counts)[owner] - np.arange(len(hashes))  # words from here to the text's end
     shingle = np.zeros(len(hashes), np.uint64)
-    left = first[owner] + counts[owner] - np.arange(len(hashes))  # words from here to the text's end
     for k in range(words):
         factor = mix(np.array([k + 1], np.uint64))[0] | np.uint64(1)
         ahead = np.zeros(len(hashes), np.uint64)
         ahead[: max(0, len(hashes) - k)] = hashes[k:]
         shingle += np.where(left > k, ahead * factor, np.uint64(0))
     whole = (left >= words) | (np.arange(len(hashes)) == first[owner])
-    owner, shingle = owner[whole], mix(shingle[whole] + np.minimum(left[whole], words).astype(np.uint64))
-    shingle >>= np.uint64(64 - bits)
-    if bits <= 48 and len(texts) <= 1 << 16:
-        both = np.unique((owner.astype(np.uint64) << np.uint64(48)) | shingle)
-        return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1)
-    order = np.lexsort((shingle, owner))
-    owner, shingle = owner[order], shingle[order]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
-    return owner[new], shingle[new]
+    shingle = mix(shingle[whole] + np.minimum(left[whole], words).astype(np.uint64)) >> np.uint64(16)
+    both = np.unique((owner[whole].astype(np.uint64) << np.uint64(48)) | shingle)
+    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64((1 << 48) - 1)

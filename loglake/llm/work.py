@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loglake.session import new_work_dir, ship_package
 
@@ -30,3 +30,18 @@ def with_python(spark: SparkSession) -> SparkSession:
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def numbered(df: DataFrame, order: list[Column], into: str) -> DataFrame:
+    """Number the rows from 0 in the given order without gathering them in one task.
+
+    Rows are sorted in ranges; only the ranges' row counts are added up in one place.
+    """
+    ranges = saved(df.repartitionByRange(partitions(df.sparkSession), *order)
+                   .withColumn(f"{into}_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy(f"{into}_range").rowsBetween(Window.unboundedPreceding, -1)
+    first = (ranges.groupBy(f"{into}_range").agg(F.count("*").alias("n"))
+             .select(f"{into}_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{into}_first")))
+    place = F.row_number().over(Window.partitionBy(f"{into}_range").orderBy(*order)) - 1
+    return ranges.withColumn(into, place.cast("long")).join(F.broadcast(first), f"{into}_range").withColumn(
+        into, F.col(into) + F.col(f"{into}_first")).drop(f"{into}_range", f"{into}_first")
