@@ -147,6 +147,16 @@ def _closer(mix: DataFrame, most: int) -> DataFrame:
         "copies", F.col("copies") + F.coalesce("change", F.lit(0)))
 
 
+def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, text_col: str = "text",
+          source_col: str = "source") -> DataFrame:
+    """The rows of the mix, with all their columns: a row with several copies appears that often."""
+    numbered_docs = saved(docs.withColumn("mixed_row", F.monotonically_increasing_id()), "numbered")
+    copies = saved(mix_sources(numbered_docs, weights, most, "mixed_row", text_col, source_col)
+                   .where("copies > 0").select(F.col("doc_id").alias("taken_row"), "copies"), "mix")
+    return (numbered_docs.join(copies, F.col("mixed_row") == F.col("taken_row"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long")))).select(*docs.columns))
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 1, 2, 3 takes from every document."""
     return mix_sources(table(spark, sf_dir, "documents")).select(

@@ -256,6 +256,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, orders: i
             .select("doc_id", "n_shingles", F.coalesce("component", "holder", "doc_id").alias("component_id")))
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """The rows that hold the smallest id of their group, with all their columns.
+
+    Rows without an id stay; of rows that repeat an id all stay or go.
+    """
+    groups = similar_groups(docs, words, percent, id_col=id_col, text_col=text_col)
+    copies = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_of_another")).distinct(), "copies")
+    return docs.join(copies, docs[id_col] == copies["copy_of_another"], "left_anti")
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return similar_groups(table(spark, sf_dir, "documents"), words=4, percent=85)

@@ -190,6 +190,25 @@ def quality_scores(docs: DataFrame, model: LineModel, id_col: str = "doc_id", te
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: LineModel, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows whose quality reaches ``least``, with all their columns.
+
+    Scores are computed beside the rows in the same tasks, so nothing is joined or shuffled.
+    """
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            texts = batch.column(len(names)).to_pylist()
+            parts = [line_features(texts[i:j]) for i, j in slices((len(t or b"") for t in texts), SLICE_BYTES)]
+            if parts:
+                score = model.score(model.raw_quality(*(np.concatenate(x) for x in zip(*parts))))
+                yield batch.select(range(len(names))).filter(pa.array(score >= least))
+    with_python(docs.sparkSession)
+    rows = docs.select("*", F.col(text_col).cast("binary").alias("text_bytes"))
+    return rows.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str, folds: int):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0
 
