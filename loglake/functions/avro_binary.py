@@ -166,6 +166,8 @@ class _Reader:
             shift += 7
             if shift > 63:
                 raise AvroError("varint too long")
+        if acc >> 64:
+            raise AvroError("number beyond 64 bits")
         self.pos = pos
         return (acc >> 1) ^ -(acc & 1)
 

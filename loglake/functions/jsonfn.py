@@ -19,12 +19,21 @@ DEFAULT_TIME_FORMAT = "[dd/MMM/yyyy:HH:mm:ss Z]"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object, white space around it allowed.
+    """True when the text is exactly one JSON object, white space around it allowed."""
+    return is_object_with_keys(text, F.json_object_keys(text))
 
-    ``json_object_keys`` is null for arrays, scalars, the literal null and text
-    that does not parse; the closing-brace test rejects trailing text.
+
+def is_object_with_keys(text: Column, keys: Column) -> Column:
+    """``is_json_object`` given ``keys = json_object_keys(text)`` computed once.
+
+    The keys are null for arrays, scalars and text that does not parse, but a parser stops at
+    the end of the first value. So the text must also be the only element of an array, which
+    rules out a second value, and the only value of an object, which rules out stray braces.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    inside = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(keys.isNotNull() & (F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull() & (F.size(inside) == 1),
+                      F.lit(False))
 
 
 def _path(field: str) -> str:
@@ -36,11 +45,6 @@ def time_field_text(text: Column, field: str | None) -> Column:
     return F.get_json_object(text, _path(field or DEFAULT_TIME_FIELD))
 
 
-def is_object_with_keys(text: Column, keys: Column) -> Column:
-    """``is_json_object`` given ``keys = json_object_keys(text)`` computed once."""
-    return F.coalesce(keys.isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
-
-
 def has_top_level_field(text: Column, field: str) -> Column:
     """True when the object has the key at top level (even if its value is JSON null)."""
     return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(field)), F.lit(False))

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field of a text record: optional minus and 1 to 18 digits, so it always fits a long.
-INTEGER_18 = r"^-?[0-9]{1,18}$"
+INTEGER_18 = r"^-?[0-9]{1,18}\z"
 # Any optional-minus digit string; callers still use ``try_cast`` against overflow.
-INTEGER_ANY = r"^-?[0-9]+$"
+INTEGER_ANY = r"^-?[0-9]+\z"
 
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglake.functions.timefn import local_hour_start_ms
 from loglake.operators.filters import hidden_path
 
-_DATA_PATH = r"^(.*?)/([^/]+)/(hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})(?:/([0-9]{2}))?/([^/]+)$"
+_DATA_PATH = r"^/([^/]+)/(hourly|daily)/([0-9]{4})/([0-9]{2})/([0-9]{2})(?:/([0-9]{2}))?/[^/]+\z"
 
 
 def data_files(listing: DataFrame, tz: str, root: str = "/lake") -> DataFrame:
@@ -22,7 +22,7 @@ def data_files(listing: DataFrame, tz: str, root: str = "/lake") -> DataFrame:
     table_name, tier, day (local DATE), hour (hourly only) and hour_start_ms.
 
     Only paths under ``root`` whose components below it do not start with '.' or
-    '_' count; hourly files need an hour folder and daily files must not have one.
+    '_' count, the table's folder stands right below ``root`` and the date must exist; hourly files need an hour folder and daily files must not have one.
     """
     prefix = root.rstrip("/")
     p = F.col("path")
@@ -34,9 +34,10 @@ def data_files(listing: DataFrame, tz: str, root: str = "/lake") -> DataFrame:
 
     parsed = parsed.select(
         "*",
-        ex(2).alias("table_name"), ex(3).alias("tier"),
-        ex(4).alias("_y"), ex(5).alias("_m"), ex(6).alias("_d"), ex(7).alias("_h"),
-    ).where(F.col("tier") != "")
+        ex(1).alias("table_name"), ex(2).alias("tier"),
+        ex(3).alias("_y"), ex(4).alias("_m"), ex(5).alias("_d"), ex(6).alias("_h"),
+    ).where((F.col("tier") != "") & (F.col("_h") < "24"))
+    parsed = parsed.withColumn("_day", F.try_to_date(F.concat_ws("-", "_y", "_m", "_d"), "yyyy-MM-dd")).where("_day IS NOT NULL")
     parsed = parsed.where(((F.col("tier") == "hourly") & (F.col("_h") != ""))
                           | ((F.col("tier") == "daily") & (F.col("_h") == "")))
     y, m, d = F.col("_y").cast("int"), F.col("_m").cast("int"), F.col("_d").cast("int")
@@ -44,7 +45,7 @@ def data_files(listing: DataFrame, tz: str, root: str = "/lake") -> DataFrame:
     out = parsed.select(
         *[c for c in listing.columns],
         "table_name", "tier",
-        F.make_date(y, m, d).alias("day"),
+        F.col("_day").alias("day"),
         h.alias("hour"),
         F.when(h.isNotNull(), local_hour_start_ms(y, m, d, h, tz)).alias("hour_start_ms"),
     )

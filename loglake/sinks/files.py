@@ -381,7 +381,8 @@ def delete_owned(spark: SparkSession, paths: DataFrame, dry_run: bool = True) ->
     inside = F.lit(False)
     for r in roots:
         inside = inside | F.col("path").startswith(r + "/")
-    marked = paths.withColumn("_owned", inside)
+    indirect = F.col("path").rlike(r"/\.{0,2}(/|\z)")  # '..', '.' or nothing between slashes
+    marked = paths.withColumn("_owned", F.coalesce(inside & ~indirect, F.lit(False)))
     if dry_run or not roots:
         return marked.select("path", F.lit(False).alias("deleted"))
     out = T.StructType([T.StructField("path", T.StringType()), T.StructField("deleted", T.BooleanType())])

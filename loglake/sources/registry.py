@@ -27,24 +27,6 @@ class SchemaRegistry:
     def latest_for(self, topic: str) -> tuple[int, str] | None:
         return self.latest.get(topic)
 
-    def register(self, topic: str, schema_json: str) -> "tuple[SchemaRegistry, int]":
-        """Return a registry with the schema registered, and its id.
-
-        Registering text that equals the topic's latest schema returns that id.
-        """
-        current = self.latest.get(topic)
-        if current is not None and current[1] == schema_json:
-            return self, current[0]
-        new_id = max([i for (_, i) in self.by_id] + [0]) + 1
-        version = max([v for (t, _), v in self.versions.items() if t == topic] + [0]) + 1
-        by_id = dict(self.by_id)
-        by_id[(topic, new_id)] = schema_json
-        versions = dict(self.versions)
-        versions[(topic, new_id)] = version
-        latest = dict(self.latest)
-        latest[topic] = (new_id, schema_json)
-        return SchemaRegistry(by_id, versions, latest), new_id
-
 
 def registry_from_rows(rows) -> SchemaRegistry:
     by_id, versions, latest, best = {}, {}, {}, {}

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.session import new_work_dir
 from loglake.settings import MAX_CONTROL_ROWS
 
 # Identity of a message in the log.
@@ -52,24 +53,8 @@ def distinct_with_values(df: DataFrame, keep: list[str], values: list[str]) -> D
     return df.groupBy(*groups).agg(*[F.max(v).alias(v) for v in values])
 
 
-def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than the cluster has cores.
-
-    A log exported as a few large row groups scans in a few tasks, which would
-    leave per-row decoding on a few cores.  Partitioning on the message key
-    spreads it, and a later deduplication on a superset of the key reuses the
-    partitioning instead of shuffling again.  Inputs with enough splits are left
-    alone, so large logs are never shuffled raw.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(k) for k in keys])
-
-
 def read_log(spark: SparkSession, root: str, columns: list[str] | None = None,
-             topics: list[str] | None = None, spread: bool = True) -> DataFrame:
+             topics: list[str] | None = None) -> DataFrame:
     """Log rows as exported (repeats included), optionally only some columns and topics.
 
     Per-row decoding can run on these rows before ``distinct_messages``: repeats
@@ -81,7 +66,7 @@ def read_log(spark: SparkSession, root: str, columns: list[str] | None = None,
     if columns is not None:
         wanted = MESSAGE_KEY + [c for c in columns if c not in MESSAGE_KEY]
         log = log.select(*wanted)
-    return spread_small_input(log, MESSAGE_KEY) if spread else log
+    return log
 
 
 def read_messages(spark: SparkSession, root: str, columns: list[str] | None = None,
@@ -123,20 +108,15 @@ def collect_control(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) ->
     return rows
 
 
-# Upper bound on rows of a per-partition table (one row per topic partition) broadcast to the log.
-MAX_PARTITION_ROWS = 1_000_000
-
-
-def per_partition_broadcast(df: DataFrame, what: str, limit: int = MAX_PARTITION_ROWS) -> DataFrame:
-    """A per-partition table (offset bounds, stored offsets, read ranges) as a broadcast side.
+def per_partition_broadcast(df: DataFrame, what: str) -> DataFrame:
+    """A per-partition table (offset bounds, stored offsets, read ranges), stored and read back.
 
-    Such tables have one row per topic partition, so they are control data: the
-    rows are collected after a size check and broadcast, and the log joins them
-    without being shuffled (a hot partition never lands in one reducer).
+    Spark then knows its size and broadcasts it when it is below its own threshold, so the log
+    joins it without being shuffled; nothing is collected and no number of partitions is too many.
     """
-    rows = collect_control(df, what, limit)
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, df.schema))
+    path = new_work_dir(df.sparkSession, what.replace(" ", "-"))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -47,3 +47,18 @@ def test_json_object_check(spark):
     df = spark.createDataFrame(rows, "t string, want boolean")
     for r in df.select(is_json_object(F.col("t")).alias("got"), "want").collect():
         assert r.got == r.want
+
+
+def test_text_around_an_object_is_refused(spark):
+    bad = ['{"a":1}{"b":2}', '{"a":1} x}', "{'a':1}", '{"a":1},{"b":2}', '{"a":1},"b":{}', '{"a":1}}', "[]", "", "null"]
+    good = ['{"a":1}', ' {"a":{"b":[1,{}]}}\n', "{}", '{"a":"}{"}']
+    df = spark.createDataFrame([(t, t in good) for t in bad + good], "t string, want boolean")
+    assert df.where(is_json_object(F.col("t")) != F.col("want")).collect() == []
+
+
+def test_integer_with_a_line_break_is_refused(spark):
+    from loglake.functions.textfn import INTEGER_ANY, integer_or_null
+
+    df = spark.createDataFrame([("123\n",), ("-12",), ("1 ",)], "t string")
+    for pattern in (INTEGER_ANY, r"^-?[0-9]{1,18}\z"):
+        assert [r[0] for r in df.select(integer_or_null(F.col("t"), pattern)).collect()] == [None, -12, None]

@@ -1,23 +1,4 @@
-"""Schema registry behaviour: register, look up by id, latest per topic, not found."""
-
-from loglake.sources.registry import SchemaRegistry
-
-
-def test_registry_contract():
-    reg = SchemaRegistry()
-    assert reg.latest_for("test") is None
-    assert reg.schema("test", 1) is None
-    reg, first = reg.register("test", "my-schema")
-    assert reg.schema("test", first) == "my-schema"
-    assert reg.latest_for("test") == (first, "my-schema")
-    assert reg.schema("test", 987654) is None
-    reg, second = reg.register("test", "my-schema-2")
-    assert reg.schema("test", first) == "my-schema" and reg.schema("test", second) == "my-schema-2"
-    assert reg.latest_for("test") == (second, "my-schema-2")
-    assert reg.latest_for("test-2") is None and reg.schema("test-2", first) is None
-    reg, again = reg.register("test", "my-schema-2")
-    assert again == reg.latest_for("test")[0]
-    assert reg.schema("test", first) == "my-schema"
+"""Schema ids belong to the topic they are registered for."""
 
 
 def test_ids_resolve_only_for_their_topic(spark, sf01):
