@@ -82,7 +82,7 @@ def pivotal_rounding(items: DataFrame, seed: int = 7) -> DataFrame:
     ``items`` has ``group``, ``row`` (unique), ``size`` (above 0) and ``p``. Returns ``row`` and
     ``extra`` (0 or 1). Only a group's last open row breaks the sum, by at most half its size.
     """
-    counts = items.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    counts = saved(items.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "groups")
     now = items.join(counts, "group").withColumn("block", F.pmod(F.xxhash64("row", F.lit(seed)), F.col("blocks"))).drop("blocks")
     blocks = counts.agg(F.max("blocks")).first()[0] or 0
     start = F.struct(F.lit(None).cast(ITEM).alias("open"), F.array().alias("settled")).cast(STATE)
@@ -137,7 +137,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 
 def _closer(mix: DataFrame, most: int) -> DataFrame:
     """Give or take one copy of the one document per source that brings its total closest to the target."""
-    missing = mix.groupBy("group").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))
+    missing = saved(mix.groupBy("group").agg(
+        (F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing")), "missing-words")
     may = F.when(F.col("missing") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
     change = (mix.join(missing, "group").where(may & (F.col("size") > 0) & (F.col("size") < 2 * F.abs("missing")))
               .groupBy("group").agg(F.min(F.struct(F.abs(F.abs("missing") - F.col("size")), "row",
@@ -151,10 +152,16 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
           source_col: str = "source") -> DataFrame:
     """The rows of the mix, with all their columns: a row with several copies appears that often."""
     numbered_docs = saved(docs.withColumn("mixed_row", F.monotonically_increasing_id()), "numbered")
-    copies = saved(mix_sources(numbered_docs, weights, most, "mixed_row", text_col, source_col)
-                   .where("copies > 0").select(F.col("doc_id").alias("taken_row"), "copies"), "mix")
-    return (numbered_docs.join(copies, F.col("mixed_row") == F.col("taken_row"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies").cast("long")))).select(*docs.columns))
+    # A row number holds the writing task and the place in its output. One array of copies per
+    # task is about a byte per row, far smaller than a table of rows to join the texts with.
+    copies = mix_sources(numbered_docs, weights, most, "mixed_row", text_col, source_col).select(
+        F.shiftright("doc_id", 33).alias("task"), F.struct("doc_id", F.col("copies").cast("tinyint").alias("n")).alias("copy"))
+    by_task = saved(copies.groupBy("task").agg(F.array_sort(F.collect_list("copy")).alias("rows"))
+                    .select(F.col("task").alias("mixed_task"), F.transform("rows", lambda r: r["n"]).alias("mixed_copies")), "mix")
+    place = F.col("mixed_row").bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
+    return (numbered_docs.join(by_task, F.shiftright("mixed_row", 33) == F.col("mixed_task"))
+            .withColumn("mixed_copies", F.get("mixed_copies", place)).where("mixed_copies > 0")
+            .withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), F.col("mixed_copies").cast("int")))).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
