@@ -10,7 +10,7 @@ from loglake.operators import filters, offsets
 from loglake.session import new_work_dir
 from loglake.settings import SNAPSHOT_NOW_MS
 from loglake.sources.registry import schema_versions_frame
-from loglake.sources.tables import (PARTITION_KEY, per_partition_broadcast, read_messages, read_table,
+from loglake.sources.tables import (PARTITION_KEY, per_partition_broadcast, read_log, read_messages, read_table,
                                     topic_patterns, topic_settings)
 
 
@@ -231,8 +231,8 @@ def partition_skew_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_members(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null keys per partition (about 1% error)."""
-    msgs = read_messages(spark, root, ["key"])
-    return msgs.groupBy(*PARTITION_KEY).agg(
+    log = read_log(spark, root, ["key"])  # repeated rows do not change the estimate
+    return log.groupBy(*PARTITION_KEY).agg(
         F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys_estimate"))
 
 
