@@ -1,0 +1,225 @@
+"""Avro's binary encoding as Spark columns, so records are read and written without leaving the JVM.
+
+Covers what event schemas use: boolean, int, long, string, records, and unions of null with one
+other type. A schema with anything else is refused when the job is planned.
+
+Reading goes through a record from left to right, one step for each number or string in it. A
+payload that breaks the encoding gives a null position from there on.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, functions as F, types as T
+
+SIMPLE = {"boolean": T.BooleanType(), "int": T.IntegerType(), "long": T.LongType(), "string": T.StringType()}
+
+
+class AvroError(ValueError):
+    """A schema outside the supported types."""
+
+
+def parse_schema(schema_json: str) -> dict:
+    """The schema as nested dicts: ``type``, and ``name`` and ``fields`` or ``branches``."""
+    named: dict[str, dict] = {}
+
+    def node(schema: str | list | dict, space: str) -> dict:
+        if isinstance(schema, list):
+            branches = [node(s, space) for s in schema]
+            if len(branches) != 2 or [b["type"] for b in branches].count("null") != 1:
+                raise AvroError(f"only unions of null and one type are supported, not {schema}")
+            return {"type": "union", "branches": branches}
+        if isinstance(schema, str):
+            if schema in SIMPLE or schema == "null":
+                return {"type": schema}
+            found = named.get(schema) or named.get(f"{space}.{schema}")
+            if found is None:
+                raise AvroError(f"unsupported or unknown type {schema}")
+            return found
+        if schema["type"] != "record":
+            return node(schema["type"], space)
+        space = schema.get("namespace", space)
+        name = schema["name"] if "." in schema["name"] or not space else f"{space}.{schema['name']}"
+        fields = [{"name": f["name"], "type": node(f["type"], space)}
+                  | ({"default": f["default"]} if "default" in f else {}) for f in schema["fields"]]
+        named[name] = {"type": "record", "name": name, "fields": fields}
+        return named[name]
+
+    return node(json.loads(schema_json), "")
+
+
+def without_null(schema: dict) -> dict:
+    """The one type of a union with null; any other schema itself."""
+    return next(b for b in schema["branches"] if b["type"] != "null") if schema["type"] == "union" else schema
+
+
+def spark_type(schema: dict) -> T.DataType:
+    schema = without_null(schema)
+    if schema["type"] == "record":
+        return T.StructType([T.StructField(f["name"], spark_type(f["type"])) for f in schema["fields"]])
+    return SIMPLE[schema["type"]]
+
+
+# ---------------------------------------------------------------- reading
+
+PARSED = "struct<end:int,skip:int,values:array<struct<number:bigint,text:string>>>"
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _steps(schema: dict) -> list[tuple[str, int]]:
+    """What to read in turn, and how many steps a union skips when it holds null."""
+    if schema["type"] == "record":
+        return [step for f in schema["fields"] for step in _steps(f["type"])]
+    if schema["type"] == "union":
+        inner = _steps(without_null(schema))
+        return [("null first" if schema["branches"][0]["type"] == "null" else "null last", len(inner)), *inner]
+    return [(schema["type"], 0)]
+
+
+def reading_steps(schema: dict) -> Column:
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(skips).alias("skips")) for kind, skips in _steps(schema)])
+
+
+def _read_number(data: Column, pos: Column) -> Column:
+    """Seven bits a byte, lowest first; a set high bit means that more follow. Sign in the lowest bit."""
+    def number(code: Column) -> Column:
+        size = F.shiftright(F.length(code), 1)
+        bits = F.when(size == 1, F.conv(code, 16, 10).cast("long")).otherwise(F.aggregate(
+            F.sequence(size, F.lit(1), F.lit(-1)), F.lit(0).cast("long"),
+            lambda high, i: F.shiftleft(high, 7).bitwiseOR(
+                F.conv(F.substr(code, 2 * i - 1, F.lit(2)), 16, 10).cast("long").bitwiseAND(F.lit(127)))))
+        beyond_64_bits = (size == 10) & ~F.substr(code, F.lit(19)).isin("00", "01")
+        return F.when((code != "") & ~beyond_64_bits, F.struct(bits.alias("bits"), (pos + size).alias("end")))
+
+    code = F.regexp_extract(F.hex(F.substr(data, pos, F.lit(10))), "^(?:[89A-F].)*[0-7].", 0)
+    return once(once(code, number), lambda n: F.when(n.end.isNotNull(), F.struct(
+        F.shiftrightunsigned(n.bits, 1).bitwiseXOR(-n.bits.bitwiseAND(F.lit(1))).alias("value"), n.end.alias("end"))))
+
+
+def read_values(steps: Column, data: Column, pos: Column) -> Column:
+    """The values that start at byte ``pos`` (from 1), one per step, and the position after them.
+
+    The steps are data, so the plan has the same size for any schema and any number of them.
+    """
+    def state(end: Column, skip: Column, values: Column, number: Column, text: Column) -> Column:
+        value = F.struct(number.cast("long").alias("number"), text.cast("string").alias("text"))
+        return F.struct(end.cast("int").alias("end"), skip.cast("int").alias("skip"),
+                        F.array_append(values, value).alias("values"))
+
+    def read(done: Column, step: Column) -> Column:
+        def after(n: Column) -> Column:
+            text = step.kind == "string"
+            fits = (F.when(text, n.value.between(F.lit(0), F.octet_length(data) - n.end + 1))
+                    .when(step.kind == "int", n.value.between(-2**31, 2**31 - 1))
+                    .when(step.kind == "boolean", n.value.isin(0, -1))
+                    .when(step.kind.startswith("null"), n.value.isin(0, 1)).otherwise(True))
+            length = F.when(text & fits, n.value.cast("int")).otherwise(0)
+            is_null = n.value == F.when(step.kind == "null first", 0).when(step.kind == "null last", 1)
+            return state(F.when(fits, n.end + length), F.when(is_null, step.skips).otherwise(0), done["values"], n.value,
+                         F.when(text, F.make_valid_utf8(F.substr(data, n.end, length).cast("string"))))
+
+        return F.when(done.skip > 0, state(done.end, done.skip - 1, done["values"], F.lit(None), F.lit(None))).otherwise(
+            once(_read_number(data, done.end), after))
+
+    start = F.struct(pos.alias("end"), F.lit(0).alias("skip"), F.array().alias("values")).cast(PARSED)
+    return F.aggregate(steps, start, read)
+
+
+def record(schema: dict, values: Column) -> Column:
+    """The record that the values of its steps make up."""
+    def build(schema: dict, at: int) -> tuple[Column, int]:
+        if schema["type"] == "union":
+            value, end = build(without_null(schema), at + 1)
+            holds = F.get(values, F.lit(at)).number == (1 if schema["branches"][0]["type"] == "null" else 0)
+            return F.when(holds, value), end
+        if schema["type"] != "record":
+            value = F.get(values, F.lit(at))
+            return value.text if schema["type"] == "string" else value.number.cast(SIMPLE[schema["type"]]), at + 1
+        fields = []
+        for f in schema["fields"]:
+            value, at = build(f["type"], at)
+            fields.append(value.alias(f["name"]))
+        return F.struct(*fields), at
+
+    return build(schema, 0)[0]
+
+
+def read_block(schema: dict, data: Column, count: Column) -> Column:
+    """The ``count`` records that stand one after another in ``data``, as an array."""
+    start = F.struct(F.lit(1).alias("end"), F.array().cast(T.ArrayType(spark_type(schema))).alias("rows"))
+    return F.aggregate(
+        F.sequence(F.lit(1), count), start,
+        lambda done, _: once(read_values(reading_steps(schema), data, done.end), lambda got: F.struct(
+            got.end.alias("end"), F.array_append(done.rows, record(schema, got["values"])).alias("rows"))),
+        lambda done: done.rows)
+
+
+# ---------------------------------------------------------------- another version's schema
+
+def can_resolve(writer: dict, reader: dict) -> bool:
+    """Whether values of the writer's schema can be read as the reader's."""
+    writer, reader = without_null(writer), without_null(reader)
+    if writer["type"] != "record" or reader["type"] != "record":
+        return writer["type"] == reader["type"] or (writer["type"], reader["type"]) == ("int", "long")
+    written = {f["name"]: f["type"] for f in writer["fields"]}
+    return all(can_resolve(written[f["name"]], f["type"]) if f["name"] in written else "default" in f
+               for f in reader["fields"])
+
+
+def resolve(value: Column, writer: dict, reader: dict) -> Column:
+    """A value as the reader's schema has it: fields by name, int widened, defaults for missing fields."""
+    writer, reader = without_null(writer), without_null(reader)
+    if reader["type"] != "record":
+        return value.cast(spark_type(reader))
+    written = {f["name"]: f["type"] for f in writer["fields"]}
+    fields = [(resolve(value.getField(f["name"]), written[f["name"]], f["type"]) if f["name"] in written
+               else default_column(f)).alias(f["name"]) for f in reader["fields"]]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def default_column(field: dict) -> Column:
+    """A field's default, null where it has none."""
+    kind = spark_type(field["type"])
+    default = field.get("default")
+    if isinstance(default, dict):
+        return F.from_json(F.lit(json.dumps(default)), kind)
+    return F.lit(default).cast(kind)
+
+
+# ---------------------------------------------------------------- writing
+
+def _number_bytes(number: Column) -> Column:
+    def code(bits: Column) -> Column:
+        size = F.ceil(F.length(bits) / 7).cast("int")
+        padded = F.lpad(bits, size * 7, F.lit("0"))
+        return F.transform(F.sequence(size, F.lit(1), F.lit(-1)), lambda i: F.lpad(F.conv(F.concat(
+            F.when(i > 1, "1").otherwise("0"), F.substr(padded, 7 * i - 6, F.lit(7))), 2, 16), 2, "0"))
+
+    number = number.cast("long")
+    bits = F.bin(F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63)))
+    return F.unhex(F.array_join(once(bits, code), ""))
+
+
+def write_value(schema: dict, value: Column) -> Column:
+    """The value's bytes; null where the schema has no place for it, such as a null it does not allow."""
+    kind = schema["type"]
+    if kind == "long":
+        return _number_bytes(value)
+    if kind == "int":
+        return F.when(value.between(-2**31, 2**31 - 1), _number_bytes(value))
+    if kind == "boolean":
+        return F.unhex(F.when(value, "01").when(~value, "00"))
+    if kind == "string":
+        return F.concat(_number_bytes(F.octet_length(value)), value.cast("binary"))
+    if kind == "union":
+        null_first = schema["branches"][0]["type"] == "null"
+        null_code, value_code = ("00", "02") if null_first else ("02", "00")
+        return F.when(value.isNull(), F.unhex(F.lit(null_code))).otherwise(
+            F.concat(F.unhex(F.lit(value_code)), write_value(without_null(schema), value)))
+    return F.concat(*[write_value(f["type"], value.getField(f["name"])) for f in schema["fields"]])

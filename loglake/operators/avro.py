@@ -1,119 +1,65 @@
 """Avro payloads: framed binary messages, JSON-encoded records and schema-version lookups.
 
-Framed binary decoding runs in ``mapInArrow`` (Arrow batches, one Python call per
-batch) with the small schema registry shipped to the tasks.  JSON-encoded Avro
-is decoded JVM-side with Spark's variant parser.  Version lookups are joins with
-the registry table.
+Everything runs as Spark expressions; a topic's few registered schemas are part of the plan.
+Version lookups are joins with the registry table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.functions import avro_binary as avro
-from loglake.functions.framing import frame_magic_ok, frame_schema_id
-from loglake.session import ship_package
+from loglake.functions import avro_columns as avro
+from loglake.functions.framing import FRAME_HEADER_BYTES, frame_magic_ok, frame_schema_id
 from loglake.sources.registry import SchemaRegistry
 
 STATUS_OK = "ok"
-_EMPTY_RECORD = '{"type": "record", "name": "NoSchema", "fields": []}'
 
 
-def arrow_type(dt: T.DataType) -> pa.DataType:
-    """Arrow type of a Spark type (the subset Avro records map to)."""
-    if isinstance(dt, T.StructType):
-        return pa.struct([pa.field(f.name, arrow_type(f.dataType), True) for f in dt.fields])
-    if isinstance(dt, T.ArrayType):
-        return pa.list_(arrow_type(dt.elementType))
-    if isinstance(dt, T.MapType):
-        return pa.map_(arrow_type(dt.keyType), arrow_type(dt.valueType))
-    simple = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(),
-              T.BinaryType: pa.binary(), T.BooleanType: pa.bool_(), T.DoubleType: pa.float64(),
-              T.FloatType: pa.float32(), T.NullType: pa.null()}
-    for cls, at in simple.items():
-        if isinstance(dt, cls):
-            return at
-    raise TypeError(f"no Arrow type for {dt}")
-
-
-def reader_struct(schema_json: str) -> T.StructType:
-    st = avro.spark_type(avro.parse_schema(schema_json))
-    if not isinstance(st, T.StructType):
-        raise TypeError("a topic's reader schema must be a record")
-    return st
-
-
-def decode_framed(df: DataFrame, registry: SchemaRegistry, reader_topic: str,
-                  value: str = "value") -> DataFrame:
-    """Decode framed Avro messages of one topic and resolve them to that topic's latest schema.
+def decode_framed(df: DataFrame, registry: SchemaRegistry, topic: str, value: str = "value") -> DataFrame:
+    """Decode framed Avro messages of one topic and resolve them to its latest schema.
 
     Adds ``schema_id`` (when at least 5 bytes exist), ``avro_status`` (null_value,
-    bad_magic, unknown_schema, bad_body, unresolvable when the body decodes but
-    cannot be read as the reader schema, or ok) and ``record`` (a struct in the
-    reader schema, null unless ok).  Ids are looked up for the row's own topic.
+    bad_magic, unknown_schema, bad_body, unresolvable when the body decodes but its
+    schema cannot be read as the latest one, or ok) and ``record`` (a struct in the
+    latest schema, null unless ok).  Only ids registered for the topic are known.
     """
-    ship_package(df.sparkSession)
-    latest = registry.latest_for(reader_topic)
+    latest = registry.latest_for(topic)
+    frame, schema_id = F.col(value), frame_schema_id(F.col(value))
+    reader = avro.parse_schema(latest[1]) if latest else None
     # A topic without a schema of its own still gets its frames checked; nothing decodes.
-    reader_json = latest[1] if latest is not None else _EMPTY_RECORD
-    rtype = reader_struct(reader_json)
-    schemas = {k: v for k, v in registry.by_id.items()}
-    out_schema = T.StructType(df.schema.fields + [
-        T.StructField("schema_id", T.IntegerType(), True),
-        T.StructField("avro_status", T.StringType(), True),
-        T.StructField("record", rtype, True),
-    ])
-    arrow_record = arrow_type(rtype)
-    value_index = df.columns.index(value)
-    topic_index = df.columns.index("topic")
-
-    def run(batches):
-        reader = avro.parse_schema(reader_json)
-        writers: dict = {}
-        for batch in batches:
-            values = batch.column(value_index).to_pylist()
-            topics = batch.column(topic_index).to_pylist()
-            ids, statuses, records = [], [], []
-            for topic, v in zip(topics, values):
-                sid = int.from_bytes(v[1:5], "big", signed=True) if v is not None and len(v) >= 5 else None
-                ids.append(sid)
-                rec = None
-                if v is None:
-                    status = "null_value"
-                elif len(v) < 5 or v[0] != 0:
-                    status = "bad_magic"
-                elif (topic, sid) not in schemas or latest is None:
-                    status = "unknown_schema"
-                else:
-                    key = (topic, sid)
-                    if key not in writers:
-                        writers[key] = avro.parse_schema(schemas[key])
-                    try:
-                        rec = avro.to_spark_value(reader, avro.decode(v, writers[key], reader, offset=5))
-                        status = STATUS_OK
-                    except (avro.AvroError, IndexError, ValueError, KeyError):
-                        rec = None
-                        try:
-                            avro.decode(v, writers[key], writers[key], offset=5)
-                            status = "unresolvable"
-                        except (avro.AvroError, IndexError, ValueError, KeyError):
-                            status = "bad_body"
-                statuses.append(status)
-                records.append(rec)
-            arrays = list(batch.columns) + [
-                pa.array(ids, type=pa.int32()),
-                pa.array(statuses, type=pa.string()),
-                pa.array(records, type=arrow_record),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=list(batch.schema.names) + [
-                "schema_id", "avro_status", "record"])
-
-    return df.mapInArrow(run, out_schema)
+    rtype = avro.spark_type(reader) if reader else T.StructType([])
+
+    ids_of: dict[str, list[int]] = {}  # versions often repeat an earlier text under a new id
+    for (owner, registered), text in registry.by_id.items():
+        if owner == topic and latest:
+            ids_of.setdefault(text, []).append(registered)
+    writers = [(schema_id.isin(ids), avro.parse_schema(text)) for text, ids in ids_of.items()]
+
+    def of_writer(choose: Callable[[dict], Column], otherwise: Column) -> Column:
+        return reduce(lambda rest, w: F.when(w[0], choose(w[1])).otherwise(rest), writers, otherwise)
+
+    def outcome(body: Column) -> Column:
+        status = (F.when(frame.isNull(), "null_value").when(~frame_magic_ok(frame), "bad_magic")
+                  .when(~of_writer(lambda _: F.lit(True), F.lit(False)), "unknown_schema")
+                  .when(body.end.isNull(), "bad_body")
+                  .when(of_writer(lambda w: F.lit(avro.can_resolve(w, reader)), F.lit(False)), STATUS_OK)
+                  .otherwise("unresolvable"))
+        nothing = F.lit(None).cast(rtype)
+        record = of_writer(lambda w: avro.resolve(avro.record(w, body["values"]), w, reader)
+                           if avro.can_resolve(w, reader) else nothing, nothing)
+        return F.struct(schema_id.alias("schema_id"), status.alias("avro_status"),
+                        F.when(body.end.isNotNull(), record).alias("record"))
+
+    steps = F.when(frame_magic_ok(frame), of_writer(avro.reading_steps, F.lit(None)))
+    body = (avro.read_values(steps, frame, F.lit(FRAME_HEADER_BYTES + 1)) if writers
+            else F.lit(None).cast(avro.PARSED))
+    # A generator's columns are worked out once, also when a later filter asks for the status.
+    return df.select("*", F.inline(F.transform(F.array(body), outcome)))
 
 
 def encode_framed(df: DataFrame, schema_id: int, schema_json: str, fields: dict[str, str],
@@ -121,31 +67,14 @@ def encode_framed(df: DataFrame, schema_id: int, schema_json: str, fields: dict[
     """Encode rows as framed Avro messages: byte 0, the 4-byte big-endian id, the binary body.
 
     ``fields`` maps each Avro field name to the column holding it (struct columns
-    become records).  A row that does not fit the schema gets a null frame.
+    become records); fields without a column take their default.  A row that does
+    not fit the schema gets a null frame.
     """
-    ship_package(df.sparkSession)
     schema = avro.parse_schema(schema_json)
-    names = list(fields)
-    cols = [fields[n] for n in names]
-    src = df.select(*df.columns)
-    out_schema = T.StructType(src.schema.fields + [T.StructField(out, T.BinaryType(), True)])
-    prefix = b"\x00" + int(schema_id).to_bytes(4, "big", signed=True)
-    positions = [src.columns.index(c) for c in cols]
-
-    def run(batches):
-        for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in positions]
-            frames = []
-            for row in zip(*columns):
-                record = dict(zip(names, row))
-                try:
-                    frames.append(prefix + avro.encode(record, schema))
-                except (avro.AvroError, TypeError, ValueError, OverflowError):
-                    frames.append(None)
-            yield pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(frames, type=pa.binary())],
-                                             names=list(batch.schema.names) + [out])
-
-    return src.mapInArrow(run, out_schema)
+    header = F.unhex(F.lit("00" + int(schema_id).to_bytes(4, "big", signed=True).hex()))
+    values = [avro.write_value(f["type"], F.col(fields[f["name"]]) if f["name"] in fields else avro.default_column(f))
+              for f in schema["fields"]]
+    return df.withColumn(out, F.concat(header, *values))
 
 
 # ---------------------------------------------------------------- JSON-encoded Avro
@@ -162,8 +91,7 @@ def _json_field_check(parent: Column, name: str, schema: dict):
 
 
 _KIND = {"long": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
-_SPARK = {"long": "bigint", "int": "int", "string": "string", "boolean": "boolean",
-          "double": "double", "float": "float"}
+_SPARK = {"long": "bigint", "int": "int", "string": "string", "boolean": "boolean"}
 
 
 def _value_check(sub: Column, schema: dict):
@@ -179,16 +107,8 @@ def _value_check(sub: Column, schema: dict):
             num = F.try_variant_get(sub, "$", "bigint")
             valid = valid & num.between(-2**31, 2**31 - 1)
         return F.coalesce(valid, F.lit(False)), F.try_variant_get(sub, "$", _SPARK[t])
-    if t in ("double", "float"):
-        valid = ~missing & (kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"))
-        return F.coalesce(valid, F.lit(False)), F.try_variant_get(sub, "$", _SPARK[t])
     if t == "union":
-        branches = schema["branches"]
-        non_null = [b for b in branches if b["type"] != "null"]
-        has_null = len(non_null) < len(branches)
-        if len(non_null) != 1:
-            raise avro.AvroError("only [null, T] unions are decoded from JSON")
-        b = non_null[0]
+        b = avro.without_null(schema)
         bname = b.get("name", b["type"])
         inner = F.try_variant_get(sub, f"$['{bname}']", "variant")
         inner_ok, inner_val = _value_check(inner, b)
@@ -196,14 +116,14 @@ def _value_check(sub: Column, schema: dict):
             one_key = _variant_kind(sub) == F.lit(f"OBJECT<{bname}: {_KIND[b['type']]}>")
         else:
             one_key = F.size(F.json_object_keys(F.to_json(sub))) == 1
-        valid = (is_null & F.lit(has_null)) | (~missing & ~is_null & one_key & inner_ok)
+        valid = is_null | (~missing & ~is_null & one_key & inner_ok)
         return F.coalesce(valid, F.lit(False)), F.when(~is_null, inner_val)
     if t == "record":
         checks = [_json_field_check(sub, f["name"], f["type"]) for f in schema["fields"]]
         valid = (~missing & _variant_kind(sub).startswith("OBJECT<"))
         for (ok, _), f in zip(checks, schema["fields"]):
             field_missing = F.try_variant_get(sub, f"$.{f['name']}", "variant").isNull()
-            allowed_missing = F.lit(f["default"] is not avro._NO_DEFAULT) & field_missing
+            allowed_missing = F.lit("default" in f) & field_missing
             valid = valid & (ok | allowed_missing)
         value = F.struct(*[val.alias(f["name"]) for (_, val), f in zip(checks, schema["fields"])])
         return F.coalesce(valid, F.lit(False)), value

@@ -1,16 +1,17 @@
 """Compaction of hourly records into daily copies: keys, deduplication and file sizing.
 
 Deduplication is an aggregation (``max_by`` over a struct of the whole row),
-not a window: the hash aggregate keeps one partial survivor per key in each map
-task, so a key holding a third of all rows is reduced before the shuffle.
+not a window: each map task keeps one survivor per key, so a key holding a third
+of all rows is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.settings import COMPACTION_BYTES_PER_FILE, COMPACTION_DEFAULT_MAX_FILES
+from loglake.sources.tables import stored
 
 
 def key_column(name: str) -> Column:
@@ -74,11 +75,17 @@ def output_file_count(input_bytes: Column, cap: Column) -> Column:
     return F.least(by_size, F.coalesce(cap, F.lit(COMPACTION_DEFAULT_MAX_FILES)).cast("long")).cast("int")
 
 
-def spread_over_files(rows: DataFrame, files: Column, group: list[str]) -> DataFrame:
-    """Repartition so each group is written as ``files`` files of similar size.
+def deal_to_files(rows: DataFrame, files: DataFrame, group: list[str]) -> DataFrame:
+    """Deal each group's rows evenly to as many tasks as it is to have files.
 
-    The salt is a hash of the whole row modulo the group's file count, so a large
-    day is split over several tasks and a small one stays in one file.
+    ``files`` holds a count per group (column ``files``); a group without one gets one file.
+    Tasks are numbered through all groups, so each writes one file of one group.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.greatest(files, F.lit(1)))
-    return rows.withColumn("_file", salt).repartition(*[F.col(g) for g in group], F.col("_file")).drop("_file")
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    planned = rows.select(*group).distinct().join(files, group, "left").select(
+        *group, F.coalesce("files", F.lit(1)).alias("_files"))
+    planned = stored(planned.withColumn("_first", F.coalesce(F.sum("_files").over(before), F.lit(0))), "planned-files")
+    tasks = planned.agg(F.sum("_files")).first()[0] or 1
+    task = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+    return (rows.join(planned, group, "left").repartitionById(tasks, F.coalesce(task, F.lit(0)).cast("int"))
+            .select(*rows.columns))

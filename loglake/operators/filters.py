@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loglake.functions.checksum import checksum_ok
-from loglake.sources.tables import PARTITION_KEY, per_partition_broadcast
+from loglake.sources.tables import PARTITION_KEY, stored
 
 
 def _full_match(patterns: list[str]) -> str:
@@ -52,7 +52,7 @@ def horizon_cut(events: DataFrame, horizon_ms: int) -> DataFrame:
     """
     first = events.groupBy(*PARTITION_KEY).agg(
         F.min_by(F.struct("log_offset", "event_ms"), "log_offset").alias("_first"))
-    first = per_partition_broadcast(first.select(*PARTITION_KEY, F.col("_first.log_offset").alias("t0_offset"),
+    first = stored(first.select(*PARTITION_KEY, F.col("_first.log_offset").alias("t0_offset"),
                                                  F.col("_first.event_ms").alias("t0_ms")), "first events")
     late = (events.join(first, PARTITION_KEY)
             .where((F.col("log_offset") > F.col("t0_offset"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglake.sources.tables import PARTITION_KEY, per_partition_broadcast
+from loglake.sources.tables import PARTITION_KEY, stored
 
 
 def partition_bounds(messages: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def with_stored(bounds: DataFrame, stored: DataFrame, how: str = "left") -> Data
 
 def resume_filter(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Messages at or after the partition's stored offset; all messages where none is stored."""
-    joined = messages.join(per_partition_broadcast(stored, "stored offsets"), PARTITION_KEY, "left")
+    joined = messages.join(stored(stored, "stored offsets"), PARTITION_KEY, "left")
     return (joined.where(F.col("stored_offset").isNull() | (F.col("log_offset") >= F.col("stored_offset")))
             .drop("stored_offset"))
 
@@ -67,7 +67,7 @@ def resume_filter(messages: DataFrame, stored: DataFrame) -> DataFrame:
 def range_filter(messages: DataFrame, ranges: DataFrame, start: str = "start_offset",
                  end: str = "end_offset") -> DataFrame:
     """Messages with start <= log_offset < end of their partition's range (inner join)."""
-    small = per_partition_broadcast(ranges.select(*PARTITION_KEY, start, end), "read ranges")
+    small = stored(ranges.select(*PARTITION_KEY, start, end), "read ranges")
     joined = messages.join(small, PARTITION_KEY, "inner")
     return joined.where((F.col("log_offset") >= F.col(start)) & (F.col("log_offset") < F.col(end)))
 

@@ -11,9 +11,9 @@ from loglake.operators import audit
 from loglake.operators import avro as avro_ops
 from loglake.session import new_work_dir
 from loglake.settings import DEFAULT_TZ, SNAPSHOT_NOW_MS, UNKNOWN_SERVER, UNKNOWN_SERVICE
-from loglake.sinks.landing import land_hourly_folders, read_hourly_folders, write_errors
+from loglake.sinks.landing import land_hourly_folders, write_errors
 from loglake.sources.registry import load_registry, schema_versions_frame
-from loglake.sources.tables import read_messages, read_table, topic_settings, topics_with_decoder
+from loglake.sources.tables import read_messages, read_table, stored, topic_settings, topics_with_decoder
 
 MEMBER_UPDATES = "member_updates"
 PROFILE_CHANGES = "profile_changes"
@@ -140,8 +140,6 @@ def ingest_avro_topics(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NO
     to an error table (``<out_dir>/errors``) with their status as the reason.
     Returns the landed records read back.
     """
-    from pyspark import StorageLevel
-
     settings = topic_settings(spark, root)
     registry = load_registry(spark, root)
     out_dir = out_dir or new_work_dir(spark, "avro-topics")
@@ -162,15 +160,12 @@ def ingest_avro_topics(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NO
             _field_or_null(rtype, "channel", "string").alias("channel"),
             _field_or_null(rtype, "detail", "string").alias("detail"),
             reason.alias("reason"), "value", "checksum"))
-    batch = avro_ops.union_all(decoded).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        land_hourly_folders(batch.where(F.col("reason").isNull()).drop("reason", "value", "checksum")
-                            .withColumn("table_name", F.col("topic")), f"{out_dir}/lake", tz)
-        write_errors(batch.where(F.col("reason").isNotNull()).select(
-            "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
-    finally:
-        batch.unpersist()
-    return read_hourly_folders(spark, f"{out_dir}/lake").select(
+    batch = stored(avro_ops.union_all(decoded), "avro-messages")
+    landed = land_hourly_folders(batch.where(F.col("reason").isNull()).drop("reason", "value", "checksum")
+                                 .withColumn("table_name", F.col("topic")), f"{out_dir}/lake", tz)
+    write_errors(batch.where(F.col("reason").isNotNull()).select(
+        "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
+    return landed.select(
         "topic", "partition_id", "log_offset", "schema_id", "event_ms", "server", "service", "member_id", "action",
         "channel", "detail")
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.operators import compaction
 from loglake.operators.filters import hidden_path
 from loglake.operators.lake import day_of_path
-from loglake.plans.lake_reports import lake_data_files, stale_partitions
+from loglake.plans.lake_reports import lake_data_files, size_output_files, stale_partitions
 from loglake.session import new_work_dir
-from loglake.sinks.landing import swap_in, write_sized_partitions
+from loglake.sinks.landing import swap_in
 from loglake.settings import DEFAULT_TZ, SNAPSHOT_NOW_MS
-from loglake.sources.tables import read_table, table_policies
+from loglake.sources.tables import read_table, stored, table_policies
 
 RECORD_COLUMNS = ["partition_id", "log_offset", "event_ms", "member_id", "action", "channel", "detail"]
 
@@ -67,106 +69,79 @@ def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _file_counts(spark: SparkSession, root: str, tz: str) -> DataFrame:
-    from loglake.plans.lake_reports import size_output_files
+def _publish_days(spark: SparkSession, root: str, rows: DataFrame, out: str, tz: str) -> DataFrame:
+    """Write each (table, day) of ``rows`` in its planned number of files and read all daily copies back.
 
-    return size_output_files(spark, root, tz).select("table_name", "day", "files")
+    Days are written to a new staging folder and then swapped in one by one (a rename), so a
+    reader sees the old or the new copy of a day, never a part of one.
+    """
+    files = size_output_files(spark, root, tz).select("table_name", "day", "files")
+    staging = f"{out}/.staging-{uuid.uuid4().hex}"
+    (compaction.deal_to_files(rows, files, ["table_name", "day"])
+     .write.partitionBy("table_name", "day").parquet(staging))
+    swap_in(staging, f"{out}/daily")
+    back = spark.read.schema(rows.schema).parquet(f"{out}/daily")
+    return back.select(*rows.columns, F.col("_metadata.file_path").alias("_written_file"))
 
 
-def compact_daily(spark: SparkSession, root: str, out: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Rewrite each day of hourly records as daily files (no key: every row kept), read back.
+def _merged_days(spark: SparkSession, root: str, days: DataFrame, tz: str) -> DataFrame:
+    """Daily and hourly records of ``days`` (table_name, day) together, none twice.
 
-    Days are written under staging with dynamic partition overwrite and sized
-    by the per-day file count, so a rerun gives the same rows.
+    Records that name their source message stay once per message.  Others cannot be told apart,
+    so hourly ones count only from files newer than the daily copy, or if there is none.
     """
+    files = lake_data_files(spark, root, tz)
+    copies = files.where(F.col("tier") == "daily").groupBy("table_name", "day").agg(F.max("mtime_ms").alias("_daily_ms"))
+    days = stored(days.distinct().join(copies, ["table_name", "day"], "left"), "days-to-merge")
+    daily = _rows(spark, root, "daily").join(days.drop("_daily_ms"), ["table_name", "day"])
+    hourly = _rows(spark, root, "hourly").join(days, ["table_name", "day"])
+    named = F.col("partition_id").isNotNull() & F.col("log_offset").isNotNull()
+    once = compaction.dedup_by_key(
+        daily.unionByName(hourly.drop("_daily_ms")).where(named), ("partition_id", "log_offset"), ["table_name"],
+        order=F.struct(F.col("file_path")))
+    times = files.select(F.col("path").alias("file_path"), "mtime_ms").dropDuplicates(["file_path"])
+    newer = hourly.where(~named).join(times, "file_path", "left").where(
+        F.col("_daily_ms").isNull() | (F.col("mtime_ms") > F.col("_daily_ms"))).drop("_daily_ms", "mtime_ms")
+    return once.unionByName(daily.where(~named)).unionByName(newer)
+
+
+def compact_daily(spark: SparkSession, root: str, out: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Rewrite each day of hourly records as a few daily files, every row kept; read back."""
     out = out or new_work_dir(spark, "daily")
-    rows = _rows(spark, root, "hourly")
-    counts = _file_counts(spark, root, tz)
-    sized = rows.join(counts, ["table_name", "day"], "left").withColumn("files", F.coalesce("files", F.lit(1)))
-    spread = compaction.spread_over_files(sized, F.col("files"), ["table_name", "day"]).drop("files")
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "day").parquet(out))
-    back = spark.read.parquet(out)
-    return _flat(back.withColumn("day", F.col("day").cast("date")), False)
+    return _publish_days(spark, root, _flat(_rows(spark, root, "hourly"), False), out, tz).drop("_written_file")
 
 
 def recompact_late_data(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
     """Merge late hourly records into the existing daily copy of days whose hourly files are
-    newer than the copy, without doubling rows.
-
-    The merged days are written to ``<out>/staging`` and then swapped into
-    ``<out>/daily`` one day folder at a time (a rename), so a reader sees either
-    the old or the new copy of a day, never a partial one.  Returns the merged
-    copy read back.
-    """
+    newer than the copy, without doubling rows.  Returns the merged copy read back."""
     files = lake_data_files(spark, root, tz)
-    newest_daily = (files.where(F.col("tier") == "daily").groupBy("table_name", "day")
-                    .agg(F.max("mtime_ms").alias("daily_ms")))
-    hourly_files = files.where(F.col("tier") == "hourly").select("table_name", "day", "path", "mtime_ms")
-    late_days = (hourly_files.join(newest_daily, ["table_name", "day"])
-                 .where(F.col("mtime_ms") > F.col("daily_ms"))
-                 .select("table_name", "day", "daily_ms").distinct())
-    daily = _rows(spark, root, "daily").join(late_days, ["table_name", "day"], "left_semi")
-    hourly = (_rows(spark, root, "hourly").join(late_days, ["table_name", "day"])
-              .join(hourly_files.select(F.col("path").alias("file_path"), F.col("mtime_ms").alias("_mt")),
-                    "file_path", "left"))
-    merged_keyed = (daily.unionByName(hourly.drop("daily_ms", "_mt"))
-                    .where(F.col("partition_id").isNotNull() & F.col("log_offset").isNotNull()))
-    once = compaction.dedup_by_key(merged_keyed, ("partition_id", "log_offset"), ["table_name"],
-                                   order=F.struct(F.col("file_path")))
-    unkeyed_daily = daily.where(F.col("partition_id").isNull() | F.col("log_offset").isNull())
-    unkeyed_hourly = (hourly.where((F.col("partition_id").isNull() | F.col("log_offset").isNull())
-                                   & (F.col("_mt") > F.col("daily_ms"))).drop("daily_ms", "_mt"))
-    merged = _flat(once.unionByName(unkeyed_daily).unionByName(unkeyed_hourly), False)
+    newest = files.groupBy("table_name", "day").pivot("tier", ["daily", "hourly"]).agg(F.max("mtime_ms"))
+    late = newest.where(F.col("hourly") > F.col("daily")).select("table_name", "day")
     out = out or new_work_dir(spark, "recompact")
-    write_sized_partitions(merged, f"{out}/staging", ["table_name", "day"])
-    swap_in(f"{out}/staging", f"{out}/daily")
-    back = spark.read.parquet(f"{out}/daily")
-    return back.select("table_name", F.col("day").cast("date").alias("day"), "partition_id", "log_offset", "event_ms",
-                       "member_id", "header_guid", "action", "channel", "detail")
+    merged = _flat(_merged_days(spark, root, late, tz), False)
+    return _publish_days(spark, root, merged, out, tz).drop("_written_file")
 
 
 def daily_compaction(spark: SparkSession, root: str, out: str | None = None, tz: str = DEFAULT_TZ,
                      now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Rebuild each stale day of each lake table as deduplicated daily files.
 
-    Stale days come from the file listing; their hourly records are merged with
-    the existing daily copy (each source message once), deduplicated on the
-    table's key, spread over the sized number of files, written to staging and
-    then published with a dynamic partition overwrite of those days only.
+    Stale days come from the file listing; their hourly records are merged with the existing
+    daily copy, deduplicated on the table's key, and swapped in as the planned number of files.
     Returns one row per rebuilt day with its input and output rows and files.
     """
     out = out or new_work_dir(spark, "compaction")
-    policies = table_policies(spark, root)
     stale = stale_partitions(spark, root, tz, now_ms).select("table_name", "day")
-    hourly = _rows(spark, root, "hourly").join(stale, ["table_name", "day"], "left_semi")
-    daily = _rows(spark, root, "daily").join(stale, ["table_name", "day"], "left_semi")
-    merged = hourly.unionByName(daily)
-    keyed = merged.where(F.col("partition_id").isNotNull() & F.col("log_offset").isNotNull())
-    once = compaction.dedup_by_key(keyed, ("partition_id", "log_offset"), ["table_name", "day"],
-                                   order=F.struct(F.col("file_path")))
-    merged = once.unionByName(merged.where(F.col("partition_id").isNull() | F.col("log_offset").isNull()))
-    parts = []
-    for table, pol in sorted(policies.items()):
-        if pol.dedup_key:
-            parts.append(compaction.dedup_by_key(merged.where(F.col("table_name") == table), pol.dedup_key,
-                                                 ["table_name", "day"]))
-    keyed_tables = [t for t, p in policies.items() if p.dedup_key]
-    parts.append(merged.where(~F.col("table_name").isin(keyed_tables)))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    counts = _file_counts(spark, root, tz)
-    sized = result.join(counts, ["table_name", "day"], "left").withColumn("files", F.coalesce("files", F.lit(1)))
-    spread = compaction.spread_over_files(sized, F.col("files"), ["table_name", "day"]).drop("files")
-    # Dynamic partition overwrite stages the new days and moves them into place at job
-    # commit, replacing only the rebuilt days.
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "day").parquet(out + "/daily"))
-    written = spark.read.parquet(out + "/daily").withColumn("day", F.col("day").cast("date"))
+    merged = stored(_merged_days(spark, root, stale, tz), "merged-days")
+    keys = {table: policy.dedup_key for table, policy in table_policies(spark, root).items() if policy.dedup_key}
+    result = merged.where(~F.col("table_name").isin(*keys))
+    for table, key in sorted(keys.items()):
+        result = result.unionByName(compaction.dedup_by_key(
+            merged.where(F.col("table_name") == table), key, ["table_name", "day"]))
+    written = _publish_days(spark, root, result, out, tz)
     rows_in = merged.groupBy("table_name", "day").agg(F.count("*").alias("rows_in"))
-    rows_out = (written.withColumn("_file", F.col("_metadata.file_path")).groupBy("table_name", "day")
-                .agg(F.count("*").alias("rows_out"), F.count_distinct("_file").alias("files")))
+    rows_out = written.groupBy("table_name", "day").agg(
+        F.count("*").alias("rows_out"), F.count_distinct("_written_file").alias("files"))
     return rows_in.join(rows_out, ["table_name", "day"], "left")
 
 

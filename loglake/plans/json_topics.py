@@ -12,9 +12,9 @@ from loglake.functions.timefn import local_floor_ms, local_path
 from loglake.operators import decode, filters
 from loglake.session import new_work_dir
 from loglake.settings import DEFAULT_TZ, MS_PER_HOUR, SNAPSHOT_NOW_MS
-from loglake.sinks.landing import land_hourly_folders, read_hourly_folders, write_errors
+from loglake.sinks.landing import land_hourly_folders, write_errors
 from loglake.sources.tables import (MESSAGE_KEY, PARTITION_KEY, distinct_messages, distinct_with_values,
-                                    per_partition_broadcast, read_log, topic_settings, topics_with_decoder)
+                                    read_log, stored, topic_settings, topics_with_decoder)
 
 PAGE_VIEWS = "page_views"
 
@@ -177,7 +177,7 @@ def pull_horizon(spark: SparkSession, root: str, horizon_ms: int = MS_PER_HOUR)
     """Per page-view partition: where a run with a one-hour horizon stops, rows read and deferred."""
     msgs = distinct_messages(read_log(spark, root, [], [PAGE_VIEWS]))
     events = page_view_events(spark, root)
-    cut = per_partition_broadcast(filters.horizon_cut(events, horizon_ms), "horizon cuts")
+    cut = stored(filters.horizon_cut(events, horizon_ms), "horizon cuts")
     joined = msgs.join(cut, PARTITION_KEY, "inner")
     read = F.col("cut_offset").isNull() | (F.col("log_offset") <= F.col("cut_offset"))
     return joined.groupBy(*PARTITION_KEY, "t0_offset", "cut_offset").agg(
@@ -206,22 +206,15 @@ def ingest_json_topics(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
     their reason to an error table (``<out_dir>/errors``).  Returns the landed
     records read back, with their event time and hourly folder.
     """
-    from pyspark import StorageLevel
-
     out_dir = out_dir or new_work_dir(spark, "json-topics")
-    msgs = json_messages(spark, root, None, now_ms, ["reason", "event_ms", "text", "value", "checksum"])
-    msgs = msgs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = msgs.where(F.col("reason").isNull()).select(
-            lake_table_name(F.col("topic")).alias("table_name"), "topic", "partition_id", "log_offset", "event_ms",
-            F.col("text").alias("record"))
-        land_hourly_folders(good, f"{out_dir}/lake", tz)
-        write_errors(msgs.where(F.col("reason").isNotNull()).select(
-            "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
-    finally:
-        msgs.unpersist()
-    back = read_hourly_folders(spark, f"{out_dir}/lake")
-    return back.select("topic", "partition_id", "log_offset", "event_ms", "dir", "record")
+    msgs = stored(json_messages(spark, root, None, now_ms, ["reason", "event_ms", "value", "checksum"]), "json-messages")
+    good = msgs.where(F.col("reason").isNull()).select(
+        lake_table_name(F.col("topic")).alias("table_name"), "topic", "partition_id", "log_offset", "event_ms",
+        utf8_text(F.col("value")).alias("record"))
+    landed_rows = land_hourly_folders(good, f"{out_dir}/lake", tz)
+    write_errors(msgs.where(F.col("reason").isNotNull()).select(
+        "topic", "partition_id", "log_offset", "reason", "value", "checksum"), f"{out_dir}/errors")
+    return landed_rows.select("topic", "partition_id", "log_offset", "event_ms", "dir", "record")
 
 
 def verify_checksum(spark: SparkSession, root: str) -> DataFrame:

@@ -214,13 +214,12 @@ def write_under_schema(spark: SparkSession, root: str, table: str, schema_json:
     -> event_ms); a field with no column takes its default; the Spark schema is
     derived from the Avro one.
     """
-    from loglake.functions import avro_binary as avro
-    from loglake.operators.avro import reader_struct
+    from loglake.functions import avro_columns as avro
     from loglake.operators.lake import day_of_path
 
     names = {"memberId": "member_id", "timestamp": "event_ms"}
     schema = avro.parse_schema(schema_json)
-    st = reader_struct(schema_json)
+    st = avro.spark_type(schema)
     rows = read_table(spark, root, "hourly_rows").where(F.col("table_name") == table).withColumn(
         "day", day_of_path("file_path"))
     cols = []
@@ -229,8 +228,7 @@ def write_under_schema(spark: SparkSession, root: str, table: str, schema_json:
         if col in rows.columns:
             cols.append(F.col(col).cast(fs.dataType).alias(f["name"]))
         else:
-            default = f["default"] if f["default"] is not avro._NO_DEFAULT else None
-            cols.append(F.lit(default).cast(fs.dataType).alias(f["name"]))
+            cols.append(avro.default_column(f).alias(f["name"]))
     rows.select(*cols, "day").to(st.add("day", "date")).write.mode("overwrite").partitionBy("day").parquet(path)
 
 

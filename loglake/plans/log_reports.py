@@ -10,7 +10,7 @@ from loglake.operators import filters, offsets
 from loglake.session import new_work_dir
 from loglake.settings import SNAPSHOT_NOW_MS
 from loglake.sources.registry import schema_versions_frame
-from loglake.sources.tables import (PARTITION_KEY, per_partition_broadcast, read_log, read_messages, read_table,
+from loglake.sources.tables import (PARTITION_KEY, stored, read_log, read_messages, read_table,
                                     topic_patterns, topic_settings)
 
 
@@ -72,7 +72,7 @@ def skip_to_latest(spark: SparkSession, root: str) -> DataFrame:
     bounds = offsets.partition_bounds(msgs).join(_stored(spark, root), PARTITION_KEY, "left")
     bounds = bounds.withColumn("previous_start", offsets.in_bounds_start(
         F.col("stored_offset"), F.col("earliest_offset"), F.col("latest_offset")))
-    starts = per_partition_broadcast(bounds.select(*PARTITION_KEY, "previous_start"), "previous starts")
+    starts = stored(bounds.select(*PARTITION_KEY, "previous_start"), "previous starts")
     skipped = (msgs.join(starts, PARTITION_KEY)
                .where(F.col("log_offset") >= F.col("previous_start"))
                .groupBy(*PARTITION_KEY).agg(F.count("*").alias("skipped_messages")))
@@ -90,7 +90,7 @@ def _capped_ranges(spark: SparkSession, root: str):
         cap = F.when(F.col("topic") == t, F.lit(c)) if cap is None else cap.when(F.col("topic") == t, F.lit(c))
     bounds = offsets.partition_bounds(msgs).withColumn("row_cap", cap.cast("long"))
     ranges = offsets.plan_ranges(bounds, _stored(spark, root), row_cap=F.col("row_cap"))
-    return msgs, per_partition_broadcast(ranges, "capped read ranges")
+    return msgs, stored(ranges, "capped read ranges")
 
 
 def cap_rows_per_partition(spark: SparkSession, root: str) -> DataFrame:

@@ -1,30 +1,32 @@
-"""Files written into lake folders by executor tasks, read back, and deleted only when owned.
-
-``write_folders`` repartitions rows by their target folder (salted so a large
-folder is spread over several tasks), sorts each task's rows by folder and
-streams them into files with one file open at a time.  Every file is written
-under a hidden temporary name and moved to a name fixed by the task's partition
-id, so a retried or speculative task replaces its own output instead of adding
-to it.  File systems are reached through ``pyarrow.fs`` (local, HDFS, S3, GCS).
+"""Files in lake folders: written by Spark or by tasks, read back, and deleted only when owned.
+
+``write_folders`` is for formats that Spark writes itself. Spark's ``partitionBy`` names folders
+``key=value``, so it fills a staging folder, whose parts tasks then move to their place in the lake.
+``write_record_files`` is for SequenceFiles and Avro containers, which Spark cannot write to several
+folders, or at all; each task streams its rows into files with one file open at a time, under a
+hidden name until the file is whole. File systems are reached through ``pyarrow.fs`` (local, HDFS,
+S3, GCS).
 """
 
 from __future__ import annotations
 
-import json
 import os
 import posixpath
+import urllib.parse
 import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.functions import avro_binary as avro
+from loglake.functions import avro_columns
 from loglake.session import ship_package
 from loglake.sinks import formats
 
-_OWNED_ROOTS: set[str] = set()
+_OWNED_ROOTS: dict[str, str] = {}  # path on its file system -> as it was given
+STAGING = ".staging"
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("dir", T.StringType()), T.StructField("file", T.StringType()),
@@ -66,7 +68,7 @@ def claim_new_root(root: str) -> str:
     if fs.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{root} already exists; writers only fill new roots")
     fs.create_dir(base, recursive=True)
-    _OWNED_ROOTS.add(base.rstrip("/"))
+    _OWNED_ROOTS[base.rstrip("/")] = root
     return base
 
 
@@ -74,301 +76,144 @@ def owned_roots() -> list[str]:
     return sorted(_OWNED_ROOTS)
 
 
-class _Text:
-    ext = ".txt"
+# ---------------------------------------------------------------- Spark's own formats
 
-    def __init__(self, stream, opts):
-        self.stream = stream
-        self.sep = opts.get("line_sep", "\n").encode("utf-8")
+def write_folders(rows: DataFrame, root: str, form: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write rows to ``<root>/<dir>/part-*`` in Spark's format ``form`` and return them read back.
 
-    def write(self, row):
-        self.stream.write(row["line"].encode("utf-8") + self.sep)
-
-    def close(self):
-        pass
-
-
-class _Seq:
-    ext = ".seq"
-
-    def __init__(self, stream, opts):
-        self.w = formats.SequenceFileWriter(stream)
-
-    def write(self, row):
-        self.w.write(int(row["key"]), row["value"])
-
-    def close(self):
-        pass
-
-
-class _Avro:
-    """Avro container under one schema; the envelope (partition id and offset of each
-    record, in order) is kept in the header metadata as an Avro-encoded record."""
-
-    ext = ".avro"
-    ENVELOPE = {"type": "record", "name": "Envelope", "fields": [
-        {"name": "partition_id", "type": {"type": "array", "items": ["null", "int"]}},
-        {"name": "log_offset", "type": {"type": "array", "items": ["null", "long"]}}]}
-
-    def __init__(self, stream, opts):
-        self.stream = stream
-        self.opts = opts
-        self.records = []
-        self.pids = []
-        self.offsets = []
-
-    def write(self, row):
-        self.records.append(row["record"])
-        self.pids.append(row.get("partition_id"))
-        self.offsets.append(row.get("log_offset"))
-
-    def close(self):
-        env = avro.encode({"partition_id": self.pids, "log_offset": self.offsets},
-                          avro.parse_schema(self.ENVELOPE))
-        w = formats.AvroContainerWriter(self.stream, self.opts["schema_json"], self.opts.get("codec", "deflate"),
-                                        self.opts.get("level", 6), {"loglake.envelope": env})
-        for r in self.records:
-            w.write(r)
-        w.close()
-
-
-class _Parquet:
-    """Parquet file of the row columns (all but the folder), written in row groups."""
-
-    ext = ".parquet"
-    ROW_GROUP = 65_536
-
-    def __init__(self, stream, opts):
-        import pyarrow.parquet as pq
-
-        self.schema = opts["arrow_schema"]
-        self.writer = pq.ParquetWriter(stream, self.schema, compression="snappy")
-        self.rows = []
+    ``dir`` is a column of the rows.  Rows are dealt to tasks in ranges of folders, so a folder
+    with many rows is written by several tasks and small folders share one.  ``root`` must be new.
+    """
+    spark = rows.sparkSession
+    claim_new_root(root)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(tasks, F.col("dir"), F.xxhash64(*rows.columns))
+     .write.partitionBy("dir").option("maxRecordsPerFile", max_rows_per_file).format(form).save(f"{root}/{STAGING}"))
+    _move_to_place(spark, root)
+    return read_folders(spark, root, form, T.StructType([f for f in rows.schema if f.name != "dir"]))
 
-    def write(self, row):
-        self.rows.append(row)
-        if len(self.rows) >= self.ROW_GROUP:
-            self.flush()
 
-    def flush(self):
-        if self.rows:
-            self.writer.write_table(pa.Table.from_pylist(self.rows, schema=self.schema))
-            self.rows = []
+def _move_to_place(spark: SparkSession, root: str) -> None:
+    """Move every ``dir=<folder>`` of the staging folder to ``<root>/<folder>``, from tasks."""
+    from pyarrow import fs as pafs
 
-    def close(self):
-        self.flush()
-        self.writer.close()
+    ship_package(spark)
+    fs, top = _fs(root)
+    staged = [(e.base_name,) for e in fs.get_file_info(pafs.FileSelector(f"{top}/{STAGING}"))
+              if e.type == pafs.FileType.Directory]
+    if staged:
+        def move(names: Iterator[T.Row]) -> None:
+            fs, top = _fs(root)
+            for name, in names:
+                source, target = f"{top}/{STAGING}/{name}", f"{top}/{urllib.parse.unquote(name.removeprefix('dir='))}"
+                if fs.get_file_info(source).type != pafs.FileType.NotFound:  # else an earlier attempt moved it
+                    fs.create_dir(posixpath.dirname(target), recursive=True)
+                    fs.move(source, target)
+
+        spark.createDataFrame(staged, "name string").repartition(
+            spark.sparkContext.defaultParallelism).foreachPartition(move)
+    fs.delete_dir(f"{top}/{STAGING}")
+
+
+def read_folders(spark: SparkSession, root: str, form: str, schema: T.StructType) -> DataFrame:
+    """Rows below ``root`` with their folder ``dir``.
+
+    Each table's folder is named to Spark, which otherwise skips names that start with '_'.
+    """
+    from pyarrow import fs as pafs
 
+    fs, top = _fs(root)
+    tables = [f"{root}/{e.base_name}" for e in fs.get_file_info(pafs.FileSelector(top))
+              if e.type == pafs.FileType.Directory]
+    if not tables:
+        return spark.createDataFrame([], T.StructType([T.StructField("dir", T.StringType()), *schema]))
+    rows = (spark.read.schema(schema).option("recursiveFileLookup", True).option("lineSep", "\n")
+            .format(form).load(tables))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_replace(F.substring_index(path, f"{top}/", -1), "/[^/]*$", "")
+    return rows.select(folder.alias("dir"), *schema.fieldNames())
 
-_KINDS = {"text": _Text, "sequence": _Seq, "avro": _Avro, "parquet": _Parquet}
 
+# ---------------------------------------------------------------- SequenceFiles and Avro containers
 
-def write_folders(df: DataFrame, root: str, kind: str, folder_col: str = "dir",
-                  files_per_folder: int = 1, max_rows_per_file: int = 1_000_000,
-                  **opts) -> DataFrame:
-    """Write rows into ``<root>/<folder>/part-*`` files and return the manifest (dir, file, rows).
+def write_record_files(df: DataFrame, root: str, kind: str, max_rows_per_file: int = 1_000_000,
+                       schema_json: str | None = None) -> DataFrame:
+    """Write rows into ``<root>/<dir>/part-*`` files and return the manifest (dir, file, rows).
 
-    ``kind`` is text (column ``line``), sequence (``key`` long, ``value`` text),
-    avro (``record`` struct, optional ``partition_id`` and ``log_offset``; option
-    ``schema_json``) or parquet (every column but the folder).  ``root`` must be
-    new; the run owns what it writes there.
+    ``kind`` is sequence (columns ``key`` long, ``value`` text) or avro (column ``record``, a
+    struct of ``schema_json``).  ``root`` must be new; the run owns what it writes there.
     """
     spark = df.sparkSession
     ship_package(spark)
-    if kind == "parquet":
-        from loglake.operators.avro import arrow_type
-
-        fields = [f for f in df.schema.fields if f.name != folder_col]
-        opts["arrow_schema"] = pa.schema([pa.field(f.name, arrow_type(f.dataType), True) for f in fields])
-    base = claim_new_root(root)
-    writer_cls = _KINDS[kind]
-    cols = df.columns
-    # Files per folder follow the folder's size, so a hot folder is written by
-    # several tasks instead of one.  The per-folder counts are one row per folder.
-    from loglake.sources.tables import collect_control
-
-    counts = df.groupBy(folder_col).agg(F.count("*").alias("_rows"))
-    sizes = collect_control(counts, "output folders", 10_000_000)
-    files = spark.createDataFrame(
-        [(r[folder_col], max(files_per_folder, -(-r["_rows"] // max_rows_per_file))) for r in sizes],
-        T.StructType([T.StructField(folder_col, T.StringType()), T.StructField("_files", T.LongType())]))
-    salted = df.join(F.broadcast(files), folder_col).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_files")))
-    parts = (salted.repartition(F.col(folder_col), F.col("_salt"))
-             .sortWithinPartitions(folder_col).drop("_salt", "_files").select(*cols))
-    root_uri = root
+    if kind == "avro":
+        df = df.select("dir", avro_columns.write_value(avro_columns.parse_schema(schema_json), F.col("record")).alias("record"))
+    claim_new_root(root)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = df.repartitionByRange(tasks, F.col("dir"), F.xxhash64(*df.columns)).sortWithinPartitions("dir")
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        fs, top = _fs(root_uri)
-        pid = TaskContext.get().partitionId()
-        state = {"dir": None, "stream": None, "writer": None, "tmp": None, "final": None, "rows": 0, "seq": 0}
-        manifest = []
-
-        def finish():
-            if state["writer"] is None:
-                return
-            state["writer"].close()
-            state["stream"].close()
-            fs.move(state["tmp"], state["final"])
-            manifest.append((state["dir"], posixpath.basename(state["final"]), state["rows"]))
-            state.update(writer=None, stream=None, rows=0)
-
-        def start(folder):
-            d = posixpath.join(top, folder)
-            fs.create_dir(d, recursive=True)
-            name = f"part-{pid:05d}-{state['seq']:04d}{writer_cls.ext}"
-            state["seq"] += 1
-            state["final"] = posixpath.join(d, name)
-            state["tmp"] = posixpath.join(d, f".{name}.{uuid.uuid4().hex}.tmp")
-            state["stream"] = fs.open_output_stream(state["tmp"])
-            state["writer"] = writer_cls(state["stream"], opts)
-            state["dir"] = folder
+        fs, top = _fs(root)
+        task, files = TaskContext.get().partitionId(), 0
+        folder = writer = None
+        written = []
+
+        def finish() -> None:
+            if writer:
+                writer.close()
+                fs.move(hidden, f"{top}/{folder}/{name}")
+                written.append({"dir": folder, "file": name, "rows": writer.rows})
 
         for batch in batches:
             for row in batch.to_pylist():
-                folder = row[folder_col]
-                if folder != state["dir"] or state["rows"] >= max_rows_per_file:
+                if row["dir"] != folder or writer.rows >= max_rows_per_file:
                     finish()
-                    start(folder)
-                if kind == "parquet":
-                    row = {k: v for k, v in row.items() if k != folder_col}
-                state["writer"].write(row)
-                state["rows"] += 1
+                    folder = row["dir"]
+                    name = f"part-{task:05d}-{files:04d}.{'seq' if kind == 'sequence' else kind}"
+                    files += 1
+                    fs.create_dir(f"{top}/{folder}", recursive=True)
+                    hidden = f"{top}/{folder}/.{name}.{uuid.uuid4().hex}"
+                    stream = fs.open_output_stream(hidden)
+                    writer = (formats.SequenceFileWriter(stream) if kind == "sequence"
+                              else formats.AvroContainerWriter(stream, schema_json))
+                writer.write(row)
         finish()
-        if manifest:
-            d, f, r = zip(*manifest)
-            yield pa.RecordBatch.from_arrays([pa.array(d, pa.string()), pa.array(f, pa.string()),
-                                              pa.array(r, pa.int64())], names=["dir", "file", "rows"])
-
-    manifest_path = root.rstrip("/") + "/_manifest"
-    parts.mapInArrow(run, MANIFEST_SCHEMA).write.mode("overwrite").parquet(manifest_path)
-    if kind == "parquet":
-        schema = T.StructType([f for f in df.schema.fields if f.name != folder_col])
-        spark.createDataFrame([(schema.json(),)], "schema string").write.mode("overwrite").parquet(
-            root.rstrip("/") + "/_schema")
-    return spark.read.parquet(manifest_path)
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
 
+    parts.mapInArrow(run, MANIFEST_SCHEMA).write.parquet(f"{root}/_manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root.rstrip("/") + "/_manifest").select("dir", "file")
 
-
-def read_files(spark: SparkSession, root: str, out: T.StructType, parse) -> DataFrame:
-    """Rows of every file ``write_folders`` wrote below ``root``, parsed inside tasks.
-
-    The manifest (one row per file) is spread over the cluster and each task
-    opens its files through ``pyarrow.fs``; ``parse(data: bytes, dir: str)``
-    yields row tuples in ``out``'s order, ``dir`` first.  Nothing is listed on the
-    driver, and no file is skipped for its name (Spark's own listing skips names
-    starting with '_' or '.', as in a ``_heartbeats`` table).
-    """
+def _read_record_files(spark: SparkSession, root: str, schema: str, parse: Callable[[bytes], list[dict]]) -> DataFrame:
+    """Rows that ``parse`` finds in the files of the manifest, with their folder, one file at a time."""
     ship_package(spark)
-    base_uri = root.rstrip("/")
-    files = _manifest(spark, root)
-    cores = spark.sparkContext.defaultParallelism
-    files = files.repartition(max(cores, 1), "dir", "file")
-    arrow_out = pa.schema([pa.field(f.name, _arrow(f.dataType), True) for f in out.fields])
-
-    def run(batches):
-        fs, top = _fs(base_uri)
-        for b in batches:
-            rows = []
-            for d, f in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                with fs.open_input_file(posixpath.join(top, d, f)) as fh:
-                    data = fh.read()
-                rows.extend(parse(data, d))
-            cols = list(zip(*rows)) if rows else [[] for _ in out.fields]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), type=t.type) for c, t in zip(cols, arrow_out)],
-                                             schema=arrow_out)
-
-    return files.mapInArrow(run, out)
-
-
-def _arrow(dt):
-    from loglake.operators.avro import arrow_type
-
-    return arrow_type(dt)
-
-
-def read_parquet_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the Parquet files below ``root`` with their folder ``dir`` (relative to the root)."""
-    schema_json = spark.read.parquet(root.rstrip("/") + "/_schema").first()[0]
-    rows_schema = T.StructType.fromJson(json.loads(schema_json))
-    out = T.StructType([T.StructField("dir", T.StringType())] + rows_schema.fields)
-    names = rows_schema.fieldNames()
-
-    def parse(data: bytes, d: str):
-        import io
+    files = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest").select("dir", "file")
 
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(io.BytesIO(data))
-        cols = [table.column(n).to_pylist() for n in names]
-        for values in zip(*cols):
-            yield (d, *values)
-
-    return read_files(spark, root, out, parse)
-
-
-def read_text_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the text files below ``root`` with their folder (relative to the root)."""
-    out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("line", T.StringType())])
-
-    def parse(data: bytes, d: str):
-        for line in data.decode("utf-8").split("\n")[:-1]:
-            yield d, line
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, top = _fs(root)
+        for batch in batches:
+            for file in batch.to_pylist():
+                with fs.open_input_file(f"{top}/{file['dir']}/{file['file']}") as stream:
+                    yield pa.RecordBatch.from_pylist([{"dir": file["dir"], **row} for row in parse(stream.read())])
 
-    return read_files(spark, root, out, parse)
+    return files.repartition(spark.sparkContext.defaultParallelism, "dir", "file").mapInArrow(run, schema)
 
 
 def read_sequence_folders(spark: SparkSession, root: str) -> DataFrame:
     """(key, value) pairs of the SequenceFiles below ``root`` with their folder."""
-    out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("key", T.LongType()),
-                        T.StructField("value", T.StringType())])
-
-    def parse(data: bytes, d: str):
-        for k, v in formats.read_sequence_file(data):
-            yield d, k, v
-
-    return read_files(spark, root, out, parse)
+    return _read_record_files(spark, root, "dir string, key long, value string", formats.read_sequence_file)
 
 
-def read_avro_folders(spark: SparkSession, root: str, reader_json: str | None = None) -> DataFrame:
-    """Records of the Avro container files below ``root`` with their folder and envelope.
+def read_avro_folders(spark: SparkSession, root: str, schema_json: str) -> DataFrame:
+    """Records of the Avro containers below ``root``, all written with ``schema_json``, and their folder."""
+    blocks = _read_record_files(spark, root, "dir string, records long, data binary", formats.read_container)
+    records = avro_columns.read_block(avro_columns.parse_schema(schema_json), F.col("data"), F.col("records").cast("int"))
+    return blocks.select("dir", F.explode(records).alias("record"))
 
-    Records are resolved to ``reader_json`` (default: the schema of the first file).
-    """
-    from loglake.operators.avro import reader_struct
-
-    if reader_json is None:
-        first = _manifest(spark, root).first()
-        fs, top = _fs(root)
-        with fs.open_input_file(posixpath.join(top, first["dir"], first["file"])) as fh:
-            meta, _ = avro.read_container(fh.read())
-        reader_json = meta["avro.schema"].decode("utf-8")
-    rtype = reader_struct(reader_json)
-    out = T.StructType([T.StructField("dir", T.StringType()), T.StructField("partition_id", T.IntegerType()),
-                        T.StructField("log_offset", T.LongType()), T.StructField("record", rtype)])
-    envelope_schema = _Avro.ENVELOPE
-
-    def parse(data: bytes, d: str):
-        reader = avro.parse_schema(reader_json)
-        meta, blocks = avro.read_container(data)
-        writer = avro.parse_schema(meta["avro.schema"].decode("utf-8"))
-        env = (avro.decode(meta["loglake.envelope"], avro.parse_schema(envelope_schema))
-               if "loglake.envelope" in meta else {"partition_id": [], "log_offset": []})
-        i = 0
-        for count, raw in blocks:
-            for rec in avro.decode_block(raw, count, writer, reader):
-                pid = env["partition_id"][i] if i < len(env["partition_id"]) else None
-                off = env["log_offset"][i] if i < len(env["log_offset"]) else None
-                yield d, pid, off, avro.to_spark_value(reader, rec)
-                i += 1
-
-    return read_files(spark, root, out, parse)
 
+# ---------------------------------------------------------------- deletion
 
 def delete_owned(spark: SparkSession, paths: DataFrame, dry_run: bool = True) -> DataFrame:
     """Delete files listed in ``paths`` (column ``path``) that lie below a root this run created,
@@ -386,12 +231,12 @@ def delete_owned(spark: SparkSession, paths: DataFrame, dry_run: bool = True) ->
     if dry_run or not roots:
         return marked.select("path", F.lit(False).alias("deleted"))
     out = T.StructType([T.StructField("path", T.StringType()), T.StructField("deleted", T.BooleanType())])
-    roots_local = list(roots)
+    given = {r: _OWNED_ROOTS.get(r, r) for r in roots}
 
     def run(batches):
         from pyarrow import fs as pafs
 
-        fs = pafs.LocalFileSystem()
+        systems = {r: _fs(root)[0] for r, root in given.items()}
         for b in batches:
             ps = b.column("path").to_pylist()
             owned = b.column("_owned").to_pylist()
@@ -400,14 +245,17 @@ def delete_owned(spark: SparkSession, paths: DataFrame, dry_run: bool = True) ->
                 if not ok:
                     done.append(False)
                     continue
+                top = next(r for r in given if p.startswith(r + "/"))
+                fs, parent = systems[top], posixpath.dirname(p)
                 try:
                     fs.delete_file(p)
                     done.append(True)
                 except FileNotFoundError:
                     done.append(False)
                     continue
-                parent = posixpath.dirname(p)
-                top = next(r for r in roots_local if p.startswith(r + "/"))
+                checksum = f"{parent}/.{posixpath.basename(p)}.crc"  # kept beside a file on a local disk
+                if fs.get_file_info(checksum).type != pafs.FileType.NotFound:
+                    fs.delete_file(checksum)
                 while parent.startswith(top + "/"):
                     try:
                         if fs.get_file_info(pafs.FileSelector(parent)):

@@ -8,58 +8,26 @@ proportion to its rows, so a hot hour is split over several writers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.timefn import local_path, local_wall_clock
+from loglake.functions.timefn import local_path
 from loglake.settings import DEFAULT_TZ
-
-LAKE_PARTITIONS = ["table_name", "day", "hour"]
-
-
-def with_local_hour(rows: DataFrame, event_ms: Column, tz: str = DEFAULT_TZ) -> DataFrame:
-    wall = local_wall_clock(event_ms, tz)
-    return rows.withColumn("day", F.to_date(wall)).withColumn("hour", F.hour(wall))
-
+from loglake.sinks.files import _fs, write_folders
 
 def write_sized_partitions(df: DataFrame, path: str, parts: list[str],
                            max_rows_per_file: int = 2_000_000) -> None:
-    """Partitioned Parquet write with dynamic overwrite and files sized by each folder's row count.
+    """Partitioned Parquet write with dynamic overwrite.
 
-    The row count of every output folder (one row per folder, size-checked) sets
-    how many files it gets; a salt spreads a large folder over that many tasks,
-    and an explicit task count keeps adaptive execution from merging the writers
-    into one task.  Small folders stay one file each.
+    Rows are dealt to tasks in ranges of folders: a folder with many rows is written by several
+    tasks, and small folders share one and stay one file each.
     """
-    from loglake.sources.tables import collect_control
-
-    spark = df.sparkSession
-    counts = collect_control(df.groupBy(*parts).agg(F.count("*").alias("_rows")), "output partitions", 10_000_000)
-    if not counts:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-        return
-    schema = df.select(*parts).schema.add("_files", "long")
-    sizes = spark.createDataFrame(
-        [tuple(r[c] for c in parts) + (max(1, -(-r["_rows"] // max_rows_per_file)),) for r in counts], schema)
-    cols = df.columns
-    salted = df.join(F.broadcast(sizes), parts)
-    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_files")))
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    (salted.repartition(tasks, *[F.col(c) for c in parts], F.col("_salt")).select(*cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
-
-
-def land_hourly(rows: DataFrame, path: str, tz: str = DEFAULT_TZ, extra_partitions: list[str] | None = None,
-                event_ms: str = "event_ms") -> None:
-    """Write rows (with ``table_name`` and ``event_ms``) into hourly partitions of the lake at ``path``."""
-    parts = LAKE_PARTITIONS + (extra_partitions or [])
-    write_sized_partitions(with_local_hour(rows, F.col(event_ms), tz), path, parts)
-
-
-def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    """A landed lake table with ``dir`` = ``<table>/hourly/yyyy/MM/dd/HH`` restored from its partitions."""
-    df = spark.read.parquet(path)
-    return df.withColumn("day", F.col("day").cast("date")).withColumn("hour", F.col("hour").cast("int"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, *parts, F.xxhash64(*df.columns))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows_per_file)
+     .partitionBy(*parts).parquet(path))
 
 
 def hourly_dir_of(table: Column, event_ms: Column, tz: str = DEFAULT_TZ) -> Column:
@@ -75,41 +43,29 @@ def land_hourly_folders(rows: DataFrame, root: str, tz: str = DEFAULT_TZ, table:
                         event_ms: str = "event_ms", subfolder: Column | None = None) -> DataFrame:
     """Land rows as Parquet files in ``<root>/<table>/hourly/yyyy/MM/dd/HH[/<subfolder>]``.
 
-    This is the lake's own folder layout (local time, table names with dots as
-    underscores), which ``partitionBy``'s ``key=value`` folders cannot express;
-    executor tasks write the files (see ``sinks.files.write_folders``).  Returns
-    the manifest of written files.
+    Hours are local, and dots in table names become underscores.  Returns the landed rows read
+    back, with their folder ``dir`` relative to ``root``.
     """
-    from loglake.sinks.files import write_folders
-
     folder = hourly_dir_of(F.translate(F.col(table), ".", "_"), F.col(event_ms), tz)
     if subfolder is not None:
         folder = F.concat(folder, F.lit("/"), subfolder)
     return write_folders(rows.withColumn("dir", folder), root, "parquet")
 
 
-def read_hourly_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Rows landed by ``land_hourly_folders`` with their folder ``dir`` relative to ``root``."""
-    from loglake.sinks.files import read_parquet_folders
-
-    return read_parquet_folders(spark, root)
-
-
 def swap_in(staging: str, target: str) -> list[str]:
     """Move every partition folder of a staged table into ``target``, one rename per folder.
 
-    A folder already in ``target`` is first moved aside under ``<target>/.replaced``
+    A folder already in ``target`` is first moved aside to a new place under ``<target>/.replaced``
     and the staged one renamed into its place, so readers never see a partial
     folder.  Returns the swapped folder paths (relative).
     """
     from pyarrow import fs as pafs
 
-    from loglake.sinks.files import _fs
-
     fs, src = _fs(staging)
     _, dst = _fs(target)
     fs.create_dir(dst, recursive=True)
     moved = []
+    aside = f"{dst}/.replaced/{uuid.uuid4().hex}"
     top = fs.get_file_info(pafs.FileSelector(src))
     for first in top:
         if first.type != pafs.FileType.Directory or first.base_name.startswith(("_", ".")):
@@ -121,9 +77,8 @@ def swap_in(staging: str, target: str) -> list[str]:
             final = f"{dst}/{rel}"
             fs.create_dir(f"{dst}/{first.base_name}", recursive=True)
             if fs.get_file_info(final).type != pafs.FileType.NotFound:
-                aside = f"{dst}/.replaced/{rel}"
-                fs.create_dir(f"{dst}/.replaced/{first.base_name}", recursive=True)
-                fs.move(final, aside)
+                fs.create_dir(f"{aside}/{first.base_name}", recursive=True)
+                fs.move(final, f"{aside}/{rel}")
             fs.move(second.path, final)
             moved.append(rel)
     return moved

@@ -108,11 +108,12 @@ def collect_control(df: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) ->
     return rows
 
 
-def per_partition_broadcast(df: DataFrame, what: str) -> DataFrame:
-    """A per-partition table (offset bounds, stored offsets, read ranges), stored and read back.
+def stored(df: DataFrame, what: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
 
-    Spark then knows its size and broadcasts it when it is below its own threshold, so the log
-    joins it without being shuffled; nothing is collected and no number of partitions is too many.
+    What follows reads the result instead of working it out again, and no executor's loss costs
+    more than a read.  Spark also knows the table's size then: it broadcasts a small one (offset
+    bounds, days, file counts) in a join, and nothing is collected or limited.
     """
     path = new_work_dir(df.sparkSession, what.replace(" ", "-"))
     df.write.parquet(path)

@@ -1,0 +1,48 @@
+"""Avro's binary encoding as columns: round trips, broken payloads, and other versions' schemas."""
+
+import json
+
+import pytest
+from pyspark.sql import functions as F
+
+from loglake.functions import avro_columns as avro
+
+PARCEL = avro.parse_schema(json.dumps({"type": "record", "name": "Parcel", "namespace": "shop", "fields": [
+    {"name": "grams", "type": "int"}, {"name": "fragile", "type": "boolean"},
+    {"name": "sender", "type": ["null", {"type": "record", "name": "Person", "fields": [
+        {"name": "name", "type": "string"}, {"name": "phone", "type": ["long", "null"]}]}]},
+    {"name": "receiver", "type": ["null", "Person"]}, {"name": "note", "type": "string"}]}))
+
+
+def read(spark, schema, payloads):
+    data = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(payloads)], "i int, data binary")
+    body = avro.read_values(avro.reading_steps(schema), F.col("data"), F.lit(1))
+    rows = data.select("i", avro.once(body, lambda b: F.when(b.end.isNotNull(), avro.record(schema, b["values"]))).alias("r"))
+    return [r.r for r in rows.orderBy("i").collect()]
+
+
+def test_round_trip(spark):
+    parcels = [(-1, True, ("é" * 200, 2**63 - 1), None, ""), (2**31 - 1, False, None, ("", None), "x"),
+               (-2**31, False, ("a", -2**63), ("b", 0), "\n")]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(parcels)],
+                                 "i int, p " + avro.spark_type(PARCEL).simpleString())
+    written = [bytes(r.b) for r in rows.select("i", avro.write_value(PARCEL, F.col("p")).alias("b")).orderBy("i").collect()]
+    assert read(spark, PARCEL, written) == parcels
+    assert read(spark, PARCEL, [w + b"\x00\xff" for w in written]) == parcels  # bytes after the record
+    assert read(spark, PARCEL, [written[0][:n] for n in range(len(written[0]))]) == [None] * len(written[0])
+
+
+def test_numbers_end_at_64_bits(spark):
+    schema = avro.parse_schema('{"type": "record", "name": "N", "fields": [{"name": "n", "type": "long"}]}')
+    ends = [b"\x01", b"\x03", b"\x80\x01"]
+    assert read(spark, schema, [b"\xff" * 9 + end for end in ends]) == [(-2**63,), None, None]
+
+
+def test_a_null_without_a_place_has_no_bytes(spark):
+    row = spark.createDataFrame([((1, True, None, None, None),)], "p " + avro.spark_type(PARCEL).simpleString())
+    assert row.select(avro.write_value(PARCEL, F.col("p"))).first()[0] is None
+
+
+def test_other_types_are_refused():
+    with pytest.raises(avro.AvroError):
+        avro.parse_schema('{"type": "record", "name": "R", "fields": [{"name": "a", "type": {"type": "map", "values": "long"}}]}')

@@ -1,8 +1,11 @@
 """Deduplication: survivors, null keys, a hot key, statistics, and file sizing."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from loglake.operators import compaction
+from loglake.plans import compaction_jobs
 
 SCHEMA = "table_name string, day string, file_path string, log_offset long, k string, v string"
 
@@ -44,3 +47,19 @@ def test_file_count_rule(spark):
     df = spark.createDataFrame([(0, None), (1610612736, None), (1610612735, 24), (10**13, 8)], "b long, cap int")
     got = [r.n for r in df.select(compaction.output_file_count(F.col("b"), F.col("cap")).alias("n")).collect()]
     assert got == [1, 2, 1, 8]
+
+
+def test_each_day_gets_its_planned_files(spark, tmp_root):
+    rows = spark.range(4000).select(F.lit("a").alias("t"), F.when(F.col("id") < 3000, "d1").otherwise("d2").alias("day"), "id")
+    files = spark.createDataFrame([("a", "d1", 8)], "t string, day string, files int")
+    path = os.path.join(tmp_root, "days")
+    compaction.deal_to_files(rows, files, ["t", "day"]).write.partitionBy("t", "day").parquet(path)
+    count = {d: len([f for f in os.listdir(f"{path}/t=a/day={d}") if f.startswith("part-")]) for d in ("d1", "d2")}
+    assert count == {"d1": 8, "d2": 1} and spark.read.parquet(path).count() == 4000
+
+
+def test_runs_on_one_target_give_the_same_rows(spark, sf001, tmp_root):
+    for job in (compaction_jobs.recompact_late_data, compaction_jobs.compact_daily):
+        out = os.path.join(tmp_root, job.__name__)
+        runs = [sorted(job(spark, sf001, out=out).collect(), key=repr) for _ in range(4)]
+        assert runs[0] and all(run == runs[0] for run in runs)

@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from loglake.functions import avro_binary as avro
 from loglake.sinks import files, formats
 
 
@@ -21,7 +20,7 @@ def test_sequence_files_read_by_hadoop(spark, tmp_root):
     rows += [("page_views/hourly/2024/03/05/14", 1709678712000, "")]
     df = spark.createDataFrame(rows, "dir string, key long, value string")
     root = os.path.join(tmp_root, "seq")
-    manifest = files.write_folders(df, root, "sequence")
+    manifest = files.write_record_files(df, root, "sequence")
     assert manifest.agg(F.sum("rows")).first()[0] == len(rows)
     hadoop = spark.sparkContext.sequenceFile(root + "/page_views/hourly/*/*/*/*/*.seq",
                                              "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
@@ -33,10 +32,12 @@ def test_sequence_files_read_by_hadoop(spark, tmp_root):
 def test_avro_containers_read_by_java(spark, tmp_root):
     schema = {"type": "record", "name": "R", "fields": [{"name": "a", "type": "long"},
                                                         {"name": "b", "type": ["null", "string"]}]}
-    rows = [("t/hourly/2024/03/05/13", 0, i, (i, None if i % 3 else f"v{i}")) for i in range(300)]
-    df = spark.createDataFrame(rows, "dir string, partition_id int, log_offset long, record struct<a:long,b:string>")
+    rows = [("t/hourly/2024/03/05/13", (i, None if i % 3 else f"v{i}")) for i in range(300)]
+    df = spark.createDataFrame(rows, "dir string, record struct<a:long,b:string>").coalesce(1)
     root = os.path.join(tmp_root, "avro")
-    files.write_folders(df, root, "avro", schema_json=json.dumps(schema), codec="deflate", level=6)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # one file holds all records
+    files.write_record_files(df, root, "avro", schema_json=json.dumps(schema))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     folder = os.path.join(root, "t/hourly/2024/03/05/13")
     name = [f for f in os.listdir(folder) if f.endswith(".avro")][0]
     jvm = spark.sparkContext._jvm
@@ -51,22 +52,7 @@ def test_avro_containers_read_by_java(spark, tmp_root):
     reader.close()
     assert seen == 300
     back = files.read_avro_folders(spark, root, json.dumps(schema))
-    got = sorted((r.log_offset, r.record.a) for r in back.collect())
-    assert got == [(i, i) for i in range(300)]
-
-
-def test_container_reader_matches_writer():
-    import io
-
-    schema = json.dumps({"type": "record", "name": "R", "fields": [{"name": "a", "type": "int"}]})
-    buf = io.BytesIO()
-    w = formats.AvroContainerWriter(buf, schema, "null", block_records=7)
-    for i in range(20):
-        w.write({"a": i})
-    w.close()
-    meta, blocks = avro.read_container(buf.getvalue())
-    s = avro.parse_schema(schema)
-    assert [r["a"] for c, raw in blocks for r in avro.decode_block(raw, c, s)] == list(range(20))
+    assert sorted((r.dir, tuple(r.record)) for r in back.collect()) == rows
 
 
 def test_delete_only_owned(spark, tmp_root):
@@ -74,7 +60,7 @@ def test_delete_only_owned(spark, tmp_root):
     df = spark.createDataFrame(rows, "dir string, line string")
     root = os.path.join(tmp_root, "owned")
     files.write_folders(df, root, "text")
-    target = [os.path.join(root, "x/1", f) for f in os.listdir(os.path.join(root, "x/1"))][0]
+    target = [os.path.join(root, "x/1", f) for f in os.listdir(os.path.join(root, "x/1")) if f.startswith("part-")][0]
     foreign = os.path.join(tmp_root, "foreign.txt")
     with open(foreign, "w") as fh:
         fh.write("not ours")
@@ -86,15 +72,20 @@ def test_delete_only_owned(spark, tmp_root):
     assert not os.path.exists(os.path.join(root, "x/1")) and os.path.exists(foreign)
 
 
-def test_hot_folder_is_split(spark, tmp_root):
-    rows = [("hot/1", f"line {i}") for i in range(5000)] + [("cold/1", "only")]
+def test_hot_folder_is_split_and_hidden_names_are_read(spark, tmp_root):
+    rows = [("_beats/1", f"line {i}") for i in range(5000)] + [("cold/a b+c/1", "only"), ("cold/a b+c/1", "only")]
     df = spark.createDataFrame(rows, "dir string, line string")
-    root = os.path.join(tmp_root, "hot")
-    manifest = files.write_folders(df, root, "text", max_rows_per_file=1000)
-    per_dir = {r.dir: r.n for r in manifest.groupBy("dir").count().withColumnRenamed("count", "n").collect()}
-    assert per_dir["hot/1"] >= 5 and per_dir["cold/1"] == 1
-    back = files.read_text_folders(spark, root)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    for form in ("text", "parquet"):
+        root = os.path.join(tmp_root, form)
+        back = files.write_folders(df, root, form, max_rows_per_file=1000)
+        assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+        assert len([f for f in os.listdir(os.path.join(root, "_beats/1")) if f.startswith("part-")]) >= 5
+        assert sorted(os.listdir(root)) == ["_beats", "cold"]
+
+
+def test_no_rows(spark, tmp_root):
+    none = spark.createDataFrame([], "dir string, line string")
+    assert files.write_folders(none, os.path.join(tmp_root, "none"), "text").collect() == []
 
 
 def test_cleanup_applies_only_to_owned_files(spark, sf01):
