@@ -57,9 +57,9 @@ def with_stored(bounds: DataFrame, stored: DataFrame, how: str = "left") -> Data
     return bounds.join(stored, PARTITION_KEY, how)
 
 
-def resume_filter(messages: DataFrame, stored: DataFrame) -> DataFrame:
+def resume_filter(messages: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Messages at or after the partition's stored offset; all messages where none is stored."""
-    joined = messages.join(stored(stored, "stored offsets"), PARTITION_KEY, "left")
+    joined = messages.join(stored(checkpoints, "stored offsets"), PARTITION_KEY, "left")
     return (joined.where(F.col("stored_offset").isNull() | (F.col("log_offset") >= F.col("stored_offset")))
             .drop("stored_offset"))
 

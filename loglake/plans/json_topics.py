@@ -176,7 +176,7 @@ def drop_stale_events(spark: SparkSession, root: str, max_days: int = 3,
 def pull_horizon(spark: SparkSession, root: str, horizon_ms: int = MS_PER_HOUR) -> DataFrame:
     """Per page-view partition: where a run with a one-hour horizon stops, rows read and deferred."""
     msgs = distinct_messages(read_log(spark, root, [], [PAGE_VIEWS]))
-    events = page_view_events(spark, root)
+    events = stored(page_view_events(spark, root), "page-view-events")
     cut = stored(filters.horizon_cut(events, horizon_ms), "horizon cuts")
     joined = msgs.join(cut, PARTITION_KEY, "inner")
     read = F.col("cut_offset").isNull() | (F.col("log_offset") <= F.col("cut_offset"))

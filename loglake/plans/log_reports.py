@@ -10,8 +10,8 @@ from loglake.operators import filters, offsets
 from loglake.session import new_work_dir
 from loglake.settings import SNAPSHOT_NOW_MS
 from loglake.sources.registry import schema_versions_frame
-from loglake.sources.tables import (PARTITION_KEY, stored, read_log, read_messages, read_table,
-                                    topic_patterns, topic_settings)
+from loglake.sources.tables import (PARTITION_KEY, distinct_messages, read_log, read_messages, read_table,
+                                    stored, topic_patterns, topic_settings)
 
 
 def _bounds(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
@@ -34,13 +34,13 @@ def resume_from_checkpoint(spark: SparkSession, root: str) -> DataFrame:
 
 def log_range_scan(spark: SparkSession, root: str, begin_run: int = 5, end_run: int = 6) -> DataFrame:
     """Messages of each partition between the offsets stored by two runs, payload unchanged."""
-    stored = offsets.stored_offsets_by_run(read_table(spark, root, "offset_checkpoints"))
-    begin = stored.where(F.col("run_id") == begin_run).select(*PARTITION_KEY, F.col("stored_offset").alias("start_offset"))
-    end = stored.where(F.col("run_id") == end_run).select(*PARTITION_KEY, F.col("stored_offset").alias("end_offset"))
+    by_run = offsets.stored_offsets_by_run(read_table(spark, root, "offset_checkpoints"))
+    begin = by_run.where(F.col("run_id") == begin_run).select(*PARTITION_KEY, F.col("stored_offset").alias("start_offset"))
+    end = by_run.where(F.col("run_id") == end_run).select(*PARTITION_KEY, F.col("stored_offset").alias("end_offset"))
     ranges = begin.join(end, PARTITION_KEY)
-    msgs = read_messages(spark, root, ["key", "value", "checksum"])
-    return offsets.range_filter(msgs, ranges).select(
-        "topic", "partition_id", "log_offset", "key", "value", "checksum")
+    log = read_log(spark, root, ["key", "value", "checksum"])
+    return distinct_messages(offsets.range_filter(log, ranges).select(
+        "topic", "partition_id", "log_offset", "key", "value", "checksum"))
 
 
 def partition_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -173,11 +173,13 @@ def checkpoint_regressions(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: messages, payload bytes, null payloads, checksum failures and distinct keys."""
-    msgs = filters.with_checksum_ok(read_messages(spark, root, ["key", "value", "checksum"]))
+    log = filters.with_checksum_ok(read_log(spark, root, ["key", "value", "checksum"]))
+    msgs = distinct_messages(log.select(  # payloads are measured before the shuffle
+        "topic", "partition_id", "log_offset", "key", F.octet_length("value").alias("size"), "checksum_ok"))
     return msgs.groupBy("topic").agg(
         F.count("*").alias("messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("payload_bytes"),
+        F.count_if(F.col("size").isNull()).alias("null_values"),
         F.count_if(~F.col("checksum_ok")).alias("checksum_failures"),
         F.count_distinct("key").alias("distinct_keys"))
 
@@ -186,17 +188,13 @@ def duplicate_rate_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: exact repeated export rows, and retried messages (same key and payload
     as an earlier offset of the partition).
 
-    Retries are counted by grouping on a SHA-256 digest of key and payload with
-    their lengths, so the shuffle carries 40 bytes per message, not the payload.
+    Messages travel as SHA-256 digests of key and payload, so no shuffle carries a payload.
     """
     log = read_table(spark, root, "log_messages")
     raw = log.groupBy("topic").agg(F.count("*").alias("_rows"))
-    msgs = read_messages(spark, root, ["key", "value"])
-    digest = msgs.select(
-        "topic", "partition_id",
-        F.sha2(F.col("key"), 256).alias("_kd"), F.octet_length("key").alias("_kl"),
-        F.sha2(F.col("value"), 256).alias("_vd"), F.octet_length("value").alias("_vl"))
-    groups = digest.groupBy("topic", "partition_id", "_kd", "_kl", "_vd", "_vl").agg(F.count("*").alias("_n"))
+    digests = distinct_messages(log.select(
+        "topic", "partition_id", "log_offset", F.sha2("key", 256).alias("_key"), F.sha2("value", 256).alias("_value")))
+    groups = digests.groupBy("topic", "partition_id", "_key", "_value").agg(F.count("*").alias("_n"))
     per_topic = groups.groupBy("topic").agg(F.sum("_n").alias("messages"), F.sum(F.col("_n") - 1).alias("retried"))
     return per_topic.join(raw, "topic").select(
         "topic", "messages", (F.col("_rows") - F.col("messages")).alias("repeated_rows"),
