@@ -1,11 +1,12 @@
 """Files in lake folders: written by Spark or by tasks, read back, and deleted only when owned.
 
-``write_folders`` is for formats that Spark writes itself. Spark's ``partitionBy`` names folders
-``key=value``, so it fills a staging folder, whose parts tasks then move to their place in the lake.
+Spark's ``partitionBy`` names folders ``key=value``. So for text it fills a staging folder, whose
+parts tasks then move to their place in the lake. Parquet, of which one load may fill thousands of
+small folders, goes there directly: each task writes whole Arrow batches with Arrow's Parquet writer.
 ``write_record_files`` is for SequenceFiles and Avro containers, which Spark cannot write to several
-folders, or at all; each task streams its rows into files with one file open at a time, under a
-hidden name until the file is whole. File systems are reached through ``pyarrow.fs`` (local, HDFS,
-S3, GCS).
+folders, or at all. Tasks keep one file open at a time, under a hidden name until it is whole, and a
+repeated task replaces its files. File systems are reached through ``pyarrow.fs`` (local, HDFS, S3,
+GCS).
 """
 
 from __future__ import annotations
@@ -76,28 +77,91 @@ def owned_roots() -> list[str]:
     return sorted(_OWNED_ROOTS)
 
 
-# ---------------------------------------------------------------- Spark's own formats
+# ---------------------------------------------------------------- Parquet and text
 
-def write_folders(rows: DataFrame, root: str, form: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Write rows to ``<root>/<dir>/part-*`` in Spark's format ``form`` and return them read back.
+def write_folders(rows: DataFrame, root: str, form: str, max_rows_per_file: int = 1_000_000,
+                  compression: str | None = None) -> DataFrame:
+    """Write rows to ``<root>/<dir>/part-*`` as ``fill_folders`` does and return them read back."""
+    fill_folders(rows, root, form, max_rows_per_file, compression)
+    return read_folders(rows.sparkSession, root, form, T.StructType([f for f in rows.schema if f.name != "dir"]))
 
-    ``dir`` is a column of the rows.  Rows are dealt to tasks in ranges of folders, so a folder
-    with many rows is written by several tasks and small folders share one.  ``root`` must be new.
+
+def fill_folders(rows: DataFrame, root: str, form: str, max_rows_per_file: int = 1_000_000,
+                 compression: str | None = None) -> None:
+    """Write rows to ``<root>/<dir>/part-*`` as parquet or text; ``dir`` is a column of the rows.
+
+    Rows are dealt to tasks in ranges of folders, so a folder with many rows is written by several
+    tasks and small folders share one.  ``root`` must be new.  ``compression`` names a codec of the
+    format (text: gzip, bzip2, ...; parquet: snappy, zstd, ...) other than its default.
     """
     spark = rows.sparkSession
+    ship_package(spark)
     claim_new_root(root)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(tasks, F.col("dir"), F.xxhash64(*rows.columns))
-     .write.partitionBy("dir").option("maxRecordsPerFile", max_rows_per_file).format(form).save(f"{root}/{STAGING}"))
+    dealt = _by_folder(rows)
+    if form == "parquet":
+        def open_file(stream, schema: pa.Schema):
+            import pyarrow.parquet as pq
+
+            return pq.ParquetWriter(stream, schema, compression=compression or "snappy")
+
+        (dealt.sortWithinPartitions("dir").mapInArrow(_file_writer(root, "parquet", open_file, max_rows_per_file), MANIFEST_SCHEMA)
+         .write.format("noop").mode("overwrite").save())
+        return
+    writer = dealt.write.partitionBy("dir").option("maxRecordsPerFile", max_rows_per_file).format(form)
+    (writer.option("compression", compression) if compression else writer).save(f"{root}/{STAGING}")
     _move_to_place(spark, root)
-    return read_folders(spark, root, form, T.StructType([f for f in rows.schema if f.name != "dir"]))
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, F.col("dir"), F.xxhash64(*rows.columns))
+
+
+def _file_writer(root: str, suffix: str, open_file: Callable, max_rows_per_file: int):
+    """Task that writes rows sorted by ``dir`` to that folder's files and yields a manifest row for each.
+
+    ``open_file`` takes a stream and the rows' schema and returns a writer of record batches.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
+        from pyspark import TaskContext
+
+        fs, top = _fs(root)
+        task, written, writer = TaskContext.get().partitionId(), [], None
+
+        def finish() -> None:
+            if writer:
+                writer.close()
+                stream.close()
+                fs.move(hidden, f"{top}/{written[-1]['dir']}/{written[-1]['file']}")
+
+        for batch in batches:
+            folders, start = pc.run_end_encode(batch.column("dir")), 0
+            rows = batch.drop_columns(["dir"])
+            for folder, end in zip(folders.values.to_pylist(), folders.run_ends.to_pylist()):
+                while start < end:
+                    if not writer or written[-1]["dir"] != folder or written[-1]["rows"] >= max_rows_per_file:
+                        finish()
+                        name = f"part-{task:05d}-{len(written):04d}.{suffix}"
+                        written.append({"dir": folder, "file": name, "rows": 0})
+                        fs.create_dir(f"{top}/{folder}", recursive=True)
+                        hidden = f"{top}/{folder}/.{name}.{uuid.uuid4().hex}"
+                        stream = fs.open_output_stream(hidden)
+                        writer = open_file(stream, rows.schema)
+                    part = rows.slice(start, min(end - start, max_rows_per_file - written[-1]["rows"]))
+                    writer.write_batch(part)
+                    written[-1]["rows"] += len(part)
+                    start += len(part)
+        finish()
+        if written:
+            yield pa.RecordBatch.from_pylist(written)
+    return run
 
 
 def _move_to_place(spark: SparkSession, root: str) -> None:
     """Move every ``dir=<folder>`` of the staging folder to ``<root>/<folder>``, from tasks."""
     from pyarrow import fs as pafs
 
-    ship_package(spark)
     fs, top = _fs(root)
     staged = [(e.base_name,) for e in fs.get_file_info(pafs.FileSelector(f"{top}/{STAGING}"))
               if e.type == pafs.FileType.Directory]
@@ -148,41 +212,14 @@ def write_record_files(df: DataFrame, root: str, kind: str, max_rows_per_file: i
     if kind == "avro":
         df = df.select("dir", avro_columns.write_value(avro_columns.parse_schema(schema_json), F.col("record")).alias("record"))
     claim_new_root(root)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = df.repartitionByRange(tasks, F.col("dir"), F.xxhash64(*df.columns)).sortWithinPartitions("dir")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        fs, top = _fs(root)
-        task, files = TaskContext.get().partitionId(), 0
-        folder = writer = None
-        written = []
-
-        def finish() -> None:
-            if writer:
-                writer.close()
-                fs.move(hidden, f"{top}/{folder}/{name}")
-                written.append({"dir": folder, "file": name, "rows": writer.rows})
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["dir"] != folder or writer.rows >= max_rows_per_file:
-                    finish()
-                    folder = row["dir"]
-                    name = f"part-{task:05d}-{files:04d}.{'seq' if kind == 'sequence' else kind}"
-                    files += 1
-                    fs.create_dir(f"{top}/{folder}", recursive=True)
-                    hidden = f"{top}/{folder}/.{name}.{uuid.uuid4().hex}"
-                    stream = fs.open_output_stream(hidden)
-                    writer = (formats.SequenceFileWriter(stream) if kind == "sequence"
-                              else formats.AvroContainerWriter(stream, schema_json))
-                writer.write(row)
-        finish()
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
+    def open_file(stream, schema: pa.Schema):
+        return (formats.SequenceFileWriter(stream) if kind == "sequence"
+                else formats.AvroContainerWriter(stream, schema_json))
 
-    parts.mapInArrow(run, MANIFEST_SCHEMA).write.parquet(f"{root}/_manifest")
+    (_by_folder(df).sortWithinPartitions("dir")
+     .mapInArrow(_file_writer(root, "seq" if kind == "sequence" else kind, open_file, max_rows_per_file), MANIFEST_SCHEMA)
+     .write.parquet(f"{root}/_manifest"))
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
 
 

@@ -39,17 +39,19 @@ def write_errors(failed: DataFrame, path: str) -> None:
     failed.write.mode("overwrite").parquet(path)
 
 
-def land_hourly_folders(rows: DataFrame, root: str, tz: str = DEFAULT_TZ, table: str = "table_name",
-                        event_ms: str = "event_ms", subfolder: Column | None = None) -> DataFrame:
-    """Land rows as Parquet files in ``<root>/<table>/hourly/yyyy/MM/dd/HH[/<subfolder>]``.
+def in_hourly_folders(rows: DataFrame, tz: str = DEFAULT_TZ, table: str = "table_name",
+                      event_ms: str = "event_ms", subfolder: Column | None = None) -> DataFrame:
+    """Rows with the folder where they land: ``dir`` is ``<table>/hourly/yyyy/MM/dd/HH[/<subfolder>]``.
 
-    Hours are local, and dots in table names become underscores.  Returns the landed rows read
-    back, with their folder ``dir`` relative to ``root``.
+    Hours are local, and dots in table names become underscores.
     """
     folder = hourly_dir_of(F.translate(F.col(table), ".", "_"), F.col(event_ms), tz)
-    if subfolder is not None:
-        folder = F.concat(folder, F.lit("/"), subfolder)
-    return write_folders(rows.withColumn("dir", folder), root, "parquet")
+    return rows.withColumn("dir", folder if subfolder is None else F.concat(folder, F.lit("/"), subfolder))
+
+
+def land_hourly_folders(rows: DataFrame, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Land rows as Parquet files in their hourly folders below ``root`` and return them read back with ``dir``."""
+    return write_folders(in_hourly_folders(rows, tz), root, "parquet")
 
 
 def swap_in(staging: str, target: str) -> list[str]:

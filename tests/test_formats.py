@@ -83,9 +83,18 @@ def test_hot_folder_is_split_and_hidden_names_are_read(spark, tmp_root):
         assert sorted(os.listdir(root)) == ["_beats", "cold"]
 
 
+def test_compressed_text(spark, tmp_root):
+    rows = [("t/1", f"line {i}") for i in range(50)]
+    root = os.path.join(tmp_root, "gz")
+    back = files.write_folders(spark.createDataFrame(rows, "dir string, line string"), root, "text", compression="gzip")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    assert all(f.endswith(".txt.gz") for f in os.listdir(os.path.join(root, "t/1")) if f.startswith("part-"))
+
+
 def test_no_rows(spark, tmp_root):
     none = spark.createDataFrame([], "dir string, line string")
     assert files.write_folders(none, os.path.join(tmp_root, "none"), "text").collect() == []
+    assert files.write_folders(none, os.path.join(tmp_root, "no-files"), "parquet").collect() == []
 
 
 def test_cleanup_applies_only_to_owned_files(spark, sf01):
