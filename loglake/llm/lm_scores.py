@@ -2,10 +2,11 @@
 
 Documents are packed into runs of a few megabytes. Each run asks for the model's value of every
 distinct byte gram and word that it holds, and says how often its training documents have it.
-Counts are added up by bin, first within groups of runs, then over all. Each bin computes its
-values from the complete counts and answers every run, which then scores its documents. So every
-document is learnt from or scored whole, no task holds the whole model, and the model grows with
-the corpus.
+Counts are added up by bin in a tree: within groups of runs, within groups of these, and so on.
+Each bin computes its values from the complete counts, and the answers go back down the same tree,
+where each group gets the values that it asked for and no others. Then the runs score their
+documents. So every document is learnt from or scored whole, no task holds the whole model, the
+model grows with the corpus, and each level of the tree moves less than the one below it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from loglake.llm.work import partitions, saved, table, with_python
 
 DEPTH = 5
 RUN_BYTES = 8 << 20
-RUNS_TOGETHER = 64
+TOGETHER = 64  # runs in a group, and groups in a group of the next level
 END = 255  # never part of UTF-8: stands before and after every text
 LOW16 = np.uint64(0xFFFF)
 
@@ -123,7 +124,7 @@ def _added(group: pa.Table) -> pa.Table:
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     counts = np.add.reduceat(counts, first)
-    return pa.table({"bin": group.column("bin")[:1], "keys": [_planes(keys[first])], "counts": [_planes(counts)],
+    return pa.table({"bin": group.column("bin")[:1], "part": group.column("part")[:1], "keys": [_planes(keys[first])], "counts": [_planes(counts)],
                      "total": [int(counts.sum())], "known": [int((counts > 0).sum())]})
 
 
@@ -144,15 +145,18 @@ def _values(bins: int, top: Tree | None):
             for n, keys, counts in zip(*(batch.column(k).to_pylist() for k in (0, 1, 2))):
                 count = _from_planes(counts, np.int64)
                 value = count.astype(float) if n >= bins else log2_chances(_from_planes(keys, np.uint64), count, DEPTH, top)
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([keys]), pa.array([value.tobytes()])], ["bin", "keys", "value"])
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([0]), pa.array([keys]), pa.array([value.astype(np.float32).tobytes()])], ["bin", "part", "keys", "value"])
     return run
 
 
-def _answers(questions: pa.Table, values: pa.Table) -> pa.Table:
-    keys = _from_planes(values.column("keys")[0].as_py(), np.uint64)
-    value = np.frombuffer(values.column("value")[0].as_py(), np.float64).astype(np.float32)
-    return pa.table({"run": questions.column("run"), "bin": questions.column("bin"), "value": [
-        value[np.searchsorted(keys, _from_planes(k, np.uint64))].tobytes() for k in questions.column("keys").to_pylist()]})
+def _answers(kept: list[str]):
+    """The values that each row of questions asks for, with the ``kept`` columns of that row."""
+    def run(questions: pa.Table, values: pa.Table) -> pa.Table:
+        keys = _from_planes(values.column("keys")[0].as_py(), np.uint64)
+        value = np.frombuffer(values.column("value")[0].as_py(), np.float32)
+        found = [value[np.searchsorted(keys, _from_planes(k, np.uint64))].tobytes() for k in questions.column("keys").to_pylist()]
+        return questions.select(kept).append_column("value", pa.array(found, pa.binary()))
+    return run
 
 
 def _scored(bins: int, train_docs: int, tokens: int, known: int):
@@ -181,13 +185,15 @@ def _scored(bins: int, train_docs: int, tokens: int, known: int):
     return run
 
 
-def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text",
+                    together: int = TOGETHER) -> DataFrame:
     """Score every row's whole text with a model learnt from the rows where ``held_out`` is false.
 
     A-Z count as a-z and a null text is empty. Besides ``score``, the model's log10 probability
     of the text and its end, ``base_score`` is that of smoothed word counts; ``n_tokens`` counts
     the words and the end, ``n_known`` those seen in training, ``train_tokens`` all of training.
-    Rows without an id are trained on; other columns are not read.
+    Rows without an id are trained on; other columns are not read. ``together`` is how many runs or
+    groups of runs one task adds up; it does not change the scores.
     """
     spark = with_python(docs.sparkSession)
     bins = partitions(spark)
@@ -195,12 +201,19 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
                          F.col(text_col).cast("binary").alias("text"))
     runs = saved(source.mapInArrow(_runs, "ids array<long>, held array<boolean>, sizes array<long>, bytes long, text binary")
                  .withColumn("run", F.monotonically_increasing_id()), "text-runs")
-    groups = -(-runs.count() // RUNS_TOGETHER)
-    together = F.pmod(F.xxhash64("run"), F.lit(max(1, groups))).cast("int").alias("part")
+    groups = max(1, -(-runs.count() // together))
     asked = saved(runs.mapInArrow(_questions(bins), "run long, bin long, keys binary, counts binary")
-                  .select("*", together), "questions")
-    added = "bin long, keys binary, counts binary, total long, known long"
-    counts = saved(asked.groupBy("bin", "part").applyInArrow(_added, added).groupBy("bin").applyInArrow(_added, added), "counts")
+                  .withColumn("part", F.pmod(F.xxhash64("run"), F.lit(groups)).cast("long")), "questions")
+    above = F.floor(F.col("part") / together).cast("long")
+    levels, below = [], asked
+    while True:
+        levels.append(saved(below.select("bin", "part", "keys", "counts").groupBy("bin", "part").applyInArrow(
+            _added, "bin long, part long, keys binary, counts binary, total long, known long"), "counts"))
+        if groups == 1:
+            break
+        groups = -(-groups // together)
+        below = levels[-1].withColumn("part", above)
+    counts = levels.pop()
 
     words = counts.where(F.col("bin") >= bins).agg(F.sum("total"), F.sum("known")).first()
     train_docs = runs.agg(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
@@ -214,10 +227,14 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
         short = short.sort_by("gram")
         top = Tree(short.column("gram").to_numpy().astype(np.uint64), short.column("count").to_numpy(), 2,
                    np.array(short.column("coded").to_pylist()))
-    values = saved(counts.select("bin", "keys", "counts").mapInArrow(_values(bins, top), "bin long, keys binary, value binary"), "values")
-    each = values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max(0, groups - 1)))))
-    answers = asked.select("run", "bin", "part", "keys").groupBy("bin", "part").cogroup(each.groupBy("bin", "part")).applyInArrow(
-        _answers, "run long, bin long, value binary")
+    shape = "bin long, part long, keys binary, value binary"
+    values = saved(counts.select("bin", "keys", "counts").mapInArrow(_values(bins, top), shape), "values")
+    while levels:
+        lower = levels.pop().select("bin", "part", "keys", above.alias("above"))
+        values = lower.groupBy("bin", "above").cogroup(values.groupBy("bin", "part")).applyInArrow(
+            _answers(["bin", "part", "keys"]), shape)
+    answers = asked.select("run", "bin", "part", "keys").groupBy("bin", "part").cogroup(values.groupBy("bin", "part")).applyInArrow(
+        _answers(["run", "bin"]), "run long, bin long, value binary")
     return runs.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(
         _scored(bins, train_docs, tokens, known), "doc_id long, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double")

@@ -145,3 +145,12 @@ def test_language_model_beats_word_counts_and_counts_exactly(spark, data_root, d
     odd = lm_scores.score_documents(docs, F.col("doc_id") == 8).collect()
     assert {r.doc_id: r.n_tokens for r in odd} == {i: len((t or "").split()) + 1 for i, t, *_ in ROWS}
     assert all(r.score < 0 for r in odd) and lm_scores.score_documents(no_docs, F.lit(False)).count() == 0
+
+
+def test_scores_do_not_depend_on_how_runs_are_grouped(docs):
+    from pyspark.sql import functions as F
+
+    def scores(together):
+        found = lm_scores.score_documents(docs.repartition(9), F.col("doc_id") == 8, together=together).collect()
+        return sorted((r.doc_id, r.n_known, r.train_tokens, round(r.base_score, 3), round(r.score, 3)) for r in found)
+    assert scores(2) == scores(64)
