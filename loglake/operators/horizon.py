@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglake.session import new_work_dir
-from loglake.sources.tables import PARTITION_KEY, collect_control
+from loglake.sinks.landing import write_sized_partitions
+from loglake.sources.tables import PARTITION_KEY, stored
 
 STATE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition_id", T.IntegerType()),
@@ -27,12 +28,23 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+def first_above(times: np.ndarray, start: int, threshold: int) -> int | None:
+    """Position of the first time above the threshold, searched in growing blocks from ``start``."""
+    block = 64
+    while start < len(times):
+        over = times[start:start + block] > threshold
+        if over.any():
+            return start + int(np.argmax(over))
+        start, block = start + block, 2 * block
+    return None
+
+
 def advance_runs(offsets: np.ndarray, times: np.ndarray, in_run: bool, threshold: int | None,
                  horizon_ms: int) -> tuple[bool, int | None, int, int | None]:
     """Walk the runs through one chunk of events sorted by offset.
 
     Returns (in_run, threshold, cuts in this chunk, last cut offset in this chunk).
-    Each run costs one vectorised scan up to its cut.
+    A run costs a scan up to its cut and no further.
     """
     i, n, cuts, last = 0, len(offsets), 0, None
     while i < n:
@@ -41,15 +53,14 @@ def advance_runs(offsets: np.ndarray, times: np.ndarray, in_run: bool, threshold
             in_run = True
             i += 1
             continue
-        over = times[i:] > threshold
-        j = int(np.argmax(over))
-        if not over[j]:
+        cut = first_above(times, i, threshold)
+        if cut is None:
             break
         cuts += 1
-        last = int(offsets[i + j])
+        last = int(offsets[cut])
         in_run = False
         threshold = None
-        i += j + 1
+        i = cut + 1
     return in_run, threshold, cuts, last
 
 
@@ -79,31 +90,28 @@ def horizon_runs(events: DataFrame, partitions: DataFrame, horizon_ms: int,
     """Final run state per partition: (topic, partition_id, in_run, threshold, cuts, last_cut_offset).
 
     ``events`` has topic, partition_id, log_offset and event_ms (one row per
-    event); ``partitions`` lists the partitions to report.  Events and the state
-    are written to ``work_dir`` so every iteration starts from stored data.
+    event); ``partitions`` lists the partitions to report.  Events are stored in
+    ``work_dir`` by the iteration that needs them, so each one reads its own chunks
+    only, and the state is stored after every iteration.
     """
     from loglake.session import ship_package
 
     spark = events.sparkSession
     ship_package(spark)
     work = work_dir or new_work_dir(spark, "horizon")
-    chunked = events.withColumn("chunk", F.floor(F.col("log_offset") / F.lit(chunk_offsets)).cast("long"))
-    chunked.write.mode("overwrite").parquet(f"{work}/events")
-    chunked = spark.read.parquet(f"{work}/events")
-    order = chunked.select(*PARTITION_KEY, "chunk").distinct()
-    rounds = order.groupBy(*PARTITION_KEY).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
-    ranked = collect_control(order, "horizon chunk list")
-    by_partition: dict = {}
-    for r in ranked:
-        by_partition.setdefault((r["topic"], r["partition_id"]), []).append(r["chunk"])
-    index_rows = [(t, p, c, i) for (t, p), cs in by_partition.items() for i, c in enumerate(sorted(cs))]
-    index = spark.createDataFrame(index_rows, "topic string, partition_id int, chunk long, round int")
+    chunk = F.floor(F.col("log_offset") / F.lit(chunk_offsets)).cast("long")
+    chunked = events.select(*PARTITION_KEY, "log_offset", "event_ms", chunk.alias("chunk"))
+    turn = F.row_number().over(Window.partitionBy(*PARTITION_KEY).orderBy("chunk")) - 1
+    turns = stored(chunked.select(*PARTITION_KEY, "chunk").distinct().withColumn("turn", turn), "horizon-turns")
+    write_sized_partitions(chunked.join(turns, [*PARTITION_KEY, "chunk"]).drop("chunk"), f"{work}/events", ["turn"])
+    rounds = (turns.agg(F.max("turn")).first()[0] or 0) + 1
+    by_turn = spark.read.schema("topic string, partition_id int, log_offset long, event_ms long, turn int").parquet(f"{work}/events")
     state = partitions.select(*PARTITION_KEY, F.lit(False).alias("in_run"), F.lit(None).cast("long").alias("threshold"),
                               F.lit(0).cast("long").alias("cuts"), F.lit(None).cast("long").alias("last_cut_offset"))
     state.write.mode("overwrite").parquet(f"{work}/state-0")
     for i in range(rounds):
         state = spark.read.parquet(f"{work}/state-{i}")
-        this = chunked.join(F.broadcast(index.where(F.col("round") == i)), [*PARTITION_KEY, "chunk"], "left_semi")
+        this = by_turn.where(F.col("turn") == i)
         stepped = (this.select(*PARTITION_KEY, "log_offset", "event_ms").groupBy(*PARTITION_KEY)
                    .cogroup(state.groupBy(*PARTITION_KEY)).applyInPandas(_step(horizon_ms), STATE_SCHEMA))
         stepped.write.mode("overwrite").parquet(f"{work}/state-{i + 1}")
