@@ -47,6 +47,17 @@ def test_near_vectors_match_brute_force(rows_of):
     assert all((found[r[0]].n_links, found[r[0]].kept) == (0, True) for r in rows[900:])
 
 
+def test_long_chain_in_one_bucket_is_one_group(rows_of):
+    """Each vector is near only the next one on an arc; ids are dealt at random along it."""
+    n, step = 1500, 1e-4
+    places = np.random.default_rng(5).permutation(n)
+    rows = [(k, [float(np.cos(step * at)), float(np.sin(step * at))], 0) for k, at in enumerate(places)]
+    found = near_vectors.near_vectors(rows_of(rows, "vec_id long, embedding array<double>, label int"),
+                                      least=float(np.cos(1.5 * step))).collect()
+    assert sorted(r.n_links for r in found) == [1, 1] + [2] * (n - 2)
+    assert {r.component_id for r in found} == {0} and [r.vec_id for r in found if r.kept] == [0]
+
+
 def test_neighbours_match_brute_force(rows_of):
     x, rows = _vectors()
     vectors = rows_of(rows, "vec_id long, embedding array<double>, label int")
