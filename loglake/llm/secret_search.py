@@ -32,11 +32,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),  # runs are maximal, so this equals dropping shorter runs
 )
+# What follows a private key's first line: all up to its END line or, where that is missing, the
+# encryption headers and base64 that come next. Base64 is a long run after line ends (escaped ones
+# too), indents or quotes, or a short line of its own. Repeated groups are possessive, which Java
+# matches without recursion, so long keys cannot overflow its stack.
+KEY_BODY = (r"(?:(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+"
+            r"(?:[\s\\\"',>#*-]++[A-Za-z0-9+/=]{32,}+"
+            r"|(?:\r?\n|(?:\\r)?\\n)[ \t>]*+[A-Za-z0-9+/=]++[ \t]*+(?![^\r\n\\\"']))*+)")
 MORE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
 )
 MOST_STRINGS = 64
 

@@ -1,7 +1,9 @@
 """Document operators against plain versions, on small and odd rows made up for these tests."""
 
 import os
+import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -72,6 +74,33 @@ def test_secrets_match_plain_search(rows_of):
     assert clean[0] == "é [secret]' x" and clean[4] == "AKIASHORT" and clean[7] is None and clean[9] == "[secret]"
 
 
+def test_private_keys_go_with_their_body(rows_of):
+    # Invented keys: random letters between the marks of a key file.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(20)] + ["Zm9vYmFy+w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    body = "\n".join(lines)
+    cases = [
+        (f"é {begin}\n{body}\n{end}\nafter it", "é [secret]\nafter it"),
+        (f"{begin}\r\n" + "\r\n".join(lines) + f"\r\n{end} x", "[secret] x"),
+        (f"{begin}\n{sealed}{body}\n{end} x", "[secret] x"),
+        ('{"k": "' + "\\n".join([begin, *lines, end]) + '\\n"}', '{"k": "[secret]\\n"}'),
+        (f"{begin}\n{body}\n\nOther text follows.", "[secret]\n\nOther text follows."),  # no END line
+        (f"{begin}\n{sealed}{body}\nOther text follows.", "[secret]\nOther text follows."),
+        ('{"k": "' + "\\n".join([begin, *lines]) + '", "n": 1}', '{"k": "[secret]", "n": 1}'),
+        (f"{begin}\n{lines[0]}\n{lines[1][:9]}", "[secret]"),
+        (f"{begin} {' '.join(lines[:20])} and more", "[secret] and more"),
+        (f"{begin}\n{lines[0]}\nkept text\n{begin}\n{body}\n{end}\nafter", "[secret]\nkept text\n[secret]\nafter"),
+        (f"A key starts with {begin} and is secret.", "A key starts with [secret] and is secret."),
+        (f"{begin}\n" + f"{lines[0]}\n" * 20000 + end, "[secret]"),
+        (f"{begin}\n" + "\n".join(lines[:1] * 20000), "[secret]"),
+    ]
+    docs = rows_of([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_search.redact(docs).collect()}
+    assert [clean[k] for k in range(len(cases))] == [expected for _, expected in cases]
+
+
 def test_mix_reaches_targets(docs, rows_of, no_docs):
     many = rows_of([(k, "w " * (k % 50 + 1), f"s{k % 4}" if k % 7 else None) for k in range(3000)], "doc_id long, text string, source string")
     rows = mixing.mix_sources(many).collect()
