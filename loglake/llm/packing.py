@@ -10,6 +10,7 @@ among those of several tasks, until one task is left. All other sequences are fi
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -42,11 +43,16 @@ def _tokenizer(folder: str):
     return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
+def _long_space(text: str, run: int = 100_000) -> bool:
+    """Whether white space runs so long that the faster library's pattern matcher would give up."""
+    return len(text) > run and any(m.end() - m.start() >= run for m in re.finditer(r"\s+", text))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """Ids of byte_bpe_50k.json without added special tokens; a special token's own name is that token."""
     if not text:
         return np.zeros(0, "<u4")
-    if "<|" in text:
+    if "<|" in text or _long_space(text):
         return np.array(_tokenizer(folder).encode(text, add_special_tokens=False).ids, "<u4")
     return np.array(_encoder(folder).encode_ordinary(text), "<u4")
 
