@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from loglake.llm.work import saved, table, with_python
+from loglake.llm.work import partitions, saved, table, with_python
 
 END = b"\xff"  # marks the end of a piece; no UTF-8 text holds this byte
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0a\x0b\x0c\x0d\t",
@@ -218,8 +218,12 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_perc
              .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     own = scored.join(inner, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a")))
-    best = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
-    ranked = own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task ranks all of its phrases.
+    order = [F.col("cut.score").desc(), F.col("a").desc(), F.col("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(partitions(docs.sparkSession)))
+    ranked = own.withColumn("part", part)
+    for group in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(counts.where("words = 0").select("lang", F.col("f").alias("n")), "lang").select(
         "lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loglake.llm.work import numbered, saved, table
+from loglake.llm.work import numbered, saved, table, unused
 
 BLOCK = 200
 ITEM = "struct<row:bigint,size:bigint,p:double>"
@@ -151,17 +151,18 @@ def _closer(mix: DataFrame, most: int) -> DataFrame:
 def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, text_col: str = "text",
           source_col: str = "source") -> DataFrame:
     """The rows of the mix, with all their columns: a row with several copies appears that often."""
-    numbered_docs = saved(docs.withColumn("mixed_row", F.monotonically_increasing_id()), "numbered")
+    row, task, copies_of = (unused(docs, name) for name in ("mixed_row", "mixed_task", "mixed_copies"))
+    numbered_docs = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     # A row number holds the writing task and the place in its output. One array of copies per
     # task is about a byte per row, far smaller than a table of rows to join the texts with.
-    copies = mix_sources(numbered_docs, weights, most, "mixed_row", text_col, source_col).select(
+    copies = mix_sources(numbered_docs, weights, most, row, text_col, source_col).select(
         F.shiftright("doc_id", 33).alias("task"), F.struct("doc_id", F.col("copies").cast("tinyint").alias("n")).alias("copy"))
     by_task = saved(copies.groupBy("task").agg(F.array_sort(F.collect_list("copy")).alias("rows"))
-                    .select(F.col("task").alias("mixed_task"), F.transform("rows", lambda r: r["n"]).alias("mixed_copies")), "mix")
-    place = F.col("mixed_row").bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
-    return (numbered_docs.join(by_task, F.shiftright("mixed_row", 33) == F.col("mixed_task"))
-            .withColumn("mixed_copies", F.get("mixed_copies", place)).where("mixed_copies > 0")
-            .withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), F.col("mixed_copies").cast("int")))).select(*docs.columns))
+                    .select(F.col("task").alias(task), F.transform("rows", lambda r: r["n"]).alias(copies_of)), "mix")
+    place = F.col(row).bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
+    return (numbered_docs.join(by_task, F.shiftright(row, 33) == F.col(task))
+            .withColumn(copies_of, F.get(copies_of, place)).where(F.col(copies_of) > 0)
+            .withColumn(copies_of, F.explode(F.sequence(F.lit(1), F.col(copies_of).cast("int")))).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from loglake.llm.work import table, with_python
 
 SLICE_BYTES = 1 << 18
 CHUNK_LINES = 64
+MOST_LINES = 2048
 
 
 def _class(chars: str) -> np.ndarray:
@@ -94,7 +95,10 @@ class LineModel:
         return np.logaddexp(odds + self.stay, 0) - np.logaddexp(odds, self.stay)
 
     def raw_quality(self, x: np.ndarray, length: np.ndarray, lines: np.ndarray) -> np.ndarray:
-        good, _ = self.marginals(x @ self.weights, lines)
+        # Very long texts are several chains; a neighbour hundreds of lines away tells nothing.
+        chains = np.full(int((-(-lines // MOST_LINES)).sum()), MOST_LINES)
+        chains[np.cumsum(-(-lines // MOST_LINES)) - 1] = (lines - 1) % MOST_LINES + 1
+        good, _ = self.marginals(x @ self.weights, chains)
         starts = np.cumsum(lines) - lines
         return np.add.reduceat(good * length, starts) / np.add.reduceat(length, starts)
 

@@ -14,7 +14,7 @@ from re import _constants as ops, _parser as parser
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loglake.llm.work import saved, table
+from loglake.llm.work import saved, table, unused
 
 
 @dataclass(frozen=True)
@@ -202,7 +202,8 @@ def redact(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = BA
     Spans that overlap become one mark. The rest of the text, null texts and all other
     columns stay as they are.
     """
-    found = search(docs, "found_secrets", rules, id_col, text_col)
+    into = unused(docs, "found_secrets")
+    found = search(docs, into, rules, id_col, text_col)
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -210,6 +211,6 @@ def redact(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = BA
         gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(
             state["text"], gap, F.when(span["start"] >= state["at"], F.lit(mark)).otherwise("")).alias("text"))
-    clean = F.aggregate("found_secrets", start, step, lambda s: F.concat(s["text"], F.substring(
+    clean = F.aggregate(into, start, step, lambda s: F.concat(s["text"], F.substring(
         text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("found_secrets") > 0, clean).otherwise(text)).drop("found_secrets")
+    return found.withColumn(text_col, F.when(F.size(into) > 0, clean).otherwise(text)).drop(into)
