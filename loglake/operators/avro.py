@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglake.functions import avro_columns as avro
+from loglake.functions.jsonfn import is_json_object
 from loglake.functions.framing import FRAME_HEADER_BYTES, frame_magic_ok, frame_schema_id
 from loglake.sources.registry import SchemaRegistry
 
@@ -138,7 +139,9 @@ def decode_avro_json(df: DataFrame, schema_json: str, value: str = "value") -> D
     that break the schema get ok false and a null record.
     """
     schema = avro.parse_schema(schema_json)
-    parsed = F.try_parse_json(F.make_valid_utf8(F.col(value).cast("string")))
+    text = F.make_valid_utf8(F.col(value).cast("string"))
+    # The parser stops at the end of the first value; text behind it is checked for.
+    parsed = F.when(is_json_object(text), F.try_parse_json(text))
     with_v = df.withColumn("_v", parsed)
     ok, rec = _value_check(F.col("_v"), schema)
     return with_v.withColumn("ok", ok).withColumn("record", F.when(ok, rec)).drop("_v")

@@ -18,15 +18,15 @@ from loglake.settings import DEFAULT_TZ
 from loglake.sinks.files import _fs, write_folders
 
 def write_sized_partitions(df: DataFrame, path: str, parts: list[str],
-                           max_rows_per_file: int = 2_000_000) -> None:
-    """Partitioned Parquet write with dynamic overwrite.
+                           max_rows_per_file: int = 2_000_000, mode: str = "overwrite") -> None:
+    """Partitioned Parquet write; overwriting replaces only partitions that are written again.
 
     Rows are dealt to tasks in ranges of folders: a folder with many rows is written by several
     tasks, and small folders share one and stay one file each.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(tasks, *parts, F.xxhash64(*df.columns))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows_per_file)
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows_per_file)
      .partitionBy(*parts).parquet(path))
 
 

@@ -16,10 +16,10 @@ def _times(spark, rows, field, fmt):
 
 
 def test_millisecond_and_second_vectors(spark):
-    assert _times(spark, ['{"timestamp": 1406947271534, "myData": "myValue"}'], "timestamp",
-                  "unix_milliseconds") == [(1406947271534, False, False)]
-    assert _times(spark, ['{"timestamp": 140694727, "myData": "myValue"}'], "timestamp",
-                  "unix_seconds") == [(140694727000, False, False)]
+    assert _times(spark, ['{"sent": 1709550001007, "pages": 3}'], "sent",
+                  "unix_milliseconds") == [(1709550001007, False, False)]
+    assert _times(spark, ['{"sent": 1709550001, "pages": 3}'], "sent",
+                  "unix_seconds") == [(1709550001000, False, False)]
 
 
 def test_unix_fallbacks_and_errors(spark):
