@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from loglake.operators import compaction
 from loglake.operators.filters import hidden_path
 from loglake.operators.lake import day_of_path
-from loglake.plans.lake_reports import lake_data_files, size_output_files, stale_partitions
+from loglake.plans.lake_reports import lake_data_files, size_output_files
+from loglake.plans.maintenance import sweeper_plan
 from loglake.session import new_work_dir
 from loglake.sinks.landing import swap_in
 from loglake.settings import DEFAULT_TZ, SNAPSHOT_NOW_MS
@@ -69,13 +70,13 @@ def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _publish_days(spark: SparkSession, root: str, rows: DataFrame, out: str, tz: str) -> DataFrame:
+def _publish_days(spark: SparkSession, root: str, rows: DataFrame, out: str, tz: str, files: DataFrame | None = None) -> DataFrame:
     """Write each (table, day) of ``rows`` in its planned number of files and read all daily copies back.
 
     Days are written to a new staging folder and then swapped in one by one (a rename), so a
     reader sees the old or the new copy of a day, never a part of one.
     """
-    files = size_output_files(spark, root, tz).select("table_name", "day", "files")
+    files = (size_output_files(spark, root, tz) if files is None else files).select("table_name", "day", "files")
     staging = f"{out}/.staging-{uuid.uuid4().hex}"
     (compaction.deal_to_files(rows, files, ["table_name", "day"])
      .write.partitionBy("table_name", "day").parquet(staging))
@@ -126,19 +127,19 @@ def daily_compaction(spark: SparkSession, root: str, out: str | None = None, tz:
                      now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Rebuild each stale day of each lake table as deduplicated daily files.
 
-    Stale days come from the file listing; their hourly records are merged with the existing
-    daily copy, deduplicated on the table's key, and swapped in as the planned number of files.
+    Days and file counts come from the stored plan (``sweeper_plan``); a day's hourly records are
+    merged with the existing daily copy, deduplicated on the table's key, and swapped in.
     Returns one row per rebuilt day with its input and output rows and files.
     """
     out = out or new_work_dir(spark, "compaction")
-    stale = stale_partitions(spark, root, tz, now_ms).select("table_name", "day")
-    merged = stored(_merged_days(spark, root, stale, tz), "merged-days")
+    plan = sweeper_plan(spark, root, tz, now_ms)
+    merged = stored(_merged_days(spark, root, plan.select("table_name", "day"), tz), "merged-days")
     keys = {table: policy.dedup_key for table, policy in table_policies(spark, root).items() if policy.dedup_key}
     result = merged.where(~F.col("table_name").isin(*keys))
     for table, key in sorted(keys.items()):
         result = result.unionByName(compaction.dedup_by_key(
             merged.where(F.col("table_name") == table), key, ["table_name", "day"]))
-    written = _publish_days(spark, root, result, out, tz)
+    written = _publish_days(spark, root, result, out, tz, plan)
     rows_in = merged.groupBy("table_name", "day").agg(F.count("*").alias("rows_in"))
     rows_out = written.groupBy("table_name", "day").agg(
         F.count("*").alias("rows_out"), F.count_distinct("_written_file").alias("files"))
