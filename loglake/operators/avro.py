@@ -1,21 +1,20 @@
 """Avro payloads: framed binary messages, JSON-encoded records and schema-version lookups.
 
-Everything runs as Spark expressions; a topic's few registered schemas are part of the plan.
+Binary bodies are decoded in Arrow batches, JSON-encoded records with Spark's own JSON functions.
 Version lookups are joins with the registry table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loglake.functions import avro_columns as avro
+from loglake.functions import avro_codec as avro
 from loglake.functions.jsonfn import is_json_object
-from loglake.functions.framing import FRAME_HEADER_BYTES, frame_magic_ok, frame_schema_id
+from loglake.functions.framing import frame_magic_ok, frame_schema_id
+from loglake.session import ship_package
 from loglake.sources.registry import SchemaRegistry
 
 STATUS_OK = "ok"
@@ -25,42 +24,20 @@ def decode_framed(df: DataFrame, registry: SchemaRegistry, topic: str, value: st
     """Decode framed Avro messages of one topic and resolve them to its latest schema.
 
     Adds ``schema_id`` (when at least 5 bytes exist), ``avro_status`` (null_value,
-    bad_magic, unknown_schema, bad_body, unresolvable when the body decodes but its
-    schema cannot be read as the latest one, or ok) and ``record`` (a struct in the
-    latest schema, null unless ok).  Only ids registered for the topic are known.
+    bad_magic, unknown_schema, bad_schema when a registered schema cannot be read, bad_body,
+    unresolvable when the body decodes but its schema cannot be read as the latest one, or ok)
+    and ``record`` (a struct in the latest schema, null unless ok).  Only ids registered for the
+    topic are known; a topic without a schema of its own still gets its frames checked.
     """
+    ship_package(df.sparkSession)
     latest = registry.latest_for(topic)
-    frame, schema_id = F.col(value), frame_schema_id(F.col(value))
-    reader = avro.parse_schema(latest[1]) if latest else None
-    # A topic without a schema of its own still gets its frames checked; nothing decodes.
-    rtype = avro.spark_type(reader) if reader else T.StructType([])
-
-    ids_of: dict[str, list[int]] = {}  # versions often repeat an earlier text under a new id
-    for (owner, registered), text in registry.by_id.items():
-        if owner == topic and latest:
-            ids_of.setdefault(text, []).append(registered)
-    writers = [(schema_id.isin(ids), avro.parse_schema(text)) for text, ids in ids_of.items()]
-
-    def of_writer(choose: Callable[[dict], Column], otherwise: Column) -> Column:
-        return reduce(lambda rest, w: F.when(w[0], choose(w[1])).otherwise(rest), writers, otherwise)
-
-    def outcome(body: Column) -> Column:
-        status = (F.when(frame.isNull(), "null_value").when(~frame_magic_ok(frame), "bad_magic")
-                  .when(~of_writer(lambda _: F.lit(True), F.lit(False)), "unknown_schema")
-                  .when(body.end.isNull(), "bad_body")
-                  .when(of_writer(lambda w: F.lit(avro.can_resolve(w, reader)), F.lit(False)), STATUS_OK)
-                  .otherwise("unresolvable"))
-        nothing = F.lit(None).cast(rtype)
-        record = of_writer(lambda w: avro.resolve(avro.record(w, body["values"]), w, reader)
-                           if avro.can_resolve(w, reader) else nothing, nothing)
-        return F.struct(schema_id.alias("schema_id"), status.alias("avro_status"),
-                        F.when(body.end.isNotNull(), record).alias("record"))
-
-    steps = F.when(frame_magic_ok(frame), of_writer(avro.reading_steps, F.lit(None)))
-    body = (avro.read_values(steps, frame, F.lit(FRAME_HEADER_BYTES + 1)) if writers
-            else F.lit(None).cast(avro.PARSED))
+    writers = {number: text for (owner, number), text in registry.by_id.items() if owner == topic and latest}
+    try:
+        target = avro.parse_schema(latest[1]) if latest else None
+    except avro.AvroError:
+        target = None
     # A generator's columns are worked out once, also when a later filter asks for the status.
-    return df.select("*", F.inline(F.transform(F.array(body), outcome)))
+    return df.select("*", F.inline(F.array(avro.decode_frames(F.col(value), writers, target))))
 
 
 def encode_framed(df: DataFrame, schema_id: int, schema_json: str, fields: dict[str, str],
@@ -71,11 +48,10 @@ def encode_framed(df: DataFrame, schema_id: int, schema_json: str, fields: dict[
     become records); fields without a column take their default.  A row that does
     not fit the schema gets a null frame.
     """
+    ship_package(df.sparkSession)
     schema = avro.parse_schema(schema_json)
-    header = F.unhex(F.lit("00" + int(schema_id).to_bytes(4, "big", signed=True).hex()))
-    values = [avro.write_value(f["type"], F.col(fields[f["name"]]) if f["name"] in fields else avro.default_column(f))
-              for f in schema["fields"]]
-    return df.withColumn(out, F.concat(header, *values))
+    values = [(F.col(fields[f["name"]]) if f["name"] in fields else avro.default_column(f)).alias(f["name"]) for f in schema["fields"]]
+    return df.withColumn(out, avro.encode(schema, F.struct(*values), bytes(1) + int(schema_id).to_bytes(4, "big", signed=True)))
 
 
 # ---------------------------------------------------------------- JSON-encoded Avro
@@ -108,7 +84,7 @@ def _value_check(sub: Column, schema: dict):
             num = F.try_variant_get(sub, "$", "bigint")
             valid = valid & num.between(-2**31, 2**31 - 1)
         return F.coalesce(valid, F.lit(False)), F.try_variant_get(sub, "$", _SPARK[t])
-    if t == "union":
+    if t == "union" and len(avro.members(schema)) == 1:
         b = avro.without_null(schema)
         bname = b.get("name", b["type"])
         inner = F.try_variant_get(sub, f"$['{bname}']", "variant")

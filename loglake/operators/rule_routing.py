@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from loglake.functions.avro_columns import once
-from loglake.functions.textfn import integer_or_null, split_tabs, utf8_text
+from loglake.functions.textfn import integer_or_null, once, split_tabs, utf8_text
 from loglake.settings import MS_PER_DAY, SNAPSHOT_NOW_MS
 
 RULE_COLUMNS = ["rule_id", "rule_set", "match_field", "match_values", "check_field", "check_kind", "table_name",

@@ -3,10 +3,14 @@ encoding, schema-version reports and audit counts of decoded events."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglake.functions.checksum import checksum_ok
+from loglake.functions.textfn import integer_or_null, split_tabs
 from loglake.operators import audit
 from loglake.operators import avro as avro_ops
 from loglake.session import new_work_dir
@@ -41,8 +45,12 @@ def with_event_attributes(decoded: DataFrame, now_ms: int = SNAPSHOT_NOW_MS) ->
     """Time, server and service of decoded events: the header's, else the timestamp field, else defaults."""
     rtype = decoded.schema["record"].dataType
     header = _field_or_null(rtype, "header")
+    kind = rtype["header"].dataType if "header" in rtype.fieldNames() else None
+    if not isinstance(kind, T.StructType) or not {"time", "server", "service"} <= set(kind.fieldNames()):
+        header = F.lit(None).cast("struct<time:bigint,server:string,service:string>")  # not an event header
     has_header = header.isNotNull()
-    ts = _field_or_null(rtype, "timestamp", "long")
+    ts = _field_or_null(rtype, "timestamp").try_cast("long") if rtype.fieldNames() and isinstance(
+        rtype["timestamp"].dataType if "timestamp" in rtype.fieldNames() else None, T.NumericType) else F.lit(None).cast("long")
     event_ms = F.when(has_header, header.getField("time")).when(ts.isNotNull(), ts).otherwise(
         F.lit(now_ms).cast("long"))
     return decoded.select(
@@ -170,6 +178,57 @@ def ingest_avro_topics(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NO
         "channel", "detail")
 
 
+BID_TOPIC = "bid_requests_avro"
+BID_SCHEMA_ID = 401
+BID_SCHEMA = json.dumps({"type": "record", "name": "Bid", "fields": [
+    {"name": "request", "type": "bytes"},
+    {"name": "exchange", "type": {"type": "enum", "name": "Exchange", "symbols": ["xa", "xb", "openbid", "dealhub", "other"]}},
+    {"name": "site", "type": "string"},
+    {"name": "bucket", "type": ["long", "string"]},
+    {"name": "price", "type": ["null", "float"]},
+    {"name": "time", "type": ["long", "string"]},
+    {"name": "extras", "type": {"type": "array", "items": "string"}},
+    {"name": "origin", "type": {"type": "map", "values": "long"}}]})
+
+
+def bids_to_avro(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Republish tab-separated bids as framed Avro messages of a new topic, and load these as a typed table.
+
+    Values that are null, not UTF-8 or too short go to ``<out_dir>/errors``. Returns the table
+    ``<out_dir>/lake/bid_requests_avro`` read back, with each bid's frame.
+    """
+    out_dir = out_dir or new_work_dir(spark, "bids-avro")
+    messages = read_messages(spark, root, ["value", "checksum"], ["bid_requests"])
+    text = F.col("value").cast("string")
+    fits = F.coalesce(F.is_valid_utf8(text) & (F.size(split_tabs(text)) >= 6), F.lit(False))
+    write_errors(messages.where(~fits).select("topic", "partition_id", "log_offset", F.lit("not_a_bid").alias("reason"),
+                                              "value", "checksum"), f"{out_dir}/errors")
+    f = F.col("fields")
+    symbols = json.loads(BID_SCHEMA)["fields"][1]["type"]["symbols"]
+
+    def long_or_text(value):
+        number = integer_or_null(value)
+        return F.struct(number.alias("member0"), F.when(number.isNull(), value).alias("member1"))
+    bids = messages.where(fits).select(
+        F.lit(BID_TOPIC).alias("topic"), "partition_id", "log_offset", split_tabs(text).alias("fields")).select(
+        "topic", "partition_id", "log_offset", f[0].cast("binary").alias("request"),
+        F.when(f[1].isin(symbols), f[1]).otherwise("other").alias("exchange"), f[2].alias("site"), long_or_text(f[3]).alias("bucket"),
+        F.when(f[4].rlike(r"^[0-9]{1,9}(\.[0-9]{1,9})?\z"), f[4].try_cast("float")).alias("price"), long_or_text(f[5]).alias("time"),
+        F.slice(f, 7, F.greatest(F.size(f), F.lit(1))).alias("extras"),
+        F.create_map(F.lit("partition"), F.col("partition_id").cast("long"), F.lit("offset"), "log_offset").alias("origin"))
+    names = [x["name"] for x in json.loads(BID_SCHEMA)["fields"]]
+    frames = stored(avro_ops.encode_framed(bids, BID_SCHEMA_ID, BID_SCHEMA, {n: n for n in names})
+                    .select("topic", "partition_id", "log_offset", "frame"), "bid-frames")
+
+    registry = load_registry(spark, root).registered(BID_TOPIC, BID_SCHEMA_ID, BID_SCHEMA)
+    loaded = avro_ops.decode_framed(frames, registry, BID_TOPIC, "frame").where(F.col("avro_status") == avro_ops.STATUS_OK)
+    table = loaded.select("partition_id", "log_offset", "frame", "record.*")
+    table.write.parquet(f"{out_dir}/lake/{BID_TOPIC}")
+    return spark.read.schema(table.schema).parquet(f"{out_dir}/lake/{BID_TOPIC}").select(
+        "partition_id", "log_offset", "frame", "exchange", "site", F.col("bucket.member0").alias("bucket"),
+        F.col("price").cast("double").alias("price"), F.col("time.member0").alias("time"), "extras")
+
+
 def audit_counts(spark: SparkSession, root: str, now_ms: int = SNAPSHOT_NOW_MS) -> DataFrame:
     """Decoded member updates per topic, server, service and ten-minute window."""
     return audit.audit_counts(member_update_events(spark, root, now_ms))

@@ -214,7 +214,7 @@ def write_under_schema(spark: SparkSession, root: str, table: str, schema_json:
     -> event_ms); a field with no column takes its default; the Spark schema is
     derived from the Avro one.
     """
-    from loglake.functions import avro_columns as avro
+    from loglake.functions import avro_codec as avro
     from loglake.operators.lake import day_of_path
 
     names = {"memberId": "member_id", "timestamp": "event_ms"}

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.functions import avro_columns
+from loglake.functions import avro_codec
 from loglake.session import ship_package
 from loglake.sinks import formats
 
@@ -210,7 +210,7 @@ def write_record_files(df: DataFrame, root: str, kind: str, max_rows_per_file: i
     spark = df.sparkSession
     ship_package(spark)
     if kind == "avro":
-        df = df.select("dir", avro_columns.write_value(avro_columns.parse_schema(schema_json), F.col("record")).alias("record"))
+        df = df.select("dir", avro_codec.encode(avro_codec.parse_schema(schema_json), F.col("record")).alias("record"))
     claim_new_root(root)
 
     def open_file(stream, schema: pa.Schema):
@@ -246,7 +246,7 @@ def read_sequence_folders(spark: SparkSession, root: str) -> DataFrame:
 def read_avro_folders(spark: SparkSession, root: str, schema_json: str) -> DataFrame:
     """Records of the Avro containers below ``root``, all written with ``schema_json``, and their folder."""
     blocks = _read_record_files(spark, root, "dir string, records long, data binary", formats.read_container)
-    records = avro_columns.read_block(avro_columns.parse_schema(schema_json), F.col("data"), F.col("records").cast("int"))
+    records = avro_codec.decode_block(avro_codec.parse_schema(schema_json), F.col("data"), F.col("records").cast("int"))
     return blocks.select("dir", F.explode(records).alias("record"))
 
 

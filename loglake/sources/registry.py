@@ -24,6 +24,12 @@ class SchemaRegistry:
     def schema(self, topic: str, schema_id: int) -> str | None:
         return self.by_id.get((topic, schema_id))
 
+    def registered(self, topic: str, schema_id: int, schema_json: str) -> SchemaRegistry:
+        """A registry that also holds a new, then latest, schema of a topic."""
+        version = 1 + max([v for (owner, _), v in self.versions.items() if owner == topic], default=0)
+        return SchemaRegistry(self.by_id | {(topic, schema_id): schema_json}, self.versions | {(topic, schema_id): version},
+                              self.latest | {topic: (schema_id, schema_json)})
+
     def latest_for(self, topic: str) -> tuple[int, str] | None:
         return self.latest.get(topic)
 
