@@ -58,6 +58,18 @@ def test_long_chain_in_one_bucket_is_one_group(rows_of):
     assert {r.component_id for r in found} == {0} and [r.vec_id for r in found if r.kept] == [0]
 
 
+def test_finer_buckets_of_large_tables_keep_near_pairs():
+    assert [near_vectors.polytopes_for(n, 64, 4) for n in (0, 100_000, 10_000_000, 2_000_000_000)] == [2, 2, 3, 4]
+    rng = np.random.default_rng(4)
+    one = near_vectors.unit_rows(rng.standard_normal((1000, 64)))
+    away = rng.standard_normal((1000, 64))
+    away = near_vectors.unit_rows(away - (away * one).sum(1)[:, None] * one)
+    other = 0.98 * one + np.sqrt(1 - 0.98 ** 2) * away  # just near enough
+    for polytopes in (2, 3, 4):
+        a, b = (near_vectors.bucket_keys(x, 8, 4, polytopes) for x in (one, other))
+        assert (a[:, :, None] == b[:, None]).any((1, 2)).mean() > 0.99
+
+
 def test_neighbours_match_brute_force(rows_of):
     x, rows = _vectors()
     vectors = rows_of(rows, "vec_id long, embedding array<double>, label int")
