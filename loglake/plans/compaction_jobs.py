@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from loglake.operators.lake import day_of_path
 from loglake.plans.lake_reports import lake_data_files, size_output_files
 from loglake.plans.maintenance import sweeper_plan
 from loglake.session import new_work_dir
-from loglake.sinks.landing import swap_in
+from loglake.sinks.versions import read_current, replace_partitions
 from loglake.settings import DEFAULT_TZ, SNAPSHOT_NOW_MS
 from loglake.sources.tables import read_table, stored, table_policies
 
@@ -73,16 +71,12 @@ def dedup_stats(spark: SparkSession, root: str) -> DataFrame:
 def _publish_days(spark: SparkSession, root: str, rows: DataFrame, out: str, tz: str, files: DataFrame | None = None) -> DataFrame:
     """Write each (table, day) of ``rows`` in its planned number of files and read all daily copies back.
 
-    Days are written to a new staging folder and then swapped in one by one (a rename), so a
-    reader sees the old or the new copy of a day, never a part of one.
+    All days become current in one step, so a reader sees the old or the new copy of each, never a
+    part of one, and never a day missing.
     """
     files = (size_output_files(spark, root, tz) if files is None else files).select("table_name", "day", "files")
-    staging = f"{out}/.staging-{uuid.uuid4().hex}"
-    (compaction.deal_to_files(rows, files, ["table_name", "day"])
-     .write.partitionBy("table_name", "day").parquet(staging))
-    swap_in(staging, f"{out}/daily")
-    back = spark.read.schema(rows.schema).parquet(f"{out}/daily")
-    return back.select(*rows.columns, F.col("_metadata.file_path").alias("_written_file"))
+    replace_partitions(compaction.deal_to_files(rows, files, ["table_name", "day"]), f"{out}/daily", ["table_name", "day"])
+    return read_current(spark, f"{out}/daily", rows.schema, ["table_name", "day"], "_written_file")
 
 
 def _merged_days(spark: SparkSession, root: str, days: DataFrame, tz: str) -> DataFrame:
@@ -128,7 +122,7 @@ def daily_compaction(spark: SparkSession, root: str, out: str | None = None, tz:
     """Rebuild each stale day of each lake table as deduplicated daily files.
 
     Days and file counts come from the stored plan (``sweeper_plan``); a day's hourly records are
-    merged with the existing daily copy, deduplicated on the table's key, and swapped in.
+    merged with the existing daily copy, deduplicated on the table's key, and published together.
     Returns one row per rebuilt day with its input and output rows and files.
     """
     out = out or new_work_dir(spark, "compaction")
