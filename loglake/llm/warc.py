@@ -26,7 +26,9 @@ def write_archives(pages: DataFrame, path: str, least_shared: int = 1000, id_col
     """Write one record per row to gzipped WARC files in the new folder ``path``.
 
     Of rows with equal payloads of at least ``least_shared`` bytes, the one with the largest id
-    is stored as a response and the others revisit it. A null body is an empty payload.
+    is stored as a response and the others revisit it. A null body is an empty payload. Rows that
+    share the largest id are all responses. A row without an id gets a record without one; it can
+    revisit another page but is never referred to.
     """
     body = F.coalesce(F.col(body_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), body.alias("body"),
@@ -132,7 +134,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back and describe every page's full payload."""
+    """Archive all pages, read the archives back and describe every page's full payload.
+
+    One row per page, also for pages without an id or with an id that others have.
+    """
     path = new_work_dir(spark, "archives")
     write_archives(table(spark, sf_dir, "pages"), path)
     number = r"<urn:page:(-?\d+)>"
@@ -140,8 +145,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.regexp_extract("id", number, 1).try_cast("long").alias("page_id"), "type",
         F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"),
         F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest")), "records")
-    kept = records.where("type = 'response'").groupBy(F.col("page_id").alias("kept")).agg(
-        F.max(F.struct("bytes", "digest")).alias("full"))
+    # Only responses that others refer to are joined. They are stored first, so that Spark knows
+    # their size and can split a payload with very many revisits.
+    referred = records.where("refers_to IS NOT NULL").select(F.col("refers_to").alias("page_id")).distinct()
+    kept = saved(records.where("type = 'response'").join(referred, "page_id", "left_semi")
+                 .groupBy(F.col("page_id").alias("kept")).agg(F.max(F.struct("bytes", "digest")).alias("full")), "referred-pages")
     own = F.struct("bytes", "digest")
     return records.join(kept, F.col("refers_to") == F.col("kept"), "left").select(
         "page_id", F.coalesce("full", own)["bytes"].alias("payload_bytes"),
