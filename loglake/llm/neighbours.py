@@ -6,6 +6,10 @@ neighbours' distance, so each cell has a known chance to hold a neighbour. A que
 from the likeliest on until these chances add up to ``target``; its candidates there are ranked
 by exact cosine, and the best of all cells and tables are merged. A query that finds too few
 visits every cell, which is exact.
+
+How far neighbours lie apart is measured first, for a few queries against the whole table. So
+queries of a clustered table visit few cells, and those of vectors without any structure, where no
+index can rule much out, visit most.
 """
 
 from __future__ import annotations
@@ -78,6 +82,40 @@ def _visits(tables: int, directions: int, width: float, distance: float, target:
     return run
 
 
+def _best_scores(asked: list[tuple[int, list[float]]], k: int):
+    """The k largest cosines of each asked vector to the rows of one task: its place in the list, score."""
+    ids = np.array([i for i, _ in asked])
+    widths = np.array([len(v) for _, v in asked])
+
+    def run(batches):
+        best = np.full((len(asked), k), -np.inf)
+        for found, _, x in _by_length(batches):
+            same = np.flatnonzero(widths == x.shape[1])
+            if len(same):
+                near = unit_rows(np.array([asked[i][1] for i in same])) @ x.T
+                near[ids[same][:, None] == found.to_numpy()] = -np.inf
+                best[same] = np.partition(np.hstack((best[same], near)), -k, 1)[:, -k:]
+        place, column = np.nonzero(best > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(best[place, column])], ["place", "score"])
+    return run
+
+
+def usual_distance(vectors: DataFrame, queries: DataFrame, k: int, sample: int = 64) -> float:
+    """The distance within which nine of ten queries have their k nearest unit vectors.
+
+    ``sample`` queries, chosen by a hash of their id, are compared with every vector. Both tables
+    hold ``id`` and ``vector``. If no query has k neighbours, the result is 1.
+    """
+    asked = [(r.id, r.vector) for r in queries.orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
+    if not asked:
+        return 1.0
+    order = Window.partitionBy("place").orderBy(F.desc("score"))
+    last = (vectors.mapInArrow(_best_scores(asked, k), "place long, score double")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).select("score").collect())
+    far = [math.sqrt(max(0.0, 2 - 2 * r.score)) for r in last]
+    return max(0.05, float(np.quantile(far, 0.9))) if far else 1.0
+
+
 def _ranked(k: int):
     """The k nearest of a cell's block to each query that visits it."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -107,12 +145,12 @@ def _ranked(k: int):
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 2, directions: int = 3, width: float = 1.0,
-            distance: float = 1.2, target: float = 0.8, block: int = 4000,
+            distance: float | None = None, target: float = 0.8, block: int = 4000,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The k rows of ``vectors`` with the largest cosine to each query, except the query's own id.
 
-    ``distance`` is how far apart unit vectors may be that should still be found, ``target`` the
-    chance to find them in each table. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    ``distance`` is how far apart unit vectors may be that should still be found (None: as
+    ``usual_distance`` measures it), ``target`` the chance to find them in each table. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller id. Vectors that are null, empty, zero or hold null or
     non-finite components, and rows without an id, take no part. Rows that repeat an id and
     vector count once.
@@ -122,6 +160,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 2,
     def cleaned(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
             usable("vector") & F.col("id").isNotNull())
+    asked = cleaned(queries)
+    if distance is None:
+        distance = usual_distance(cleaned(vectors), asked, k)
     shape = "id long, vector array<double>, table int, cell long"
     homes = saved(cleaned(vectors).mapInArrow(_homes(tables, directions, width), shape), "cells")
     sizes = saved(homes.groupBy("table", "cell").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "cell-sizes")
@@ -139,7 +180,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 2,
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn(
             "rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    asked = cleaned(queries)
     first = saved(found(asked, target, tables), "neighbours")
     enough = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     rest = saved(asked.join(enough, "id", "left_anti"), "short-queries")

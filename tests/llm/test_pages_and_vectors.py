@@ -1,8 +1,11 @@
 """Archives by an exact round trip, vector operators against brute force."""
 
+import hashlib
 import os
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from loglake.llm import near_vectors, neighbours, warc
 
 # An invented record inside a page, to be taken for its payload only.
@@ -25,6 +28,29 @@ def test_archives_return_every_payload(spark, rows_of, tmp_root):
             assert (r.type, r.refers_to, bytes(r.payload)) == ("response", None, (html or "").encode())
 
 
+def test_archived_pages_match_a_plain_version(spark, rows_of, tmp_root):
+    long, other = "é" * 600, "y" * 1000
+    pages = [(1, "u", long), (2, "u", long), (2, "u", long), (None, "u", long), (3, "u", "y" * 999), (4, "u", "y" * 999),
+             (5, "u", other), (6, "u", None), (None, "u", None), (7, "u", RECORD * 20), (8, "u", RECORD * 20), (9, None, "")]
+    rows_of(pages, "page_id long, url string, html string").write.parquet(os.path.join(tmp_root, "pages.parquet"))
+    want = []
+    for i, _, html in pages:
+        body = (html or "").encode()
+        ids = [j for j, _, h in pages if h == html and j is not None]
+        again = len(body) >= 1000 and i != max(ids)
+        want.append((i, len(body), hashlib.sha1(body).hexdigest(), "revisit" if again else "response", max(ids) if again else None))
+    got = [tuple(r) for r in warc.archived_pages(spark, tmp_root).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_no_pages_and_no_vectors(spark, rows_of, tmp_root):
+    rows_of([], "page_id long, url string, html string").write.parquet(os.path.join(tmp_root, "pages.parquet"))
+    assert warc.archived_pages(spark, tmp_root).count() == 0
+    none = rows_of([], "vec_id long, embedding array<double>, label int")
+    assert neighbours.nearest(none, none).count() == 0
+
+
 def _vectors():
     rng = np.random.default_rng(1)
     x = rng.standard_normal((900, 24))
@@ -88,3 +114,31 @@ def test_neighbours_match_brute_force(rows_of):
     assert hits >= 0.9 * total
     few = rows_of(rows[:3], "vec_id long, embedding array<double>, label int")
     assert neighbours.nearest(few, few).count() == 6
+
+
+def _share_compared(x, distance):
+    """Comparisons of every tenth vector over both tables, as a share of comparing it with all."""
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(x))), pa.array(list(x))], ["id", "vector"])
+    homes = [b for b in neighbours._homes(2, 3, 1.0)([rows])]
+    held = Counter((t, c) for b in homes for t, c in zip(b.column(2).to_pylist(), b.column(3).to_pylist()))
+    asked = rows.take(pa.array(np.arange(0, len(x), 10)))
+    visits = [b for b in neighbours._visits(2, 3, 1.0, distance, 0.8)([asked])]
+    return sum(held[key] for b in visits for key in zip(b.column(2).to_pylist(), b.column(3).to_pylist())) / len(asked) / len(x)
+
+
+def test_clustered_vectors_are_compared_with_few_others(rows_of):
+    rng = np.random.default_rng(2)
+    x = np.repeat(rng.standard_normal((200, 32)), 15, axis=0) + 0.2 * rng.standard_normal((3000, 32))
+    table = rows_of([(k, v.tolist()) for k, v in enumerate(x)], "id long, vector array<double>")
+    distance = neighbours.usual_distance(table, table.where("id % 10 = 0"), 5, sample=300)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    score = unit[::10] @ unit.T
+    score[np.arange(300), np.arange(0, 3000, 10)] = -1
+    best = np.argsort(-score, 1)[:, :5]
+    exact = np.sqrt(2 - 2 * np.take_along_axis(score, best[:, 4:], 1))
+    assert abs(distance - np.quantile(exact, 0.9)) < 1e-6
+    assert _share_compared(x, distance) < 0.3
+
+    found = neighbours.nearest(table, table.where("id % 10 = 0"), id_col="id", vector_col="vector").collect()
+    right = {(10 * q, int(v)) for q, row in enumerate(best) for v in row}
+    assert len(right & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(right)
