@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglake.session import ship_package
 from loglake.sinks.files import _fs
-from loglake.sources.tables import PARTITION_KEY, distinct_messages
+from loglake.sources.tables import PARTITION_KEY
 
 OFFSETS_PER_FILE = 1_000_000
 PIECE_BYTES = 1 << 20
@@ -34,7 +34,7 @@ def archive_values(log: DataFrame, out: str, offsets_per_file: int = OFFSETS_PER
     stretch = F.floor(F.col("log_offset") / offsets_per_file).alias("stretch")
     rows = (log.where(F.col("value").isNotNull()).select(*PARTITION_KEY, stretch, "log_offset", "value")
             .repartition(*PARTITION_KEY, "stretch"))
-    (distinct_messages(rows).select(*PARTITION_KEY, F.col("value").cast("string").alias("value"))
+    (rows.distinct().select(*PARTITION_KEY, F.col("value").cast("string").alias("value"))
      .write.partitionBy(*PARTITION_KEY).option("compression", "deflate").option("lineSep", "\n").text(out))
 
 
