@@ -85,7 +85,7 @@ def test_long_chain_in_one_bucket_is_one_group(rows_of):
 
 
 def test_finer_buckets_of_large_tables_keep_near_pairs():
-    assert [near_vectors.polytopes_for(n, 64, 4) for n in (0, 100_000, 10_000_000, 2_000_000_000)] == [2, 2, 3, 4]
+    assert [near_vectors.polytopes_for(width) for width in (2, 3, 8, 64, 1024)] == [2, 2, 5, 3, 2]
     rng = np.random.default_rng(4)
     one = near_vectors.unit_rows(rng.standard_normal((1000, 64)))
     away = rng.standard_normal((1000, 64))
@@ -96,6 +96,18 @@ def test_finer_buckets_of_large_tables_keep_near_pairs():
         assert (a[:, :, None] == b[:, None]).any((1, 2)).mean() > 0.99
 
 
+def test_links_do_not_depend_on_other_rows(rows_of):
+    """Pairs that are just near enough, each under a label of its own, beside a large label or not."""
+    rng = np.random.default_rng(6)
+    at = rng.uniform(0, 2 * np.pi, 300)
+    ends = np.stack([at, at + np.arccos(0.9801)], 1)
+    pairs = [(2 * k + i, [float(np.cos(a)), float(np.sin(a))], k) for k, both in enumerate(ends) for i, a in enumerate(both)]
+    others = [(1000 + k, [float(np.cos(a)), float(np.sin(a))], -1) for k, a in enumerate(rng.uniform(0, 2 * np.pi, 3000))]
+    for rows in (pairs, pairs + others):
+        found = near_vectors.near_vectors(rows_of(rows, "vec_id long, embedding array<double>, label int")).where("vec_id < 1000").collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {k: (1, k - k % 2) for k in range(600)}
+
+
 def test_neighbours_match_brute_force(rows_of):
     x, rows = _vectors()
     vectors = rows_of(rows, "vec_id long, embedding array<double>, label int")
