@@ -2,9 +2,9 @@
 
 A document longer than a sequence is cut into full pieces and one shorter first piece. Each
 task packs its own short pieces by best fit, largest first. In such a packing any two sequences
-together exceed one sequence, so at most one is half empty or less. That one goes on to the next
-round, with the emptiest others as places for such rests, and is packed there as a single item
-among those of several tasks, until one task is left. All other sequences are final.
+together exceed one sequence, so at most one of a task is half full or less. Sequences of different
+tasks are then merged whole, again by best fit. A merged one holds at most one that is more than half
+full, so there is use for no more of these than there are half full ones, and the emptiest serve best.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglake.llm.work import saved, table, with_python
 
-FAN_IN = 16
 MOST_ITEMS = 1 << 20
 
 
@@ -98,18 +97,15 @@ def best_fit(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _packed(length: int):
-    """Pack each task's items. A bin takes the key of its first item; ``rest`` is its fill if it goes on."""
+    """Pack each task's items. A bin takes the key of its first item, whose row also has what it holds as ``fill``."""
     def run(batches: Iterator[pa.RecordBatch]):
         def pack(keys, sizes):
             bins, offsets, room = best_fit(sizes, length)
             first = np.zeros(len(room), np.int64)
             first[bins[offsets == 0]] = keys[offsets == 0]
-            onward = np.argsort(-room, kind="stable")[:FAN_IN]
-            rest = np.zeros(len(room), np.int64)
-            rest[onward] = np.where(room[onward] > 0, length - room[onward], 0)
             return pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(first[bins]), pa.array(offsets), pa.array(np.where(offsets == 0, rest[bins], 0))],
-                ["key", "bin", "offset", "rest"])
+                [pa.array(keys), pa.array(first[bins]), pa.array(offsets), pa.array(np.where(offsets == 0, length - room[bins], 0))],
+                ["key", "bin", "offset", "fill"])
         keys, sizes = [], []
         for batch in batches:
             keys.append(batch.column(0).to_numpy())
@@ -135,19 +131,17 @@ def pack_documents(docs: DataFrame, tokenizers: str, length: int = 1024, end: in
         _pieces(tokenizers, length, end), "doc_id long, piece int, start long, length long, ids_crc32 long")
         .withColumn("key", F.monotonically_increasing_id()), "pieces")
     items = pieces.where(F.col("length") < length).select("key", F.col("length").alias("size"))
-    tasks, rounds = items.rdd.getNumPartitions(), []
-    while True:
-        rounds.append(saved(items.mapInArrow(_packed(length), "key long, bin long, offset long, rest long"), "packed"))
-        if tasks == 1:
-            break
-        tasks = -(-tasks // FAN_IN)
-        items = rounds[-1].where("rest > 0").select(F.col("bin").alias("key"), F.col("rest").alias("size")).repartition(tasks)
-    places = rounds.pop().select("key", "bin", "offset")
-    while rounds:
-        outer = places.select(F.col("key").alias("inner"), F.col("bin").alias("outer"), F.col("offset").alias("shift"))
-        places = rounds.pop().join(outer, F.col("bin") == F.col("inner"), "left").select(
+    packed = "key long, bin long, offset long, fill long"
+    places = saved(items.mapInArrow(_packed(length), packed), "packed")
+    sequences = places.where("fill > 0").select("bin", "fill")
+    half_full = sequences.where(F.col("fill") * 2 <= length).count()
+    if half_full:
+        useful = sequences.orderBy("fill", "bin").limit(2 * half_full)  # all half full ones and as many others
+        merged = saved(useful.coalesce(1).mapInArrow(_packed(length), packed), "merged").select(
+            F.col("key").alias("inner"), F.col("bin").alias("outer"), F.col("offset").alias("shift"))
+        places = places.join(merged, F.col("bin") == F.col("inner"), "left").select(
             "key", F.coalesce("outer", "bin").alias("bin"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
-    return pieces.join(places, "key", "left").select(
+    return pieces.join(places.select("key", "bin", "offset"), "key", "left").select(
         "doc_id", "piece", "start", "length", "ids_crc32", F.coalesce("bin", "key").alias("sequence_id"),
         F.coalesce("offset", F.lit(0)).cast("long").alias("offset"))
 

@@ -135,6 +135,22 @@ def test_packing_keeps_every_token(docs, no_docs):
     assert packing.pack_documents(no_docs, folder).count() == 0
 
 
+def test_packing_fills_every_half_empty_sequence(spark):
+    """One task's 40 sequences have room for the single short document of each of 40 other tasks."""
+    folder = os.environ["TOKENIZER_DIR"]
+    long, short = ("a" + " a" * (n - 2) for n in (60, 40))
+    assert [len(packing.token_ids(t, folder)) + 1 for t in (long, short)] == [60, 40]
+    tasks = [[(k, long) for k in range(40)], *([(k, short)] for k in range(40, 80))]
+    docs = spark.sparkContext.parallelize(tasks, len(tasks)).flatMap(list).toDF("doc_id long, text string")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # each file is a task of its own
+    try:
+        pieces = packing.pack_documents(docs, folder, length=100).collect()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert len(pieces) == 80 and len({p.sequence_id for p in pieces}) == 40
+
+
 def test_both_token_libraries_agree():
     folder = os.environ["TOKENIZER_DIR"]
     for text in (LONG, "a  b\n\n c'll 12345 ñ😀　x\t", "<|endoftext|> <|", "\r\n  \r\n"):
