@@ -1,8 +1,12 @@
 """Repeated log rows count once, and no task gathers payloads ahead of the shuffle."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from loglake.sinks import files
+from loglake.sinks.landing import write_sized_partitions
 from loglake.sources.tables import distinct_messages, distinct_with_values, stored_by_topic
 
 ROWS = sorted((topic, k % 3, k // 3, f"text {k}") for k in range(30) for topic in ("page_views", "bids"))
@@ -22,3 +26,27 @@ def test_messages_stored_by_topic_are_read_by_topic(spark):
     assert sorted(map(tuple, kept.collect())) == ROWS
     files = kept.where("topic = 'bids'").select(F.input_file_name()).distinct().collect()
     assert files and all("/topic=bids/" in f for f, in files)
+
+
+@pytest.fixture
+def large_log(spark, tmp_root, monkeypatch):
+    """A log of 40 times the input meant for one task, in a folder whose name needs escaping."""
+    path = f"{tmp_root}/large log"
+    spark.createDataFrame(ROWS, COLUMNS).coalesce(1).write.parquet(path)
+    log = spark.read.parquet(path)
+    size = sum(f.stat().st_size for f in Path(path).glob("*.parquet"))
+    monkeypatch.setattr(files, "TASK_BYTES", -(-size // 40))
+    return log
+
+
+def test_a_large_log_is_deduplicated_by_more_tasks(spark, large_log):
+    found = distinct_messages(large_log.union(large_log))
+    assert sorted(map(tuple, found.collect())) == ROWS
+    assert found.rdd.getNumPartitions() in (39, 40)
+
+
+def test_large_tables_are_written_by_more_tasks(spark, large_log, tmp_root):
+    write_sized_partitions(large_log, f"{tmp_root}/by-topic", ["topic"])
+    written = spark.read.parquet(f"{tmp_root}/by-topic")
+    assert sorted(map(tuple, written.select(large_log.columns).collect())) == ROWS
+    assert len({Path(f).name[:10] for f in written.inputFiles()}) > 30
