@@ -50,3 +50,11 @@ def test_large_tables_are_written_by_more_tasks(spark, large_log, tmp_root):
     written = spark.read.parquet(f"{tmp_root}/by-topic")
     assert sorted(map(tuple, written.select(large_log.columns).collect())) == ROWS
     assert len({Path(f).name[:10] for f in written.inputFiles()}) > 30
+
+
+def test_record_files_of_large_tables_are_written_by_more_tasks(spark, large_log, tmp_root):
+    out = f"{tmp_root}/pairs"
+    files.write_record_files(large_log.selectExpr("topic dir", "log_offset key", "text value"), out, "sequence")
+    pairs = files.read_sequence_folders(spark, out)
+    assert sorted(map(tuple, pairs.collect())) == sorted((topic, offset, text) for topic, _, offset, text in ROWS)
+    assert len({f.name[:10] for f in Path(out).rglob("part-*.seq")}) > 30
