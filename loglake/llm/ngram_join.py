@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglake.llm.components import connected_components
@@ -28,20 +29,35 @@ from loglake.llm.shingles import mix, shingle_sets, slices
 from loglake.llm.work import partitions, saved, table, with_python
 
 SLICE_BYTES = 4 << 20
+SORTED_SHINGLES = 1 << 18
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int):
+def _packed(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """Arrays packed as bytes, one per row, as views of the column's memory."""
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def _lists(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Lists of numbers, one per row, as views of the column's memory."""
+    found = []
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        values, at = chunk.values.to_numpy(), chunk.offsets.to_numpy()
+        found += [values[a:b] for a, b in zip(at[:-1], at[1:])]
+    return found
+
+
+def _sets(batches: Iterator[pa.RecordBatch], words: int, most_bytes: int = SLICE_BYTES):
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        texts = batch.column(1).to_pylist()
-        for i, j in slices((len(t or b"") for t in texts), SLICE_BYTES):
-            yield (ids[i:j], *shingle_sets(texts[i:j], words))
+        texts = batch.column(1)
+        for i, j in slices(pc.binary_length(texts).fill_null(0).to_pylist(), most_bytes):
+            yield (ids[i:j], *shingle_sets(texts[i:j].to_pylist(), words))
 
 
 def _fingerprints(words: int):
     """Per document: number of distinct shingles and two sums that identify the set."""
     def run(batches):
-        for ids, owner, shingle in _sets(batches, words):
+        for ids, owner, shingle in _sets(batches, words, SLICE_BYTES // 4):
             n = np.bincount(owner, minlength=len(ids))
             ends = np.cumsum(n)
             sums = []
@@ -60,35 +76,40 @@ def _dealt(words: int, parts: int):
             part = (shingle % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            out = [(p, shingle[order[i:j]].tobytes(), ids[owner[order[i:j]]])
-                   for p, (i, j) in enumerate(zip(bounds[:-1], bounds[1:])) if j > i]
-            packed = []
-            for _, _, own in out:  # each document's id once, and its position for every shingle
-                known, at = np.unique(own, return_inverse=True)
-                packed.append((known.tobytes(), at.astype(np.uint16).tobytes()))
+            out = []
+            for p, (i, j) in enumerate(zip(bounds[:-1], bounds[1:])):
+                if j > i:  # each document's id once, and its position for every shingle
+                    known, at = np.unique(ids[owner[order[i:j]]], return_inverse=True)
+                    out.append((p, shingle[order[i:j]].tobytes(), known.tobytes(), at.astype(np.uint16).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p for p, _, _ in out], pa.int32()), pa.array([s for _, s, _ in out], pa.binary()),
-                 pa.array([k for k, _ in packed], pa.binary()), pa.array([a for _, a in packed], pa.binary())],
+                [pa.array([row[k] for row in out], pa.binary() if k else pa.int32()) for k in range(4)],
                 ["part", "shingles", "ids", "owners"])
     return run
 
 
 def _shared(buckets: int):
-    """Of one part's shingles, those that several documents have, packed by document bucket."""
+    """Of one part's shingles, those that several documents have, packed by document bucket.
+
+    Shingles are sorted and counted one range of hashes at a time, so that a large part needs
+    little memory beside its own.
+    """
     def run(group: pa.Table) -> pa.Table:
-        shingle, owner = [], []
-        for row in group.select(["shingles", "ids", "owners"]).to_batches():
-            for s, k, a in zip(*(c.to_pylist() for c in row.columns)):
-                shingle.append(np.frombuffer(s, np.uint64))
-                owner.append(np.frombuffer(k, np.int64)[np.frombuffer(a, np.uint16)])
-        shingle, owner = np.concatenate(shingle), np.concatenate(owner)
-        order = np.argsort(shingle)
-        shingle, owner = shingle[order], owner[order]
-        starts = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1])))
-        count = np.diff(np.append(starts, len(shingle)))
-        count = np.repeat(count, count)
-        keep = count > 1
-        shingle, owner, count = shingle[keep], owner[keep], np.minimum(count[keep], 2**31 - 1).astype(np.int32)
+        shingles, ids, places = (_packed(group.column(c), kind) for c, kind in (
+            ("shingles", np.uint64), ("ids", np.int64), ("owners", np.uint16)))
+        bits = (sum(map(len, shingles)) // SORTED_SHINGLES).bit_length()
+        found = []
+        for k in range(1 << bits):
+            chosen = [np.flatnonzero(s >> np.uint64(48 - bits) == k) for s in shingles]
+            shingle = np.concatenate([s[at] for s, at in zip(shingles, chosen)])
+            owner = np.concatenate([i[p[at]] for i, p, at in zip(ids, places, chosen)])
+            order = np.argsort(shingle)
+            shingle, owner = shingle[order], owner[order]
+            starts = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
+            count = np.diff(np.append(starts, len(shingle)))
+            count = np.repeat(count, count)
+            keep = count > 1
+            found.append((shingle[keep], owner[keep], np.minimum(count[keep], 2**31 - 1).astype(np.int32)))
+        shingle, owner, count = map(np.concatenate, zip(*found))
         bucket = (mix(owner.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -122,7 +143,7 @@ def _candidates(percent: int):
     def run(classes: pa.Table, packed: pa.Table) -> pa.Table:
         if not len(classes) or not len(packed):
             return schema.empty_table()
-        owner, shingle, count = (np.concatenate([np.frombuffer(x, kind) for x in packed.column(c).to_pylist()])
+        owner, shingle, count = (np.concatenate(_packed(packed.column(c), kind))
                                  for c, kind in (("owners", np.int64), ("shingles", np.int64), ("counts", np.int32)))
         order = np.lexsort((shingle, owner))
         owner, shingle, count = owner[order], shingle[order], count[order]
@@ -147,8 +168,8 @@ def _prefix(shingle: np.ndarray, count: np.ndarray, n: int, percent: int, order:
 def _first_prefixes(percent: int):
     def run(batches):
         for batch in batches:
-            for doc, n, s, c in zip(*(col.to_pylist() for col in batch.columns)):
-                found = _prefix(np.array(s, np.int64), np.array(c), n, percent, 0)
+            for doc, n, s, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *map(_lists, batch.columns[2:])):
+                found = _prefix(s, c, n, percent, 0)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc)), pa.array(found)],
                                                  ["doc_id", "shingle"])
     return run
@@ -159,8 +180,7 @@ def _linked(percent: int, orders: int):
     def run(group: pa.Table) -> pa.Table:
         ids, n = group.column("doc_id").to_numpy(), group.column("n_shingles").to_numpy()
         side = group.column("side").to_numpy()
-        shingles = [np.array(s, np.int64) for s in group.column("shingles").to_pylist()]
-        counts = [np.array(c) for c in group.column("counts").to_pylist()]
+        shingles, counts = _lists(group.column("shingles")), _lists(group.column("counts"))
         m = len(ids)
 
         def index(sets):

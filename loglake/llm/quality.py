@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loglake.llm.shingles import slices, word_hashes
@@ -94,17 +95,25 @@ class LineModel:
         """Log odds that a neighbour's log odds lend to a line."""
         return np.logaddexp(odds + self.stay, 0) - np.logaddexp(odds, self.stay)
 
-    def raw_quality(self, x: np.ndarray, length: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    def raw_quality(self, scores: np.ndarray, length: np.ndarray, lines: np.ndarray) -> np.ndarray:
         # Very long texts are several chains; a neighbour hundreds of lines away tells nothing.
         chains = np.full(int((-(-lines // MOST_LINES)).sum()), MOST_LINES)
         chains[np.cumsum(-(-lines // MOST_LINES)) - 1] = (lines - 1) % MOST_LINES + 1
-        good, _ = self.marginals(x @ self.weights, chains)
+        good, _ = self.marginals(scores, chains)
         starts = np.cumsum(lines) - lines
         return np.add.reduceat(good * length, starts) / np.add.reduceat(length, starts)
 
     def score(self, raw: np.ndarray) -> np.ndarray:
         return _curve(self.slope * raw + self.offset)
 
+    def text_scores(self, texts: pa.Array) -> np.ndarray:
+        """Score of every text. Features take several times a text's memory, so only a few texts have them at once."""
+        parts = []
+        for i, j in slices(pc.binary_length(texts).fill_null(0).to_pylist(), SLICE_BYTES):
+            x, length, lines = line_features(texts[i:j].to_pylist())
+            parts.append((x @ self.weights, length, lines))
+        return self.score(self.raw_quality(*map(np.concatenate, zip(*parts)))) if parts else np.zeros(0)
+
 
 def _curve(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -139,7 +148,7 @@ def train(x: np.ndarray, length: np.ndarray, lines: np.ndarray, label: np.ndarra
         return np.append((each * (good - truth)) @ x + 1e-5 * w[:-1], (each * inner * (same - 1)).sum() + 1e-2 * w[-1])
     w = _adam(np.zeros(N_FEATURES + 1), gradient, steps, 0.1)
     model = LineModel(w[:-1], float(w[-1]))
-    raw = model.raw_quality(x, length, lines)
+    raw = model.raw_quality(x @ model.weights, length, lines)
 
     def curve(c):
         miss = _curve(c[0] * raw + c[1]) - label
@@ -185,11 +194,7 @@ def quality_scores(docs: DataFrame, model: LineModel, id_col: str = "doc_id", te
     """
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            parts = [line_features(texts[i:j]) for i, j in slices((len(t or b"") for t in texts), SLICE_BYTES)]
-            if parts:
-                raw = model.raw_quality(*(np.concatenate(x) for x in zip(*parts)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(raw))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.text_scores(batch.column(1)))], ["doc_id", "score"])
     with_python(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(run, "doc_id long, score double")
 
@@ -199,18 +204,14 @@ def keep_good(docs: DataFrame, model: LineModel, least: float = 0.3, text_col: s
 
     Scores are computed beside the rows in the same tasks, so nothing is joined or shuffled.
     """
-    names = docs.columns
+    at = [name.lower() for name in docs.columns].index(text_col.lower())
 
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            texts = batch.column(len(names)).to_pylist()
-            parts = [line_features(texts[i:j]) for i, j in slices((len(t or b"") for t in texts), SLICE_BYTES)]
-            if parts:
-                score = model.score(model.raw_quality(*(np.concatenate(x) for x in zip(*parts))))
-                yield batch.select(range(len(names))).filter(pa.array(score >= least))
+            score = model.text_scores(batch.column(at).cast(pa.binary()))
+            yield batch.filter(pa.array(score >= least))
     with_python(docs.sparkSession)
-    rows = docs.select("*", F.col(text_col).cast("binary").alias("text_bytes"))
-    return rows.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(id_col: str, folds: int):
